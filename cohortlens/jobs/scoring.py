@@ -4,6 +4,7 @@ The model is looked up by name in ``model_dir``, which defaults to the input fol
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,15 +111,37 @@ def explain_requests(
         return early_features(outreach.narrowed_to_requests(raw, requests))
 
     features, model = features_and_model(spark, input_dir, model_name, model_dir, requested_features)
-    answers = storage.materialize(outreach.look_up(requests, features, model, n_drivers, scoring_model))
-    matched = F.isnotnull("id_student")
+    answer = partial(
+        outreach.with_risk_and_drivers, model=model, n_drivers=n_drivers, scoring_model=scoring_model
+    )
     keep = ["request_id", *outreach.LISTED_COLUMNS]
+    answers = outreach.answer_requests(requests, features, answer).select(*keep, "drivers")
+    answers, matched = storage.materialize(answers), F.isnotnull("id_student")
     explained = explanations.driver_rows(answers.where(matched), F.col("drivers"), keep, "driver_rank")
     unmatched = requests.join(answers.where(~matched), "request_id", "left_semi")
     reports = {"request_explanations": explained, "unmatched_requests": unmatched}
     return Workspace(spark, output_dir).publish_all(reports)["request_explanations"]
 
 
+def explain_student(
+    spark: SparkSession,
+    input_dir: str,
+    student_id: int,
+    module: str | None = None,
+    presentation: str | None = None,
+    model_name: str = DEPLOYED,
+    model_dir: str | None = None,
+    n_drivers: int = explanations.DRIVERS_PER_ENROLLMENT,
+    scoring_model_name: str | None = None,
+) -> DataFrame:
+    """Risk and drivers of one student's enrollments. The student filter reaches the scans."""
+    features, model = features_and_model(spark, input_dir, model_name, model_dir)
+    scoring_model = scoring_model_name and load_model(spark, model_dir or input_dir, scoring_model_name)
+    enrollments = outreach.find_student(features, student_id, module, presentation)
+    answers = outreach.with_risk_and_drivers(enrollments, model, n_drivers, scoring_model)
+    return explanations.driver_rows(answers, F.col("drivers"), outreach.LISTED_COLUMNS, "driver_rank")
+
+
 def score_scenarios(
     spark: SparkSession,
     input_dir: str,

@@ -96,6 +96,16 @@ def fit_indicators(
     return [EncodedInput(row.feature, row.source_column, True, row.category) for row in sorted(listed)]
 
 
+def _with_distinct_names(inputs: Sequence[EncodedInput]) -> list[EncodedInput]:
+    """Trees refer to inputs by name, and a category spelled 'nan' would share null's name."""
+    named: dict[str, EncodedInput] = {}
+    for item in inputs:
+        while item.feature in named:
+            item = item._replace(feature=f"{item.feature}_")
+        named[item.feature] = item
+    return list(named.values())
+
+
 def fit_encoding(
     rows: DataFrame,
     categorical: Sequence[str] = CATEGORICAL_INPUTS,
@@ -107,7 +117,7 @@ def fit_encoding(
         [lambda: fit_indicators(rows, categorical), lambda: quantiles.medians(rows, numeric)],
     )
     filled = (EncodedInput(name, name, False, None, medians[name] or 0.0) for name in numeric)
-    return Encoding([*indicators, *filled])
+    return Encoding(_with_distinct_names([*indicators, *filled]))
 
 
 def active_indicators(rows: DataFrame, indicators: Sequence[EncodedInput]) -> DataFrame:

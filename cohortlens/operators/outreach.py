@@ -98,20 +98,15 @@ def answer_requests(
     return asked.join(copies, ["_ask", "_salt"], "left").drop("_ask", "_salt", "_salts")
 
 
-def look_up(
-    requests: DataFrame,
+def with_risk_and_drivers(
     features: DataFrame,
     model: TreeModel,
     n_drivers: int = explanations.DRIVERS_PER_ENROLLMENT,
     scoring_model: RiskModel | None = None,
 ) -> DataFrame:
-    """``answer_requests`` with each enrollment's risk, tier and array of strongest ``drivers``.
+    """Add each enrollment's risk, tier and array of strongest ``drivers``.
 
     A ``scoring_model``, such as the calibrated form of ``model``, replaces it for the risk alone.
     """
-
-    def answer(matches: DataFrame) -> DataFrame:
-        scored = score(explanations.explain(matches, model), scoring_model or model)
-        return scored.withColumn("drivers", explanations.strongest(model, n_drivers))
-
-    return answer_requests(requests, features, answer).select("request_id", *LISTED_COLUMNS, "drivers")
+    scored = score(explanations.explain(features, model), scoring_model or model)
+    return scored.withColumn("drivers", explanations.strongest(model, n_drivers))

@@ -1,6 +1,6 @@
 """CSV as spreadsheets and dashboard tools exchange it: UTF-8, a header, doubled quotes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from cohortlens.errors import MissingInputError
 from cohortlens.sources import schemas, storage
@@ -16,11 +16,20 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark reads "" as null unless null is given another spelling. An unquoted empty field is null
-# regardless, so a Unicode noncharacter, which is not valid in exchanged text, keeps the two apart.
+# A Unicode noncharacter, which exchanged text does not contain. It switches off two habits of the
+# reader: taking "" for null, and taking a NUL between quotes for an escape.
 _NOT_TEXT = "\ufdd0"
 
 
+def _reader(spark: SparkSession, multiline: bool, keep_empty_text: bool) -> DataFrameReader:
+    return spark.read.options(
+        **_DIALECT,
+        multiLine=multiline,
+        nullValue=_NOT_TEXT if keep_empty_text else "",
+        charToEscapeQuoteEscaping=_NOT_TEXT,
+    )
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the CSV folder at the path and return its rows as written.
 
@@ -28,7 +37,7 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     """
     writer = df.write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).csv(path, "overwrite")
-    reader = df.sparkSession.read.options(**_DIALECT, multiLine=True, nullValue=_NOT_TEXT)
+    reader = _reader(df.sparkSession, multiline=True, keep_empty_text=True)
     return reader.schema(df.schema).csv(path)
 
 
@@ -53,9 +62,8 @@ def read_csv(
     """
     if not storage.exists(spark, path):
         raise MissingInputError(f"CSV input is missing: nothing at {path}")
-    options = {**_DIALECT, "multiLine": multiline, "nullValue": _NOT_TEXT if keep_empty_text else ""}
-    header = spark.read.options(**options).csv(path).columns
+    reader = _reader(spark, multiline, keep_empty_text)
+    header = reader.csv(path).columns
     schemas.require_columns(header, schema, f"CSV input {path}")
     as_laid_out = schemas.ddl({name: schema.get(name, "string") for name in header})
-    reader = spark.read.options(**options, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(as_laid_out).csv(path).select(*schema)
+    return reader.csv(path, as_laid_out, enforceSchema=False, mode="FAILFAST").select(*schema)
