@@ -14,12 +14,14 @@ from cohortlens.jobs import (
     dashboard,
     end_to_end,
     feedback,
+    late_rows,
     preparation,
     raw_load,
     scoring,
     training,
 )
 from cohortlens.models.entailment import onnx_scorer
+from cohortlens.streaming import jobs as streaming_jobs
 
 JOBS = (
     raw_load.load_raw_tables,
@@ -27,6 +29,7 @@ JOBS = (
     click_ingest.ingest_click_exports,
     preparation.build_term_table,
     preparation.build_early_features,
+    late_rows.merge_arrivals,
     training.train_model,
     training.select_model,
     training.calibrate,
@@ -39,6 +42,10 @@ JOBS = (
     feedback.classify_feedback,
     dashboard.publish_dashboard,
     end_to_end.run_all_stages,
+    streaming_jobs.follow_clicks,
+    streaming_jobs.follow_submissions,
+    streaming_jobs.follow_comments,
+    streaming_jobs.follow_risk,
 )
 
 # The job parameters that can be given on the command line.
@@ -46,11 +53,13 @@ OPTIONS = {
     "raw_dir": {"help": "folder of CSV exports"},
     "csv_path": {"help": "CSV file or folder"},
     "input_dir": {"help": "folder of Parquet input tables"},
+    "landing_dir": {"help": "folder into which new Parquet files are dropped"},
+    "files_per_batch": {"type": int, "help": "most files to take in one batch"},
     "output_dir": {"help": "folder of published tables and trained models"},
     "model_dir": {"help": "folder of saved or delivered models"},
     "model_name": {"help": "name of the model"},
     "scoring_model_name": {"help": "another model, such as a calibrated one, for the risk alone"},
-    "load_day": {"type": int, "help": "arrival day for exports that carry none"},
+    "load_day": {"type": int, "help": "day of arrival"},
     "multiline_events": {"action": "store_true", "help": "allow line breaks in event fields"},
     "cutoff": {"type": int, "help": "last day of the early window"},
     "leak_free": {"action": "store_true", "help": "use the corrected feature definitions"},

@@ -1,4 +1,4 @@
-"""Guards for the two places where work leaves a single lazy plan: collecting and overlapping."""
+"""How work reaches the cluster: bounded collects, overlapping actions and parallelism."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +13,9 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Below this size a Parquet table may well be one row group, which only a single task can read.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect a table of parameters, failing instead of truncating if it exceeds ``max_rows``."""
@@ -37,3 +40,15 @@ def task_slots(spark: SparkSession) -> int:
     """The number of tasks over which CPU-heavy or hot work should be spread."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate, which starts from the size of the files. Runs no job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread_if_small(df: DataFrame, key: str) -> DataFrame:
+    """Let all task slots share costly work on a small table. A large one is left where it is."""
+    if estimated_bytes(df) > ROW_GROUP_BYTES:
+        return df
+    return df.repartition(task_slots(df.sparkSession), key)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.errors import MissingInputError
+from cohortlens.execution import spread_if_small
 from cohortlens.operators.click_exports import OK, parse_exports
 from cohortlens.sources import schemas, storage
 from cohortlens.sources.tables import read_table
@@ -50,7 +51,7 @@ class ClickInbox:
                 return
             exports = exports.join(new_ids, "file_id", "left_semi")
         table = F.when(F.col("status") == OK, "clicks").otherwise("quarantine")
-        lines = parse_exports(exports).withColumn("table", table)
+        lines = parse_exports(spread_if_small(exports, "file_id")).withColumn("table", table)
         lines.write.parquet(storage.join(self.folder, "lines", f"load={load_no}"), "overwrite", "table")
         storage.write_text(self.spark, storage.join(self.folder, "_loads", str(load_no)))
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.execution import spread_if_small
 from cohortlens.jobs.workspace import CLASSIFIED_FEEDBACK, WEEKLY_FLAGS, Workspace
 from cohortlens.operators import feedback, zero_shot
 from cohortlens.sources.tables import read_table
@@ -30,7 +31,7 @@ def classify_feedback(
     Without a scorer, or with one that cannot be loaded, keyword rules decide alone.
     """
     workspace = Workspace(spark, output_dir)
-    comments = read_table(spark, input_dir, "feedback")
+    comments = spread_if_small(read_table(spark, input_dir, "feedback"), "feedback_id")
     if scorer is not None and _works(spark, scorer):
         classified = feedback.classify_hybrid(comments, scorer)
     else:

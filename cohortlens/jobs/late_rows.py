@@ -1,16 +1,19 @@
 """Keeping a stored feature table right when clicks and marks arrive late."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.execution import concurrently
 from cohortlens.operators import clicks, features, submissions
+from cohortlens.operators.joins import in_presentations_of
 from cohortlens.sources import schemas, storage
 from cohortlens.sources.keyed_table import KeyedTable
-from cohortlens.sources.tables import RawTables
+from cohortlens.sources.tables import RawTables, read_raw_tables
 from cohortlens.spec import EARLY_CUTOFF, KEY
 
 
@@ -47,6 +50,25 @@ class FeatureStore:
         storage.write_text(self.spark, self._path("types.json", delivery), json.dumps(types))
         return types
 
+    def _keep(self, part: str, delivery: int, rows: DataFrame) -> DataFrame:
+        clustered = rows.sortWithinPartitions("code_presentation")
+        return storage.write_parquet(clustered, self._path(part, delivery))
+
+    def _kept(self, part: str, deliveries: Sequence[int], like: DataFrame) -> DataFrame:
+        paths = [self._path(part, delivery) for delivery in deliveries]
+        return self.spark.read.schema(like.schema).parquet(*paths)
+
+    def _reduce(self, raw: RawTables, earlier: Sequence[int], delivery: int) -> list[DataFrame]:
+        """Store a delivery's click words and submission totals, and return the two."""
+        types = self._activity_types(raw.vle, earlier, delivery)
+        handed_in = submissions.with_due_dates(raw.student_assessment, raw.assessments)
+        parts = {
+            "clicks": clicks.activity_words(raw.student_vle, raw.vle, [self.cutoff], types),
+            "submissions": submissions.submission_totals(handed_in, [self.cutoff]),
+        }
+        writes = [partial(self._keep, part, delivery, rows) for part, rows in parts.items()]
+        return concurrently(self.spark, writes)
+
     def apply(self, delivery: int, raw: RawTables) -> None:
         """Merge in the clicks and submissions of ``raw``, whose other tables are complete.
 
@@ -57,37 +79,40 @@ class FeatureStore:
         earlier = self._table.versions()
         if delivery in earlier:
             return
-        cutoffs = [self.cutoff]
-        types = self._activity_types(raw.vle, earlier, delivery)
-        words = clicks.activity_words(raw.student_vle, raw.vle, cutoffs, types)
-        handed_in = submissions.with_due_dates(raw.student_assessment, raw.assessments)
-        totals = submissions.submission_totals(handed_in, cutoffs)
-        new_words, new_totals = concurrently(
-            self.spark,
-            [
-                lambda: storage.write_parquet(words, self._path("clicks", delivery)),
-                lambda: storage.write_parquet(totals, self._path("submissions", delivery)),
-            ],
+        enrollments = raw.student_info
+        words, totals = self._reduce(raw, earlier, delivery)
+        if earlier:
+            only_touched = _semi_join_with(words.select(*KEY).union(totals.select(*KEY)))
+            so_far = [*earlier, delivery]
+            enrollments = only_touched(enrollments)
+            words = clicks.merge_words(only_touched(self._kept("clicks", so_far, words)))
+            totals = submissions.merge_totals(only_touched(self._kept("submissions", so_far, totals)))
+        rows = features.with_activity(enrollments, clicks.click_totals(words, [self.cutoff]), totals)
+        columns = *features.ENROLLMENT_COLUMNS, *features.activity_features(self.cutoff)
+        self._table.upsert(rows.select(*columns), delivery)
+
+    def catch_up(self, raw: RawTables, load_day: int) -> None:
+        """Apply the rows of whole logs that arrived since the last call, numbered by ``load_day``."""
+        arrived = F.col("load_day") <= load_day
+        if earlier := self._table.versions():
+            arrived &= F.col("load_day") > earlier[-1]
+        delivery = raw._replace(
+            student_vle=raw.student_vle.where(arrived),
+            student_assessment=raw.student_assessment.where(arrived),
         )
-        if not earlier:
-            self._upsert(delivery, raw.student_info, new_words, new_totals)
-            return
+        self.apply(load_day, delivery)
 
-        touched = storage.materialize(new_words.select(*KEY).union(new_totals.select(*KEY)).distinct())
 
-        def history(part: str, newest: DataFrame) -> DataFrame:
-            paths = [self._path(part, number) for number in (*earlier, delivery)]
-            stored = self.spark.read.schema(newest.schema).parquet(*paths)
-            return stored.join(touched, list(KEY), "left_semi")
+def _semi_join_with(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    touched = storage.materialize(keys.distinct())
+    could_match = in_presentations_of(touched)
+    return lambda rows: rows.where(could_match).join(touched, list(KEY), "left_semi")
 
-        self._upsert(
-            delivery,
-            raw.student_info.join(touched, list(KEY), "left_semi"),
-            clicks.merge_words(history("clicks", new_words)),
-            submissions.merge_totals(history("submissions", new_totals)),
-        )
 
-    def _upsert(self, delivery: int, enrollments: DataFrame, words: DataFrame, totals: DataFrame) -> None:
-        rows = features.with_activity(enrollments, clicks.click_totals(words, [self.cutoff]), totals)
-        columns = *features.ENROLLMENT_COLUMNS, *features.activity_features(self.cutoff)
-        self._table.upsert(rows.select(*columns), delivery)
+def merge_arrivals(
+    spark: SparkSession, input_dir: str, output_dir: str, load_day: int, cutoff: int = EARLY_CUTOFF
+) -> DataFrame:
+    """Bring the stored feature table up to date with the rows that arrived by a day, and return it."""
+    store = FeatureStore(spark, storage.join(output_dir, "feature_store"), cutoff)
+    store.catch_up(read_raw_tables(spark, input_dir), load_day)
+    return store.read()

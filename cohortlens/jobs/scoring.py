@@ -15,6 +15,7 @@ from cohortlens.models.base import RiskModel
 from cohortlens.models.store import DEPLOYED, load_model
 from cohortlens.operators import explanations, fairness, outreach, trajectory, what_if
 from cohortlens.operators.features import early_features, feature_snapshots
+from cohortlens.operators.joins import narrowed_to_students
 from cohortlens.operators.scoring import score
 from cohortlens.sources import schemas, storage
 from cohortlens.sources.tables import RawTables, read_raw_tables, read_table
@@ -108,7 +109,7 @@ def explain_requests(
     scoring_model = scoring_model_name and load_model(spark, model_dir or input_dir, scoring_model_name)
 
     def requested_features(raw: RawTables) -> DataFrame:
-        return early_features(outreach.narrowed_to_requests(raw, requests))
+        return early_features(narrowed_to_students(raw, requests))
 
     features, model = features_and_model(spark, input_dir, model_name, model_dir, requested_features)
     answer = partial(

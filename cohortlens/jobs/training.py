@@ -14,7 +14,7 @@ from cohortlens.jobs.workspace import EARLY_FEATURES, Workspace, rounded
 from cohortlens.models.calibrated import cross_calibrate
 from cohortlens.models.training import TRAINERS, Trainer, random_forest
 from cohortlens.operators import calibration, evaluation, explanations, scoring, thresholds
-from cohortlens.operators.sampling import stratified_split
+from cohortlens.operators.sampling import seeded_sample, stratified_split
 from cohortlens.sources import schemas, storage
 from cohortlens.spec import KEY, LABEL, RISK
 
@@ -78,8 +78,9 @@ def select_model(
         "confusion_matrix": evaluation.confusion_matrix(predictions),
     }
     if FOREST in models:
-        sampled = explanations.sampled_importance(_side(rows, "test"), models[FOREST])
-        reports["shap_feature_importance"] = sampled.select("feature", "mean_abs_shap")
+        explained = explanations.explain(seeded_sample(_side(rows, "test")), models[FOREST])
+        importance = explanations.importance(explained, models[FOREST])
+        reports["shap_feature_importance"] = importance.select("feature", "mean_abs_shap")
     workspace.publish_all(reports)
     return scores.withColumn("is_best", is_best)
 

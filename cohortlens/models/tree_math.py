@@ -43,9 +43,9 @@ def predict(tree: Tree, columns: np.ndarray) -> np.ndarray:
     line_start, children = tree.feature * n_rows, np.column_stack([tree.left, tree.right]).ravel()
     node = np.zeros(n_rows, np.intp)
     for _ in range(tree.depth.max()):
-        goes_right = cells[line_start[node] + row] > tree.threshold[node]
-        node = children[2 * node + goes_right]
-    return tree.value[node]
+        goes_right = cells.take(line_start.take(node) + row) > tree.threshold.take(node)
+        node = children.take(2 * node + goes_right)
+    return tree.value.take(node)
 
 
 def expected_value(tree: Tree) -> float:

@@ -75,7 +75,8 @@ def density_by_class(
     """Gaussian kernel densities with Scott's bandwidth, on a grid that the classes share.
 
     Equal values are counted first, so each distinct value is spread over the grid only once. A
-    class needs two distinct values to have a density.
+    class needs two distinct values to have a density. What is broadcast is one row per measure
+    and class.
     """
     values = _distinct_values(df, measures, label)
     series = ["measure", label]
@@ -94,7 +95,7 @@ def density_by_class(
     )
     deviation = F.sqrt(F.sum(n * F.pow(value - F.col("mean"), 2)) / (size - 1))
     kernels = (
-        values.join(extents, series)
+        values.join(F.broadcast(extents), series)
         .groupBy(*series, "size", "low", "high")
         .agg((deviation * F.pow(size, -0.2)).alias("bandwidth"))
     )
@@ -102,7 +103,7 @@ def density_by_class(
     bump = F.exp(-0.5 * F.pow((F.col("x") - value) / F.col("bandwidth"), 2))
     density = F.sum(n * bump) / (size * F.col("bandwidth") * math.sqrt(2 * math.pi))
     return (
-        values.join(storage.checkpoint(kernels), series)
+        values.join(F.broadcast(kernels), series)
         .withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", x)
         .groupBy(*series, "grid_index", "x", "bandwidth", "size")

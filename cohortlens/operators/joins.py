@@ -1,17 +1,15 @@
-"""Joins that hold up when one key owns a large share of the rows."""
+"""Joining large tables with small ones: without a hot key, and without moving unneeded rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.execution import estimated_bytes
+from cohortlens.sources.tables import RawTables
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 LOOKUP_COPIES = 32
 
 
-def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether the rows are known to be within the bound, judging by the size of their files."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max_bytes
-
-
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -24,9 +22,37 @@ def join_lookup(
     A catalog whose files are within the size bound is broadcast, so the facts stay where they are.
     A larger one is copied a fixed number of times, and each key's facts are spread over the copies.
     """
-    if fits_broadcast(lookup, max_broadcast_bytes):
+    if estimated_bytes(lookup) <= max_broadcast_bytes:
         return facts.join(F.broadcast(lookup), key, how)
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(LOOKUP_COPIES))
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1)))
     copies = lookup.withColumn("_salt", every_salt)
     return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def narrowed_to_students(raw: RawTables, wanted: DataFrame) -> RawTables:
+    """Drop the rows of students who are not in ``wanted``, if that can be done without a shuffle.
+
+    This only saves work. The caller still has to pick its rows from what is built on the result.
+    """
+    students = wanted.select("id_student")
+    if estimated_bytes(students) > MAX_BROADCAST_BYTES:
+        return raw
+
+    def narrowed(df: DataFrame) -> DataFrame:
+        return df.join(F.broadcast(students.distinct()), "id_student", "left_semi")
+
+    return raw._replace(
+        student_info=narrowed(raw.student_info),
+        student_vle=narrowed(raw.student_vle),
+        student_assessment=narrowed(raw.student_assessment),
+    )
+
+
+def in_presentations_of(enrollments: DataFrame) -> Column:
+    """A filter that keeps at least the presentations of these enrollments.
+
+    New rows nearly always belong to running presentations, so this spares a merge the finished ones.
+    """
+    presentation = F.col("code_presentation")
+    return presentation.between(*enrollments.agg(F.min(presentation), F.max(presentation)).first())

@@ -9,10 +9,8 @@ from cohortlens.execution import task_slots
 from cohortlens.models.base import RiskModel
 from cohortlens.models.trees import TreeModel
 from cohortlens.operators import explanations
-from cohortlens.operators.joins import fits_broadcast
 from cohortlens.operators.ordering import top_rows, top_rows_per_group
 from cohortlens.operators.scoring import score
-from cohortlens.sources.tables import RawTables
 from cohortlens.spec import KEY, RISK
 
 SHORTLIST_SIZE = 10
@@ -57,22 +55,6 @@ def find_student(
     return df.where((F.col("id_student") == student_id) & filters)
 
 
-def narrowed_to_requests(raw: RawTables, requests: DataFrame) -> RawTables:
-    """Drop the rows of students whom nobody asks about, if that can be done without a shuffle."""
-    students = requests.select("id_student").distinct()
-    if not fits_broadcast(students):
-        return raw
-
-    def requested(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(students), "id_student", "left_semi")
-
-    return raw._replace(
-        student_info=requested(raw.student_info),
-        student_vle=requested(raw.student_vle),
-        student_assessment=requested(raw.student_assessment),
-    )
-
-
 def answer_requests(
     requests: DataFrame,
     enrollments: DataFrame,

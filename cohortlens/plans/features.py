@@ -1,6 +1,6 @@
 """Tables with one row per enrollment or submission."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.jobs import preparation
@@ -8,12 +8,12 @@ from cohortlens.jobs.late_rows import FeatureStore
 from cohortlens.operators import clicks, features, submissions
 from cohortlens.plans import inputs
 from cohortlens.sources.schemas import ACTIVITY_FEATURES
-from cohortlens.sources.tables import RawTables, read_raw_tables, read_table, read_tables
+from cohortlens.sources.tables import read_raw_tables, read_table, read_tables
 from cohortlens.spec import EARLY_CUTOFF, KEY, LABEL
 
-# The last arrival day of the first load, made the day after the cutoff, and of the catch-up load.
+# The first load follows the cutoff at once. Late rows are merged on day 35, and then all the rest.
 FIRST_LOAD_DAY = EARLY_CUTOFF + 1
-CATCH_UP_DAY = 35
+LATE_LOAD_DAYS = (35, 2**31 - 1)
 
 
 def build_term_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,21 +58,13 @@ def upsert_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-21 features after two late deliveries, beside three counts from before them."""
     raw = read_raw_tables(spark, data_dir)
     store = FeatureStore(spark, inputs.output_folder(spark))
-    load_day = F.col("load_day")
-
-    def arrivals(on_these_days: Column) -> RawTables:
-        return raw._replace(
-            student_vle=raw.student_vle.where(on_these_days),
-            student_assessment=raw.student_assessment.where(on_these_days),
-        )
-
-    store.apply(0, arrivals(load_day <= FIRST_LOAD_DAY))
+    store.catch_up(raw, FIRST_LOAD_DAY)
     before = store.read().select(
         *KEY,
         F.col("early_clicks").alias("clicks_before"),
         F.col("early_active_days").alias("active_days_before"),
         F.col("early_submissions").alias("submissions_before"),
     )
-    store.apply(1, arrivals(load_day.between(FIRST_LOAD_DAY + 1, CATCH_UP_DAY)))
-    store.apply(2, arrivals(load_day > CATCH_UP_DAY))
+    for load_day in LATE_LOAD_DAYS:
+        store.catch_up(raw, load_day)
     return store.read().select(*KEY, *ACTIVITY_FEATURES).join(before, list(KEY))

@@ -9,7 +9,6 @@ from cohortlens.operators import distributions, evaluation, feedback, zero_shot
 from cohortlens.operators.sampling import stratified_split
 from cohortlens.plans import inputs
 from cohortlens.sources import storage
-from cohortlens.sources.tables import read_table
 
 CONFIDENCE_BINS = 20
 
@@ -27,13 +26,13 @@ def classify_feedback_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_shot_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's best-matching category description under the word-overlap scorer."""
-    classified = zero_shot.classify(read_table(spark, data_dir, "feedback"), zero_shot.word_overlap)
+    classified = zero_shot.classify(inputs.comments(spark, data_dir), zero_shot.word_overlap)
     return classified.select("feedback_id", "predicted_category", "confidence_score")
 
 
 def train_feedback_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the categories from four fifths of the hand labels, and classify every comment."""
-    comments = read_table(spark, data_dir, "feedback")
+    comments = inputs.comments(spark, data_dir)
     comments = comments.select("feedback_id", "feedback_text", "true_label")
     has_label = F.isnotnull("true_label")
     labelled = storage.materialize(
@@ -58,7 +57,7 @@ def feedback_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sure the hybrid classifier is, apart for flagged comments and the others."""
-    comments = read_table(spark, data_dir, "feedback")
+    comments = inputs.comments(spark, data_dir)
     classified = feedback.classify_hybrid(comments, zero_shot.word_overlap)
     bins = {"confidence_score": CONFIDENCE_BINS}
     return distributions.histogram_by_class(classified, bins, "accessibility_flag").drop("measure")

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.execution import concurrently
+from cohortlens.execution import concurrently, spread_if_small
 from cohortlens.jobs.scoring import features_and_model
 from cohortlens.models.base import RiskModel
 from cohortlens.models.store import read_forests
@@ -53,6 +53,11 @@ def scored_by_each_model(
     return scoring.score_with_each(rows, {**models, **(baselines or {})})
 
 
+def comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments, laid out for work that costs more than matching keywords."""
+    return spread_if_small(read_table(spark, data_dir, "feedback"), "feedback_id")
+
+
 def classified_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments, classified by keyword rules."""
     return feedback.classify_by_keywords(read_table(spark, data_dir, "feedback"))

@@ -2,34 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.models.store import load_model
 from cohortlens.plans.inputs import output_folder
-from cohortlens.sources.tables import read_raw_tables, read_table
-from cohortlens.streaming import trackers
+from cohortlens.streaming import jobs
 from cohortlens.streaming.sources import replay
 
 
 def stream_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early click features, after the whole click log has streamed in."""
-    clicks, vle = replay(spark, data_dir, "student_vle"), read_table(spark, data_dir, "vle")
-    return trackers.track_click_features(clicks, vle, output_folder(spark)).result()
+    files, per_batch = replay(spark, data_dir, "student_vle")
+    return jobs.follow_clicks(spark, files, data_dir, output_folder(spark), per_batch)
 
 
 def stream_submission_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-term scores and late counts, after all submissions have streamed in."""
-    handed_in = replay(spark, data_dir, "student_assessment")
-    assessments = read_table(spark, data_dir, "assessments")
-    return trackers.track_submission_totals(handed_in, assessments, output_folder(spark)).result()
+    files, per_batch = replay(spark, data_dir, "student_assessment")
+    return jobs.follow_submissions(spark, files, data_dir, output_folder(spark), per_batch)
 
 
 def stream_accessibility_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accessibility flags per course and week, after all comments have streamed in."""
-    comments = replay(spark, data_dir, "feedback")
-    return trackers.track_accessibility(comments, output_folder(spark)).result()
+    files, per_batch = replay(spark, data_dir, "feedback")
+    return jobs.follow_comments(spark, files, output_folder(spark), per_batch)
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every enrollment's risk from the deployed model, after the whole click log has streamed in."""
-    model, clicks = load_model(spark, data_dir), replay(spark, data_dir, "student_vle")
-    raw = read_raw_tables(spark, data_dir)._replace(student_vle=clicks)
-    return trackers.track_risk(raw, model, output_folder(spark)).result()
+    """Every enrollment's risk from the deployed model, after the click log has streamed in."""
+    files, per_batch = replay(spark, data_dir, "student_vle")
+    return jobs.follow_risk(spark, files, data_dir, output_folder(spark), per_batch)

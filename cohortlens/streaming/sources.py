@@ -20,8 +20,10 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, input_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a stored table in about that many batches, to fill a new result table from history.
+def replay(
+    spark: SparkSession, input_dir: str, name: str, batches: int = REPLAY_BATCHES
+) -> tuple[str, int]:
+    """The folder and the files per batch that stream a stored table in about that many batches.
 
     A table with enough files is read where it lies. A smaller one is first cut into more files,
     and a stream from that copy cannot be resumed by a later application.
@@ -32,4 +34,4 @@ def replay(spark: SparkSession, input_dir: str, name: str, batches: int = REPLAY
         rows_per_file = math.ceil(table.count() / batches)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         table = spark.read.schema(table.schema).parquet(folder)
-    return read_stream(spark, folder, name, max(round(len(table.inputFiles()) / batches), 1))
+    return folder, max(round(len(table.inputFiles()) / batches), 1)

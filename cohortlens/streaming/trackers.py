@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlens.models.base import RiskModel
 from cohortlens.operators import clicks, feedback, submissions
 from cohortlens.operators.features import early_features
-from cohortlens.operators.joins import join_lookup
+from cohortlens.operators.joins import in_presentations_of, join_lookup
 from cohortlens.operators.scoring import score
 from cohortlens.sources import schemas, storage
 from cohortlens.sources.keyed_table import KeyedTable
@@ -141,12 +141,18 @@ def track_risk(
     spark = raw.student_info.sparkSession
     table = KeyedTable(spark, storage.join(output_dir, "risk_scores"), RISK_TRACKER, KEY)
     no_clicks = schemas.empty_table(spark, schemas.CLICKS)
-    at_start = storage.materialize(early_features(raw._replace(student_vle=no_clicks), cutoff))
+    at_start = early_features(raw._replace(student_vle=no_clicks), cutoff)
+    at_start = storage.materialize(at_start.sortWithinPartitions("code_presentation"))
     table.upsert(score(at_start, model), version=0)
     other_features = at_start.drop(*schemas.CLICK_FEATURES)
 
     def rescore(changed: DataFrame, version: int) -> None:
-        table.upsert(score(changed.join(other_features, list(KEY)), model), version)
+        changed.persist()
+        try:
+            rows = changed.join(other_features.where(in_presentations_of(changed)), list(KEY))
+            table.upsert(score(rows, model), version)
+        finally:
+            changed.unpersist()
 
     return _start(_running_click_features(raw.student_vle, raw.vle, cutoff), table, rescore, trigger)
 

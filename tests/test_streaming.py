@@ -4,44 +4,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cohortlens.models.store import load_model
 from cohortlens.sources.keyed_table import KeyedTable
-from cohortlens.sources.tables import read_raw_tables, read_table
-from cohortlens.streaming import trackers
-from cohortlens.streaming.sources import read_stream, replay
+from cohortlens.sources.tables import read_table
+from cohortlens.streaming import jobs
+from cohortlens.streaming.sources import replay
 from tests.comparison import assert_matches_definition
 
 
-def clicks(spark, stream, data_dir, folder):
-    return trackers.track_click_features(stream, read_table(spark, data_dir, "vle"), folder)
-
-
-def submissions(spark, stream, data_dir, folder):
-    assessments = read_table(spark, data_dir, "assessments")
-    return trackers.track_submission_totals(stream, assessments, folder)
-
-
-def risks(spark, stream, data_dir, folder):
-    raw = read_raw_tables(spark, data_dir)._replace(student_vle=stream)
-    return trackers.track_risk(raw, load_model(spark, data_dir), folder)
-
-
-def comments(spark, stream, data_dir, folder):
-    return trackers.track_accessibility(stream, folder)
+def follow_comments(spark, landing_dir, input_dir, output_dir, files_per_batch):
+    return jobs.follow_comments(spark, landing_dir, output_dir, files_per_batch)
 
 
 @pytest.mark.parametrize(
-    "start, table, definition, commits_before_stop",
+    "follow, table, definition, commits_before_stop",
     [
-        (clicks, "student_vle", "stream_click_features", True),
-        (submissions, "student_assessment", "stream_submission_totals", False),
-        (risks, "student_vle", "stream_risk_scores", True),
-        (comments, "feedback", "stream_accessibility_flags", True),
-        (comments, "feedback", "stream_accessibility_flags", False),
+        (jobs.follow_clicks, "student_vle", "stream_click_features", True),
+        (jobs.follow_submissions, "student_assessment", "stream_submission_totals", False),
+        (jobs.follow_risk, "student_vle", "stream_risk_scores", True),
+        (follow_comments, "feedback", "stream_accessibility_flags", True),
+        (follow_comments, "feedback", "stream_accessibility_flags", False),
     ],
 )
 def test_a_tracker_resumes_after_a_stop_in_the_middle_of_a_batch(
-    spark, odd_dir, folder, monkeypatch, start, table, definition, commits_before_stop
+    spark, odd_dir, folder, monkeypatch, follow, table, definition, commits_before_stop
 ):
     rows, landing, upsert = read_table(spark, odd_dir, table), f"{folder}/landing", KeyedTable.upsert
 
@@ -50,7 +35,7 @@ def test_a_tracker_resumes_after_a_stop_in_the_middle_of_a_batch(
         delivery.coalesce(1).write.parquet(landing, "append")
 
     def run():
-        return start(spark, read_stream(spark, landing, table, 1), odd_dir, folder).result()
+        return follow(spark, landing, odd_dir, folder, 1)
 
     def stop_in_second_batch(self, changes, version):
         if version != 2 or commits_before_stop:
@@ -78,6 +63,7 @@ def test_the_table_is_current_after_every_batch_of_a_replay(spark, tiny_dir, fol
         totals.append(self.read().agg(F.sum("n_feedback")).first()[0])
 
     monkeypatch.setattr(KeyedTable, "upsert", count_after)
-    trackers.track_accessibility(replay(spark, tiny_dir, "feedback"), folder).result()
+    files, per_batch = replay(spark, tiny_dir, "feedback")
+    jobs.follow_comments(spark, files, folder, per_batch)
     detail = spark.read.parquet(f"{folder}/feedback_detail").dropna(subset=["course_id", "week"])
     assert totals == [detail.where(F.col("batch") <= batch).count() for batch in (1, 2, 3)]
