@@ -34,6 +34,7 @@ JOBS = (
     training.select_model,
     training.calibrate,
     scoring.score_cohort,
+    scoring.list_high_risk,
     scoring.track_risk,
     scoring.audit_fairness,
     scoring.explain_requests,
@@ -67,6 +68,7 @@ OPTIONS = {
     "miss_cost": {"type": float, "help": "cost of missing an at-risk student"},
     "false_alarm_cost": {"type": float, "help": "cost of an unnecessary check-in"},
     "n_drivers": {"type": int, "help": "inputs to list per enrollment"},
+    "n_students": {"type": int, "help": "enrollments to list"},
     "student_id": {"type": int, "help": "the student to look up"},
     "module": {"help": "only enrollments in this module"},
     "presentation": {"help": "only enrollments in this presentation"},
@@ -83,6 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = job.__doc__.splitlines()[0]
         command = commands.add_parser(job.__name__, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)
+        command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         for name, parameter in inspect.signature(job).parameters.items():
             if name in OPTIONS:
                 command.add_argument(
@@ -97,12 +100,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show the first rows of its result."""
     arguments = vars(build_parser().parse_args(argv))
-    job = arguments.pop("job")
+    job, n_shown = arguments.pop("job"), arguments.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cohortlens").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"cohortlens {job.__name__}").getOrCreate()
     try:
-        job(spark, **arguments).show(truncate=40)
+        job(spark, **arguments).show(n_shown, truncate=40)
     except (MissingInputError, ValueError) as error:
         print(f"{job.__name__}: {error}", file=sys.stderr)
         return 1

@@ -36,5 +36,8 @@ def distinct_words(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of letters. Unlike with ``initcap``, any non-letter ends a run."""
     runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
-    titled = F.transform(runs, lambda run: F.when(run.rlike(r"\p{L}"), F.initcap(run)).otherwise(run))
-    return F.array_join(titled, "")
+
+    def capitalised(run: Column) -> Column:
+        return F.when(run.rlike(r"\p{L}"), F.initcap(run)).otherwise(run)
+
+    return F.array_join(F.transform(runs, capitalised), "")

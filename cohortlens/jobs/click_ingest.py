@@ -12,16 +12,16 @@ from cohortlens.sources import schemas, storage
 from cohortlens.sources.tables import read_table
 
 _FILES = {"file_id": "bigint"}
-_LINES = {**_FILES, "status": "string", **schemas.CLICKS, "raw_line": "string", "table": "string"}
+_LINES = {**_FILES, "status": "string", **schemas.CLICKS, "raw_line": "string"}
 
 
 @dataclass(frozen=True)
 class ClickInbox:
     """A typed click table and a quarantine, to which every run appends one numbered load.
 
-    A load writes the ids of its files to ``files/load=<n>``, then their lines, in one pass, to
-    ``lines/load=<n>/table=clicks`` and ``.../table=quarantine``, and last a marker. Without its
-    marker a load is invisible and the next run replaces it.
+    A load writes its lines, in one pass, to ``lines/load=<n>/table=clicks`` and
+    ``.../table=quarantine``, then the ids of its files to ``files/load=<n>``, and last a marker.
+    Without its marker a load is invisible and the next run replaces it.
     """
 
     spark: SparkSession
@@ -30,43 +30,50 @@ class ClickInbox:
     def _n_loads(self) -> int:
         return len(storage.list_names(self.spark, storage.join(self.folder, "_loads")))
 
-    def _read(self, part: str, schema: schemas.Schema) -> DataFrame:
+    def _path(self, part: str, load_no: int) -> str:
+        return storage.join(self.folder, part, f"load={load_no}")
+
+    def _loaded_files(self, n_loads: int) -> DataFrame:
+        paths = [self._path("files", load_no) for load_no in range(n_loads)]
+        return self.spark.read.schema(schemas.ddl(_FILES)).parquet(*paths)
+
+    def _loaded_lines(self) -> DataFrame:
         n_loads = self._n_loads()
         if not n_loads:
             raise MissingInputError(f"no click exports have been loaded into {self.folder}")
-        reader = self.spark.read.schema(schemas.ddl({**schema, "load": "int"}))
-        return reader.parquet(storage.join(self.folder, part)).where(F.col("load") < n_loads)
+        reader = self.spark.read.schema(schemas.ddl({**_LINES, "load": "int", "table": "string"}))
+        return reader.parquet(storage.join(self.folder, "lines")).where(F.col("load") < n_loads)
 
     def load(self, exports: DataFrame) -> None:
         """Append the files that no earlier load has taken."""
         load_no = self._n_loads()
-        new_ids = exports.select("file_id")
-        if load_no:
-            earlier = [storage.join(self.folder, "files", f"load={no}") for no in range(load_no)]
-            taken = self.spark.read.schema(schemas.ddl(_FILES)).parquet(*earlier)
-            new_ids = new_ids.join(taken, "file_id", "left_anti")
-        new_ids = storage.write_parquet(new_ids, storage.join(self.folder, "files", f"load={load_no}"))
+        file_ids = exports.select("file_id")
         if load_no:
-            if new_ids.isEmpty():
+            # Written out, the new ids have a known size; if they are few, no text is shuffled.
+            taken = self._loaded_files(load_no)
+            file_ids = storage.materialize(file_ids.join(taken, "file_id", "left_anti"))
+            if file_ids.isEmpty():
                 return
-            exports = exports.join(new_ids, "file_id", "left_semi")
+            exports = exports.join(file_ids, "file_id", "left_semi")
         table = F.when(F.col("status") == OK, "clicks").otherwise("quarantine")
         lines = parse_exports(spread_if_small(exports, "file_id")).withColumn("table", table)
-        lines.write.parquet(storage.join(self.folder, "lines", f"load={load_no}"), "overwrite", "table")
+        writer = lines.write.partitionBy("table").option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self._path("lines", load_no))
+        storage.write_parquet(file_ids, self._path("files", load_no))
         storage.write_text(self.spark, storage.join(self.folder, "_loads", str(load_no)))
 
     def lines(self) -> DataFrame:
         """Every loaded line with its status; the click columns are null unless that is 'ok'."""
-        return self._read("lines", _LINES).select("file_id", "status", *schemas.CLICKS)
+        return self._loaded_lines().select("file_id", "status", *schemas.CLICKS)
 
     def clicks(self) -> DataFrame:
         """The good rows."""
-        accepted = self._read("lines", _LINES).where(F.col("table") == "clicks")
+        accepted = self._loaded_lines().where(F.col("table") == "clicks")
         return accepted.select("file_id", *schemas.CLICKS)
 
     def quarantine(self) -> DataFrame:
         """The other lines, as they were delivered."""
-        rejected = self._read("lines", _LINES).where(F.col("table") == "quarantine")
+        rejected = self._loaded_lines().where(F.col("table") == "quarantine")
         return rejected.select("file_id", "raw_line", "status")
 
 

@@ -71,10 +71,11 @@ def publish_dashboard(
             lambda: load_model(spark, model_dir, model_name),
         ],
     )
+    explained = explanations.explain(features, model)
     tables = workspace.publish_all(
         {
             "student_risk_full": dashboard.student_risk(score(features, model)),
-            "shap_drivers": explanations.driver_ranking(explanations.explain(features, model), model),
+            "shap_drivers": explanations.driver_ranking(explained, model),
         }
     )
     return _manifest(tables | publish_summaries(workspace, tables["student_risk_full"], classified))

@@ -54,9 +54,9 @@ class FeatureStore:
         clustered = rows.sortWithinPartitions("code_presentation")
         return storage.write_parquet(clustered, self._path(part, delivery))
 
-    def _kept(self, part: str, deliveries: Sequence[int], like: DataFrame) -> DataFrame:
-        paths = [self._path(part, delivery) for delivery in deliveries]
-        return self.spark.read.schema(like.schema).parquet(*paths)
+    def _with_earlier(self, newest: DataFrame, part: str, earlier: Sequence[int]) -> DataFrame:
+        paths = [self._path(part, delivery) for delivery in earlier]
+        return newest.unionByName(self.spark.read.schema(newest.schema).parquet(*paths))
 
     def _reduce(self, raw: RawTables, earlier: Sequence[int], delivery: int) -> list[DataFrame]:
         """Store a delivery's click words and submission totals, and return the two."""
@@ -72,9 +72,9 @@ class FeatureStore:
     def apply(self, delivery: int, raw: RawTables) -> None:
         """Merge in the clicks and submissions of ``raw``, whose other tables are complete.
 
-        The first delivery writes a row for every enrollment, and later ones rewrite only those
-        that they touch. The table's commit is the last step, so a stopped delivery can be rerun and
-        a completed one is ignored.
+        The first delivery writes a row for every enrollment, and a later one only for those of
+        which it has early activity. The table's commit is the last step, so a stopped delivery can
+        be rerun and a completed one is ignored.
         """
         earlier = self._table.versions()
         if delivery in earlier:
@@ -83,18 +83,22 @@ class FeatureStore:
         words, totals = self._reduce(raw, earlier, delivery)
         if earlier:
             only_touched = _semi_join_with(words.select(*KEY).union(totals.select(*KEY)))
-            so_far = [*earlier, delivery]
+            all_words = self._with_earlier(words, "clicks", earlier)
+            all_totals = self._with_earlier(totals, "submissions", earlier)
             enrollments = only_touched(enrollments)
-            words = clicks.merge_words(only_touched(self._kept("clicks", so_far, words)))
-            totals = submissions.merge_totals(only_touched(self._kept("submissions", so_far, totals)))
-        rows = features.with_activity(enrollments, clicks.click_totals(words, [self.cutoff]), totals)
+            words = clicks.merge_words(only_touched(all_words))
+            totals = submissions.merge_totals(only_touched(all_totals))
+        click_totals = clicks.click_totals(words, [self.cutoff])
+        rows = features.with_activity(enrollments, click_totals, totals)
         columns = *features.ENROLLMENT_COLUMNS, *features.activity_features(self.cutoff)
         self._table.upsert(rows.select(*columns), delivery)
 
     def catch_up(self, raw: RawTables, load_day: int) -> None:
-        """Apply the rows of whole logs that arrived since the last call, numbered by ``load_day``."""
+        """Apply, as delivery ``load_day``, the rows of whole logs that are new by that day."""
         arrived = F.col("load_day") <= load_day
         if earlier := self._table.versions():
+            if load_day <= earlier[-1]:
+                return
             arrived &= F.col("load_day") > earlier[-1]
         delivery = raw._replace(
             student_vle=raw.student_vle.where(arrived),
@@ -104,6 +108,7 @@ class FeatureStore:
 
 
 def _semi_join_with(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps only the rows of these enrollments."""
     touched = storage.materialize(keys.distinct())
     could_match = in_presentations_of(touched)
     return lambda rows: rows.where(could_match).join(touched, list(KEY), "left_semi")
@@ -112,7 +117,7 @@ def _semi_join_with(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def merge_arrivals(
     spark: SparkSession, input_dir: str, output_dir: str, load_day: int, cutoff: int = EARLY_CUTOFF
 ) -> DataFrame:
-    """Bring the stored feature table up to date with the rows that arrived by a day, and return it."""
+    """Merge the rows that arrived by a day into the stored feature table, and return it."""
     store = FeatureStore(spark, storage.join(output_dir, "feature_store"), cutoff)
     store.catch_up(read_raw_tables(spark, input_dir), load_day)
     return store.read()

@@ -4,7 +4,6 @@ The model is looked up by name in ``model_dir``, which defaults to the input fol
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +50,18 @@ def score_cohort(
     return Workspace(spark, output_dir).publish(SCORES, scored.select(*schemas.SCORED_COHORT))
 
 
+def list_high_risk(
+    spark: SparkSession,
+    input_dir: str,
+    n_students: int = outreach.SHORTLIST_SIZE,
+    model_name: str = DEPLOYED,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """The enrollments with the highest risk, in order."""
+    scored = score(*features_and_model(spark, input_dir, model_name, model_dir))
+    return outreach.top_risk(scored, n_students)
+
+
 def track_risk(
     spark: SparkSession,
     input_dir: str,
@@ -60,8 +71,8 @@ def track_risk(
 ) -> DataFrame:
     """Publish each enrollment's risk after weeks one to three, with two weekly summaries."""
     workspace = Workspace(spark, output_dir)
-    snapshots = score(*features_and_model(spark, input_dir, model_name, model_dir, feature_snapshots))
-    paths = workspace.publish("risk_trajectory", trajectory.long_form(snapshots))
+    rows, model = features_and_model(spark, input_dir, model_name, model_dir, feature_snapshots)
+    paths = workspace.publish("risk_trajectory", trajectory.long_form(score(rows, model)))
     workspace.publish_all(
         {
             "risk_trajectory_summary": trajectory.mean_risk_by_outcome(paths),
@@ -78,7 +89,7 @@ def audit_fairness(
     model_name: str = DEPLOYED,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Publish group metrics per attribute, their gaps and a headline. Returns the unrounded gaps."""
+    """Publish group metrics, their gaps and a headline, and return the gaps unrounded."""
     scored = score(*features_and_model(spark, input_dir, model_name, model_dir))
     metrics = storage.checkpoint(fairness.group_metrics(scored))
     gaps = fairness.gaps(metrics)
@@ -89,6 +100,15 @@ def audit_fairness(
     return gaps
 
 
+def _explainer(
+    spark: SparkSession, folder: str, model_name: str, scoring_model_name: str | None, n: int
+) -> Callable[[DataFrame], DataFrame]:
+    """``outreach.with_risk_and_drivers`` with the named models."""
+    model = load_model(spark, folder, model_name)
+    scoring_model = load_model(spark, folder, scoring_model_name) if scoring_model_name else model
+    return lambda features: outreach.with_risk_and_drivers(features, model, n, scoring_model)
+
+
 def explain_requests(
     spark: SparkSession,
     input_dir: str,
@@ -102,25 +122,21 @@ def explain_requests(
     """Publish risk and drivers for advisors' look-ups, and the look-ups that match no enrollment.
 
     ``requests`` defaults to the table ``advisor_requests``. Name a calibrated scoring model to show
-    its risk; the drivers still come from ``model_name``.
+    its risk; the explanation still comes from ``model_name``.
     """
+    explainer = _explainer(spark, model_dir or input_dir, model_name, scoring_model_name, n_drivers)
     if requests is None:
         requests = read_table(spark, input_dir, "advisor_requests")
-    scoring_model = scoring_model_name and load_model(spark, model_dir or input_dir, scoring_model_name)
-
-    def requested_features(raw: RawTables) -> DataFrame:
-        return early_features(narrowed_to_students(raw, requests))
-
-    features, model = features_and_model(spark, input_dir, model_name, model_dir, requested_features)
-    answer = partial(
-        outreach.with_risk_and_drivers, model=model, n_drivers=n_drivers, scoring_model=scoring_model
-    )
+    features = early_features(narrowed_to_students(read_raw_tables(spark, input_dir), requests))
     keep = ["request_id", *outreach.LISTED_COLUMNS]
-    answers = outreach.answer_requests(requests, features, answer).select(*keep, "drivers")
-    answers, matched = storage.materialize(answers), F.isnotnull("id_student")
-    explained = explanations.driver_rows(answers.where(matched), F.col("drivers"), keep, "driver_rank")
-    unmatched = requests.join(answers.where(~matched), "request_id", "left_semi")
-    reports = {"request_explanations": explained, "unmatched_requests": unmatched}
+    answers = storage.materialize(
+        outreach.answer_requests(requests, features, explainer).select(*keep, "drivers")
+    )
+    matched = F.isnotnull("id_student")
+    reports = {
+        "request_explanations": explanations.driver_rows(answers.where(matched), keep),
+        "unmatched_requests": requests.join(answers.where(~matched), "request_id", "left_semi"),
+    }
     return Workspace(spark, output_dir).publish_all(reports)["request_explanations"]
 
 
@@ -136,11 +152,12 @@ def explain_student(
     scoring_model_name: str | None = None,
 ) -> DataFrame:
     """Risk and drivers of one student's enrollments. The student filter reaches the scans."""
-    features, model = features_and_model(spark, input_dir, model_name, model_dir)
-    scoring_model = scoring_model_name and load_model(spark, model_dir or input_dir, scoring_model_name)
-    enrollments = outreach.find_student(features, student_id, module, presentation)
-    answers = outreach.with_risk_and_drivers(enrollments, model, n_drivers, scoring_model)
-    return explanations.driver_rows(answers, F.col("drivers"), outreach.LISTED_COLUMNS, "driver_rank")
+    explainer = _explainer(spark, model_dir or input_dir, model_name, scoring_model_name, n_drivers)
+    raw = read_raw_tables(spark, input_dir)
+    if outreach.find_student(raw.student_info, student_id, module, presentation).isEmpty():
+        raise ValueError(f"student {student_id} has no such enrollment")
+    enrollments = outreach.find_student(early_features(raw), student_id, module, presentation)
+    return explanations.driver_rows(explainer(enrollments), outreach.LISTED_COLUMNS)
 
 
 def score_scenarios(
@@ -151,10 +168,10 @@ def score_scenarios(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Publish the cohort's risk under each valid scenario, and the rows that void the others."""
+    scenarios = read_table(spark, input_dir, "scenarios")
     features, model = features_and_model(spark, input_dir, model_name, model_dir)
-    features, scenarios = storage.materialize(features), read_table(spark, input_dir, "scenarios")
     reports = {
-        "what_if_scores": what_if.rescore(features, scenarios, model, what_if.cohort_limits(features)),
+        "what_if_scores": what_if.rescore(features, scenarios, model),
         "rejected_scenarios": what_if.rejected_overrides(scenarios),
     }
     return Workspace(spark, output_dir).publish_all(reports)["what_if_scores"]

@@ -58,11 +58,9 @@ def select_model(
     rows = _split_features(workspace)
     fits = [partial(trainer, _side(rows, "train")) for trainer in trainers.values()]
     models = dict(zip(trainers, concurrently(spark, fits)))
-    scores = storage.materialize(
-        scoring.score_with_each(rows, models).select(
-            "model_name", *KEY, "final_result", LABEL, "split", RISK, "risk_tier", "predicted_at_risk"
-        )
-    )
+    shown = ("model_name", *KEY, "final_result", LABEL, "split", RISK)
+    scores = storage.materialize(scoring.score_with_each(rows, models).select(*shown))
+    scores = scoring.with_decision(scores)
     held_out = _side(scores, "test")
     comparison = workspace.publish("model_comparison", evaluation.compare_models(held_out))
     best = comparison.where(F.col("model_rank") == 1).first()
@@ -108,7 +106,7 @@ def calibrate(
     risks = {"raw_probability": raw.risk(), "calibrated_probability": calibrated.risk()}
     scores = storage.materialize(rows.withColumns(risks).select(*KEY, LABEL, "split", *risks))
 
-    by_model = dict(zip(("uncalibrated", "calibrated"), map(F.col, risks)))
+    by_model = {"uncalibrated": "raw_probability", "calibrated": "calibrated_probability"}
     held_out = scoring.one_row_per_model(_side(scores, "test"), by_model)
     raw_scores = held_out.where(F.col("model_name") == "uncalibrated")
     curve = storage.checkpoint(thresholds.cost_curve(raw_scores, (), miss_cost, false_alarm_cost))

@@ -78,12 +78,16 @@ def feature_list(
     """
     seen = rows.unpivot([], list(categorical), "source_column", "category").distinct()
     name = F.concat_ws("_", "source_column", F.coalesce("category", F.lit(NULL_CATEGORY_NAME)))
-    numbers = rows.sparkSession.tvf.explode(string_array(numeric)).toDF("source_column")
+    numbers = (
+        rows.sparkSession.tvf.explode(string_array(numeric))
+        .toDF("source_column")
+        .withColumn("feature", F.col("source_column"))
+    )
     column_order = F.array_position(string_array([*categorical, *numeric]), F.col("source_column"))
     index = rank_summary(column_order, F.asc_nulls_last("category")) - 1
     return (
         seen.withColumn("feature", name)
-        .unionByName(numbers.withColumn("feature", F.col("source_column")), allowMissingColumns=True)
+        .unionByName(numbers, allowMissingColumns=True)
         .select(index.alias("feature_index"), "feature", "source_column", "category")
     )
 
@@ -93,7 +97,7 @@ def fit_indicators(
 ) -> list[EncodedInput]:
     """One indicator per category in the rows, in the order of ``feature_list``."""
     listed = collect_bounded(feature_list(rows, categorical, ()), MAX_ENCODED_INPUTS, "categories")
-    return [EncodedInput(row.feature, row.source_column, True, row.category) for row in sorted(listed)]
+    return [EncodedInput(name, column, True, value) for _, name, column, value in sorted(listed)]
 
 
 def _with_distinct_names(inputs: Sequence[EncodedInput]) -> list[EncodedInput]:
@@ -146,7 +150,7 @@ def impute(rows: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
 
 
 class ClassSizes(NamedTuple):
-    """How many training rows end at risk and how many do not, and the weights that even that out."""
+    """The sizes of the two outcome classes, and the weights that even them out."""
 
     at_risk: int
     others: int

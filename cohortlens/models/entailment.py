@@ -11,8 +11,13 @@ MAX_TOKENS = 512
 WINDOW_OVERLAP = 32
 WINDOWS_PER_RUN = 32
 
+# The attribute of a tokenized text that feeds each input that a model may have.
+_FIELDS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
-def onnx_scorer(model_dir: str, max_tokens: int = MAX_TOKENS, overlap: int = WINDOW_OVERLAP) -> Scorer:
+
+def onnx_scorer(
+    model_dir: str, max_tokens: int = MAX_TOKENS, overlap: int = WINDOW_OVERLAP
+) -> Scorer:
     """A scorer from a folder with ``model.onnx``, ``tokenizer.json`` and ``config.json``.
 
     Every executor must see the folder under that path and have ``onnxruntime`` and ``tokenizers``.
@@ -33,20 +38,24 @@ def onnx_scorer(model_dir: str, max_tokens: int = MAX_TOKENS, overlap: int = WIN
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         session = onnxruntime.InferenceSession(str(folder / "model.onnx"), options)
-        fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
         def run(windows: list) -> np.ndarray:
             width = max(map(len, windows))
 
             def padded(field: str) -> np.ndarray:
-                return np.array([getattr(w, field) + [0] * (width - len(w)) for w in windows], np.int64)
+                rows = [getattr(window, field) + [0] * (width - len(window)) for window in windows]
+                return np.array(rows, np.int64)
 
-            feeds = {item.name: padded(fields[item.name]) for item in session.get_inputs()}
+            feeds = {item.name: padded(_FIELDS[item.name]) for item in session.get_inputs()}
             return session.run(None, feeds)[0][:, entailment]
 
         def score_pairs(premises: list[str], hypotheses: list[str]) -> np.ndarray:
             encoded = tokenizer.encode_batch(list(zip(premises, hypotheses)))
-            windows = [(no, w) for no, first in enumerate(encoded) for w in (first, *first.overflowing)]
+            windows = [
+                (pair_no, window)
+                for pair_no, first in enumerate(encoded)
+                for window in (first, *first.overflowing)
+            ]
             windows.sort(key=lambda numbered: len(numbered[1]))
             best = np.full(len(premises), -np.inf)
             for start in range(0, len(windows), WINDOWS_PER_RUN):

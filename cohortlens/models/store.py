@@ -10,6 +10,7 @@ A folder can hold models in two forms:
 import json
 from dataclasses import asdict
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def read_forests(spark: SparkSession, folder: str, name: str | None = None) -> d
         rows = collect_bounded(table, MAX_ENCODED_INPUTS, "model inputs")
         return Encoding(sorted(EncodedInput(*row) for row in rows))
 
-    def read_nodes():
+    def read_nodes() -> pd.DataFrame:
         table = read_table(spark, folder, "model_nodes")
         return collect_nodes(table if name is None else table.where(F.col("model_name") == name))
 
@@ -65,7 +66,7 @@ def _describe(model: RiskModel, name: str, ensembles: dict[str, TreeModel]) -> d
         ensembles[name] = model
         details = {"kind": "trees", "model_name": name, "boosted": model.boosted}
     elif isinstance(model, LinearModel):
-        details = {"kind": "linear", "coefficients": model.coefficients, "intercept": model.intercept}
+        details = {"kind": "linear", "weights": model.coefficients, "intercept": model.intercept}
     else:
         raise TypeError(f"cannot save a {type(model).__name__}")
     return {**details, "inputs": [item._asdict() for item in model.encoding.inputs]}
@@ -81,7 +82,7 @@ def _restore(description: dict, nodes: DataFrame) -> RiskModel:
         )
     encoding = Encoding([EncodedInput(**item) for item in description["inputs"]])
     if description["kind"] == "linear":
-        return LinearModel(encoding, description["coefficients"], description["intercept"])
+        return LinearModel(encoding, description["weights"], description["intercept"])
     own_nodes = collect_nodes(nodes.where(F.col("model_name") == description["model_name"]))
     return TreeModel(encoding, trees_from_nodes(own_nodes, encoding), description["boosted"])
 

@@ -51,8 +51,8 @@ def fit_text_classifier(labelled: DataFrame, label: str = "true_label") -> TextC
             RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"\p{L}+", gaps=False),
             NGram(inputCol="_words", outputCol="_pairs", n=2),
             SQLTransformer(statement=f"SELECT *, {terms} AS _terms FROM __THIS__"),
-            HashingTF(inputCol="_terms", outputCol="_present", numFeatures=TERM_BUCKETS, binary=True),
-            NaiveBayes(featuresCol="_present", labelCol="_class", smoothing=0.1),
+            HashingTF(inputCol="_terms", outputCol="_seen", numFeatures=TERM_BUCKETS, binary=True),
+            NaiveBayes(featuresCol="_seen", labelCol="_class", smoothing=0.1),
         ]
     )
     class_no = F.array_position(string_array(labels), F.col(label)) - 1

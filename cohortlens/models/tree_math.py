@@ -20,7 +20,7 @@ _QUADRATURE = [
 
 
 class Tree(NamedTuple):
-    """A binary tree as one array per node attribute. Node 0 is the root; leaves point to themselves."""
+    """One array per node attribute. Node 0 is the root, and leaves point to themselves."""
 
     feature: np.ndarray
     threshold: np.ndarray

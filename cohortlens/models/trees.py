@@ -23,12 +23,15 @@ from cohortlens.models.tree_math import Tree, add_shapley_values, as_columns, pr
 
 cloudpickle.register_pickle_by_value(tree_math)
 
-# About 220 MB as arrays. Even if every branch is full, 200 trees of depth 12 have 1.6 million nodes.
+# About 220 MB as arrays. A forest of 200 trees of depth 12 has at most 1.64 million nodes.
 MAX_NODES = 4_000_000
 
 
 class TreeModel(RiskModel):
-    """A forest, whose risk is the mean leaf value, or boosted trees, whose leaves add up to log odds."""
+    """A forest, whose leaves average to the risk, or boosted trees, which add up to its log odds.
+
+    Either kind can explain its output exactly, input by input.
+    """
 
     def __init__(self, encoding: Encoding, trees: Sequence[Tree], boosted: bool = False):
         super().__init__()
@@ -112,7 +115,7 @@ def _tree_from_nodes(nodes: pd.DataFrame, features: pd.Index) -> Tree:
         raise SchemaError(f"the model splits on inputs that are not listed: {unknown}")
     if (left < 0).any() or (right < 0).any():
         raise SchemaError(f"tree {nodes.tree_no.iloc[0]} points to nodes that it does not have")
-    threshold, cover, value = (nodes[c].to_numpy(float) for c in ("threshold", "cover", "leaf_value"))
+    threshold, cover, value = nodes[["threshold", "cover", "leaf_value"]].to_numpy(float).T.copy()
     return Tree(feature, threshold, left, right, cover, value, _depths(left, right))
 
 

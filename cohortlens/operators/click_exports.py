@@ -1,5 +1,9 @@
 """Validating delivered CSV files of click rows, each of which has a header of its own."""
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,10 @@ from cohortlens.spec import KEY
 OK = "ok"
 
 
+def _any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
 def _fields(line: Column) -> Column:
     """Exports quote only whole fields, and no field holds a comma or a quote."""
     return F.split(F.replace(line, F.lit('"')), ",")
@@ -43,16 +51,14 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         for name, kind in CLICKS.items()
         if kind != "string"
     }
-    typed = {name: F.col(name if kind == "string" else f"{name}_number") for name, kind in CLICKS.items()}
-
-    def any_of(conditions) -> Column:
-        return F.greatest(*conditions)
-
+    typed = {
+        name: F.col(name if kind == "string" else f"{name}_number") for name, kind in CLICKS.items()
+    }
     status = (
-        F.when(any_of(F.col(f"{name}_at") == 0 for name in CLICKS), "missing_column")
+        F.when(_any_of(F.col(f"{name}_at") == 0 for name in CLICKS), "missing_column")
         .when(F.size("fields") != F.col("width"), "field_count")
-        .when(any_of(map(F.isnull, KEY)), "missing_key")
-        .when(any_of(F.isnotnull(name) & typed[name].isNull() for name in CLICKS), "bad_number")
+        .when(_any_of(map(F.isnull, KEY)), "missing_key")
+        .when(_any_of(F.isnotnull(name) & typed[name].isNull() for name in CLICKS), "bad_number")
         .otherwise(OK)
     )
     accepted = F.col("status") == OK

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.risk import as_flag, week_of
@@ -84,13 +84,17 @@ def activity_by_type(
 
 def weekly_engagement(student_vle: DataFrame, precision: int = SKETCH_PRECISION) -> DataFrame:
     """Per course run and week: exact rows and clicks, and sketched distinct students and sites."""
+
+    def distinct(column: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, precision))
+
     return (
         student_vle.where(F.isnotnull("date"))
         .groupBy("code_module", "code_presentation", week_of(F.col("date")).alias("week"))
         .agg(
             F.count("*").alias("n_rows"),
             F.zeroifnull(F.sum("sum_click")).alias("total_clicks"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("id_student", precision)).alias("approx_students"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("id_site", precision)).alias("approx_resources"),
+            distinct("id_student").alias("approx_students"),
+            distinct("id_site").alias("approx_resources"),
         )
     )

@@ -23,15 +23,14 @@ def student_risk(scored: DataFrame) -> DataFrame:
 
 
 def _risk_summary(scored: DataFrame, by: Sequence[str], tiers: Sequence[str]) -> DataFrame:
-    names = {tier: f"{tier.lower()}_risk" for tier in tiers}
-    summary = scored.groupBy(*by).agg(
+    counts = {f"{tier.lower()}_risk": F.count_if(F.col("risk_tier") == tier) for tier in tiers}
+    return scored.groupBy(*by).agg(
         F.count("*").alias("n_students"),
-        *(F.count_if(F.col("risk_tier") == tier).alias(f"n_{name}") for tier, name in names.items()),
+        *(count.alias(f"n_{name}") for name, count in counts.items()),
         F.avg(RISK).alias("avg_risk_probability"),
         F.avg(LABEL).alias("actual_at_risk_rate"),
+        *(rounded_share(n, F.count("*")).alias(f"pct_{name}") for name, n in counts.items()),
     )
-    shares = {f"pct_{name}": rounded_share(f"n_{name}", "n_students") for name in names.values()}
-    return summary.withColumns(shares)
 
 
 def risk_by_module(scored: DataFrame) -> DataFrame:

@@ -127,7 +127,8 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         .agg(F.count("*").alias("n"), F.when(varies, coefficient).alias("r"))
     )
     column_a, column_b = (F.get(string_array(names), "pair_no") for names in zip(*pairs))
-    r = F.col("r")
+    # Rounding can leave a perfect correlation a last digit away from 1.
+    tidied = F.when(column_a == column_b, F.signum("r")).otherwise(clamp(F.col("r"), -1, 1))
     return (
         df.sparkSession.range(len(pairs), numPartitions=1)
         .select(F.col("id").cast("int").alias("pair_no"))
@@ -136,7 +137,7 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
             column_a.alias("column_a"),
             column_b.alias("column_b"),
             F.zeroifnull("n").alias("n_pairs"),
-            F.when(column_a == column_b, F.signum(r)).otherwise(clamp(r, -1, 1)).alias("correlation"),
+            tidied.alias("correlation"),
         )
     )
 

@@ -7,7 +7,7 @@ is ordered, so a score shared by a third of the cohort is a single row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import ratio_or_zero
@@ -165,6 +165,28 @@ def _label_pairs(df: DataFrame, truth: str, predicted: str, by: Sequence[str] =
     return df.where(F.isnotnull(truth)).groupBy(*by, truth, predicted).agg(F.count("*").alias("n"))
 
 
+def _class_counts(
+    df: DataFrame, truth: str, predicted: str, by: Sequence[str], labels: Sequence[str]
+) -> DataFrame:
+    """Per ``label``: how often it is true, how often predicted, and how often both."""
+    involved = F.array_distinct(F.array(truth, predicted, *map(F.lit, labels)))
+    is_true, is_predicted = F.col("label") == F.col(truth), F.col("label") == F.col(predicted)
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return (
+        _label_pairs(df, truth, predicted, by)
+        .withColumn("label", F.explode(involved))
+        .groupBy(*by, "label")
+        .agg(
+            rows_where(is_true).alias("n_true"),
+            rows_where(is_predicted).alias("n_predicted"),
+            rows_where(is_true & is_predicted).alias("n_correct"),
+        )
+    )
+
+
 def classification_report(
     df: DataFrame, truth: str, predicted: str, by: Sequence[str] = (), labels: Sequence[str] = ()
 ) -> DataFrame:
@@ -172,35 +194,24 @@ def classification_report(
 
     Rows without a true label are left out. The classes are those that occur, and ``labels``.
     """
-    actual, guess, label, n = F.col(truth), F.col(predicted), F.col("label"), F.col("n")
-    classes = (
-        _label_pairs(df, truth, predicted, by)
-        .withColumn("label", F.explode(F.array_distinct(F.array(actual, guess, *map(F.lit, labels)))))
-        .groupBy(*by, label)
-        .agg(
-            F.sum(F.when(label == actual, n).otherwise(0)).alias("n_true"),
-            F.sum(F.when(label == guess, n).otherwise(0)).alias("n_predicted"),
-            F.sum(F.when((label == actual) & (label == guess), n).otherwise(0)).alias("n_correct"),
-        )
-    )
     n_true, n_predicted, n_correct = map(F.col, ("n_true", "n_predicted", "n_correct"))
     accuracy = F.sum(n_correct).over(whole_groups(by)) / F.sum(n_true).over(whole_groups(by))
-
-    def counts_towards(row_type: str, name: Column, weight: Column) -> Column:
-        return F.struct(F.lit(row_type).alias("row_type"), name.alias("label"), weight.alias("weight"))
+    # Every row of the report is a weighted mean over classes, and a class enters three of them.
+    report_rows = F.stack(
+        F.lit(3),
+        *(F.lit("class"), F.col("label"), F.lit(1.0)),
+        *(F.lit("average"), F.lit("macro avg"), F.lit(1.0)),
+        *(F.lit("average"), F.lit("weighted avg"), n_true.cast("double")),
+    ).alias("row_type", "label", "weight")
 
     def mean(measure: Column) -> Column:
         return F.sum(measure * F.col("weight")) / F.sum("weight")
 
-    report_rows = F.array(
-        counts_towards("class", label, F.lit(1)),
-        counts_towards("average", F.lit("macro avg"), F.lit(1)),
-        counts_towards("average", F.lit("weighted avg"), n_true),
-    )
     return (
-        classes.withColumn("accuracy", accuracy)
-        .select(*by, n_true, n_predicted, n_correct, "accuracy", F.inline(report_rows))
-        .groupBy(*by, "row_type", label)
+        _class_counts(df, truth, predicted, by, labels)
+        .withColumn("accuracy", accuracy)
+        .select(*by, n_true, n_predicted, n_correct, "accuracy", report_rows)
+        .groupBy(*by, "row_type", "label")
         .agg(
             mean(ratio_or_zero(n_correct, n_predicted)).alias("precision"),
             mean(ratio_or_zero(n_correct, n_true)).alias("recall"),

@@ -26,6 +26,8 @@ def explain(features: DataFrame, model: TreeModel) -> DataFrame:
 
     Explaining a row costs far more than moving it, so rows are first spread over all task slots.
     """
+    if not isinstance(model, TreeModel):
+        raise ValueError(f"only trees can be explained, not a {type(model).__name__}")
     spread = features.repartition(task_slots(features.sparkSession), *KEY)
     return spread.withColumns(
         {"feature_values": model.encoding.values(), "shap_values": model.shapley_values()}
@@ -34,7 +36,9 @@ def explain(features: DataFrame, model: TreeModel) -> DataFrame:
 
 def contributions(explained: DataFrame, model: TreeModel, keep: Sequence[str] = KEY) -> DataFrame:
     """One row per explained row and ``feature``, with ``feature_value`` and ``shap_value``."""
-    return explained.select("*", F.posexplode_outer("shap_values").alias("_no", "shap_value")).select(
+    # The outer form spares Spark a filter for empty arrays, which would explain every row twice.
+    numbered = explained.select("*", F.posexplode_outer("shap_values").alias("_no", "shap_value"))
+    return numbered.select(
         *keep,
         F.get(string_array(model.encoding.names), "_no").alias("feature"),
         F.get("feature_values", "_no").alias("feature_value"),
@@ -42,20 +46,23 @@ def contributions(explained: DataFrame, model: TreeModel, keep: Sequence[str] =
     )
 
 
-def strongest(model: TreeModel, n: int) -> Column:
-    """An explained row's ``n`` pairs of ``shap_value`` and ``feature`` by falling size."""
-    names = string_array(model.encoding.names)
+def with_drivers(explained: DataFrame, model: TreeModel, n: int) -> DataFrame:
+    """Add ``drivers``: the ``n`` largest pairs of ``shap_value`` and ``feature``, ties by name."""
+    entries = F.arrays_zip(
+        F.transform("shap_values", lambda value: -F.abs(value)).alias("weakness"),
+        string_array(model.encoding.names).alias("feature"),
+        F.col("shap_values").alias("shap_value"),
+    )
 
-    def sortable(value: Column, no: Column) -> Column:
-        pair = F.struct(value.alias("shap_value"), F.get(names, no).alias("feature"))
-        return F.struct(-F.abs(value), F.get(names, no), pair.alias("pair"))
+    def pair(entry: Column) -> Column:
+        return F.struct(entry.shap_value.alias("shap_value"), entry.feature.alias("feature"))
 
-    return F.slice(F.sort_array(F.transform("shap_values", sortable)), 1, n)["pair"]
+    return explained.withColumn("drivers", F.transform(F.slice(F.sort_array(entries), 1, n), pair))
 
 
-def driver_rows(df: DataFrame, drivers: Column, keep: Sequence[str], rank: str) -> DataFrame:
-    """One row per pair in an array of drivers, numbered from 1, with the effect in words."""
-    return df.select(*keep, F.posexplode_outer(drivers).alias("_no", "_pair")).select(
+def driver_rows(df: DataFrame, keep: Sequence[str], rank: str = "driver_rank") -> DataFrame:
+    """One row per pair in ``drivers``, numbered from 1, with the effect in words."""
+    return df.select(*keep, F.posexplode_outer("drivers").alias("_no", "_pair")).select(
         *keep,
         (F.col("_no") + 1).alias(rank),
         "_pair.feature",
@@ -68,11 +75,11 @@ def top_drivers(
     explained: DataFrame, model: TreeModel, n: int = DRIVERS_PER_ENROLLMENT
 ) -> DataFrame:
     """The ``n`` inputs that move each enrollment's risk most."""
-    return driver_rows(explained, strongest(model, n), KEY, "driver_rank")
+    return driver_rows(with_drivers(explained, model, n), KEY)
 
 
 def importance(explained: DataFrame, model: TreeModel, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and feature: the rows explained, and their mean absolute and signed contribution."""
+    """Per group and feature: the rows explained, and their mean absolute and signed value."""
     return (
         contributions(explained, model, by)
         .groupBy(*by, "feature")

@@ -83,11 +83,18 @@ MIN_MODEL_CONFIDENCE = 0.45
 COURSE_WEEK = ("course_id", "week")
 
 
+def _lowered(feedback: DataFrame) -> DataFrame:
+    return feedback.withColumn("_lowered", F.lower(or_empty("feedback_text")))
+
+
+def _mentions(category: str) -> Column:
+    return contains_any("_lowered", KEYWORDS[category])
+
+
 def with_keyword_match(feedback: DataFrame) -> DataFrame:
     """Add ``keyword_match``: the first category with a phrase in the text, or null."""
-    matches = (F.when(contains_any("_lowered", phrases), name) for name, phrases in KEYWORDS.items())
-    lowered = feedback.withColumn("_lowered", F.lower(or_empty("feedback_text")))
-    return lowered.select(*feedback.columns, F.coalesce(*matches).alias("keyword_match"))
+    first_match = F.coalesce(*(F.when(_mentions(category), category) for category in KEYWORDS))
+    return _lowered(feedback).select(*feedback.columns, first_match.alias("keyword_match"))
 
 
 def _answer(category: Column, confidence: Column, method: str) -> Column:
@@ -126,8 +133,7 @@ def classify_hybrid(
     Accessibility problems are rare and costly to miss, so a comment with one of their phrases is
     decided at once. It takes a branch of its own and never reaches the scorer.
     """
-    lowered = feedback.withColumn("_lowered", F.lower(or_empty("feedback_text")))
-    at_gate = contains_any("_lowered", KEYWORDS[ACCESSIBILITY])
+    lowered, at_gate = _lowered(feedback), _mentions(ACCESSIBILITY)
     gate_answer = _answer(F.lit(ACCESSIBILITY), F.lit(GATE_CONFIDENCE), "hybrid_accessibility_gate")
     gated = _answered(lowered.where(at_gate), feedback.columns, gate_answer)
 
@@ -144,11 +150,13 @@ def method_counts(classified: DataFrame) -> DataFrame:
     return classified.groupBy("classification_method").agg(F.count("*").alias("n_feedback"))
 
 
-def _course_weeks(rows: DataFrame, comments: Column, flags: Column, confidence: Column) -> DataFrame:
+def _course_weeks(
+    rows: DataFrame, comments: Column, flags: Column, confidence_sum: Column
+) -> DataFrame:
     return rows.groupBy(*COURSE_WEEK).agg(
         comments.alias("n_feedback"),
         flags.alias("n_accessibility_flags"),
-        (confidence / comments).alias("avg_confidence"),
+        (confidence_sum / comments).alias("avg_confidence"),
         rounded_share(flags, comments).alias("flag_rate"),
     )
 
@@ -156,10 +164,11 @@ def _course_weeks(rows: DataFrame, comments: Column, flags: Column, confidence:
 def accessibility_by_course_week(classified: DataFrame) -> DataFrame:
     """Comments, accessibility flags, mean confidence and flag rate per known course and week."""
     placed = classified.dropna(subset=list(COURSE_WEEK))
-    return _course_weeks(placed, F.count("*"), F.sum("accessibility_flag"), F.sum("confidence_score"))
+    flags = F.sum("accessibility_flag")
+    return _course_weeks(placed, F.count("*"), flags, F.sum("confidence_score"))
 
 
 def merge_course_weeks(parts: DataFrame) -> DataFrame:
-    """Combine rows of ``accessibility_by_course_week`` that stem from different sets of comments."""
+    """Combine rows of ``accessibility_by_course_week`` that stem from different comments."""
     confidence = F.sum(F.col("avg_confidence") * F.col("n_feedback"))
     return _course_weeks(parts, F.sum("n_feedback"), F.sum("n_accessibility_flags"), confidence)

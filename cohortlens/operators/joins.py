@@ -52,7 +52,7 @@ def narrowed_to_students(raw: RawTables, wanted: DataFrame) -> RawTables:
 def in_presentations_of(enrollments: DataFrame) -> Column:
     """A filter that keeps at least the presentations of these enrollments.
 
-    New rows nearly always belong to running presentations, so this spares a merge the finished ones.
+    New rows nearly always belong to running presentations, so a merge can skip the finished ones.
     """
     presentation = F.col("code_presentation")
     return presentation.between(*enrollments.agg(F.min(presentation), F.max(presentation)).first())

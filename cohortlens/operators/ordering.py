@@ -28,6 +28,7 @@ def running_totals(
     )
     whole_group = whole_groups(by)
     earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # As a struct the key also matches groups with a null in ``by``.
     place = F.struct(*by, "_slice").alias("_place")
     offsets = (
         sliced.groupBy(*by, "_slice")
@@ -39,12 +40,9 @@ def running_totals(
         )
     )
     in_slice = Window.partitionBy("_place").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.select("*", place)
-        .join(offsets, "_place")
-        .withColumns({f"{c}_so_far": F.col(f"{c}_so_far") + F.sum(c).over(in_slice) for c in counts})
-        .drop("_slice", "_place")
-    )
+    shifted = {f"{c}_so_far": F.col(f"{c}_so_far") + F.sum(c).over(in_slice) for c in counts}
+    placed = sliced.select("*", place).join(offsets, "_place")
+    return placed.withColumns(shifted).drop("_slice", "_place")
 
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], n: int, rank: str) -> DataFrame:

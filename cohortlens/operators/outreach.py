@@ -70,7 +70,8 @@ def answer_requests(
     the salts in use, so a student asked about in a third of all requests overloads no task.
     """
     salt = F.pmod(F.hash("request_id"), F.lit(task_slots(requests.sparkSession)))
-    asked = requests.select("request_id", F.struct(*KEY, *parameters).alias("_ask"), salt.alias("_salt"))
+    ask = F.struct(*KEY, *parameters)
+    asked = requests.select("request_id", ask.alias("_ask"), salt.alias("_salt"))
     questions = asked.groupBy("_ask").agg(F.collect_set("_salt").alias("_salts"))
     same_student = F.col("id_student") == F.col("_ask.id_student")
     filters = _passes_filters(F.col("_ask.code_module"), F.col("_ask.code_presentation"))
@@ -91,4 +92,4 @@ def with_risk_and_drivers(
     A ``scoring_model``, such as the calibrated form of ``model``, replaces it for the risk alone.
     """
     scored = score(explanations.explain(features, model), scoring_model or model)
-    return scored.withColumn("drivers", explanations.strongest(model, n_drivers))
+    return explanations.with_drivers(scored, model, n_drivers)

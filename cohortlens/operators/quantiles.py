@@ -27,7 +27,7 @@ def tally(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> Dat
 
 
 def ranked_values(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``tally`` with running and overall totals of the count ``n`` and the summed values ``mass``."""
+    """``tally`` with ``running_totals`` of the count ``n`` and of the summed values ``mass``."""
     tallies = tally(df, measures, by).withColumn("mass", F.col("n") * F.col("value"))
     return running_totals(tallies, ["measure", *by], F.col("value"), ["n", "mass"])
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.risk import flagged, risk_tier
@@ -21,15 +21,15 @@ def score(features: DataFrame, model: RiskModel) -> DataFrame:
     return with_decision(model.transform(features))
 
 
-def one_row_per_model(df: DataFrame, risks: Mapping[str, Column]) -> DataFrame:
+def one_row_per_model(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Turn one risk column per model into rows of ``model_name`` and ``risk_probability``."""
-    cells = (cell for name, risk in risks.items() for cell in (F.lit(name), risk))
-    return df.select("*", F.stack(F.lit(len(risks)), *cells).alias("model_name", RISK))
+    cells = (cell for name, column in columns.items() for cell in (F.lit(name), column))
+    return df.select("*", F.stack(F.lit(len(columns)), *cells).alias("model_name", RISK))
 
 
 def score_with_each(features: DataFrame, models: Mapping[str, RiskModel]) -> DataFrame:
     """``score`` with several models in one pass: one row per feature row and ``model_name``."""
     columns = {name: f"_risk_{no}" for no, name in enumerate(models)}
     side_by_side = features.withColumns({columns[name]: m.risk() for name, m in models.items()})
-    stacked = one_row_per_model(side_by_side, {name: F.col(c) for name, c in columns.items()})
+    stacked = one_row_per_model(side_by_side, columns)
     return with_decision(stacked.drop(*columns.values()))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.execution import collect_bounded, task_slots
@@ -16,6 +16,7 @@ from cohortlens.operators import explanations, quantiles
 from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.ordering import rank_summary
 from cohortlens.operators.outreach import answer_requests
+from cohortlens.sources import storage
 from cohortlens.spec import ACTIONABLE_INPUTS, EARLY_CUTOFF, KEY
 
 # Scores and recency have natural upper ends. Counts end at the cohort's 99th percentile.
@@ -47,8 +48,11 @@ def feature_ranges(features: DataFrame) -> DataFrame:
     natural_high = F.try_element_at(natural_highs, "feature")
     cohort_high = F.greatest(quantiles.quantile(COUNT_HIGH_LEVEL), F.lit(1.0))
     coarse = natural_high.isNotNull() | (cohort_high > FINE_STEP_LIMIT)
+    # A row of nulls counts for nothing, but gives every feature its range even in an empty cohort.
+    blank_row = features.sparkSession.range(1, numPartitions=1).drop("id")
+    rows = features.unionByName(blank_row, allowMissingColumns=True)
     return (
-        quantiles.ranked_values(features, ACTIONABLE_INPUTS)
+        quantiles.ranked_values(rows, ACTIONABLE_INPUTS)
         .withColumnRenamed("measure", "feature")
         .groupBy("feature")
         .agg(
@@ -82,9 +86,9 @@ def rejected_overrides(scenarios: DataFrame) -> DataFrame:
 
 
 def valid_scenarios(scenarios: DataFrame) -> DataFrame:
-    """One row per scenario without a rejected row, with the values that it sets as ``overrides``."""
-    feature = F.col("feature")
-    values = (F.max(F.when(feature == name, F.col("new_value"))).alias(name) for name in ACTIONABLE_INPUTS)
+    """One row per scenario that has no rejected row, with its new values as ``overrides``."""
+    feature, new_value = F.col("feature"), F.col("new_value")
+    values = (F.max(F.when(feature == name, new_value)).alias(name) for name in ACTIONABLE_INPUTS)
     return (
         scenarios.groupBy("scenario_name")
         .agg(
@@ -104,14 +108,13 @@ def _apply(rows: DataFrame, valid: DataFrame, limits: Mapping[str, Limits]) -> D
     return baseline(overridden.drop("overrides"), limits)
 
 
-def rescore(
-    features: DataFrame, scenarios: DataFrame, model: RiskModel, limits: Mapping[str, Limits]
-) -> DataFrame:
+def rescore(features: DataFrame, scenarios: DataFrame, model: RiskModel) -> DataFrame:
     """Old and new risk and tier of every enrollment under every valid scenario.
 
     The new risk starts from the ``baseline``, so even a scenario that sets nothing can change it.
     """
-    valid = valid_scenarios(scenarios)
+    features = storage.materialize(features)
+    valid, limits = valid_scenarios(scenarios), cohort_limits(features)
     names = collect_bounded(valid.select("scenario_name"), MAX_SCENARIOS, "scenarios")
     under_each = (
         features.repartition(task_slots(features.sparkSession), *KEY)
@@ -154,19 +157,19 @@ def drivers_after(
     features: DataFrame,
     scenarios: DataFrame,
     model: TreeModel,
-    limits: Mapping[str, Limits],
     n_drivers: int = DRIVERS_PER_SCENARIO,
 ) -> DataFrame:
-    """For requests with a valid scenario: the new risk and its strongest drivers, by signed value."""
-    valid = valid_scenarios(scenarios)
+    """For requests with a valid scenario: the new risk and its main drivers, by signed value."""
+    features = storage.materialize(features)
+    valid, limits = valid_scenarios(scenarios), cohort_limits(features)
 
     def answer(matches: DataFrame) -> DataFrame:
         explained = explanations.explain(_apply(matches, valid, limits), model)
-        drivers = F.sort_array(explanations.strongest(model, n_drivers))
-        return explained.withColumns({"new_risk": model.risk(), "drivers": drivers})
+        strongest = explanations.with_drivers(explained, model, n_drivers)
+        return strongest.withColumns({"new_risk": model.risk(), "drivers": F.sort_array("drivers")})
 
     with_scenario = requests.where(F.isnotnull("scenario_name"))
     answers = answer_requests(with_scenario, features, answer, ["scenario_name"])
     keep = ["request_id", *KEY, "scenario_name", "new_risk"]
     matched = answers.where(F.isnotnull("id_student"))
-    return explanations.driver_rows(matched, F.col("drivers"), keep, "display_order")
+    return explanations.driver_rows(matched, keep, "display_order")

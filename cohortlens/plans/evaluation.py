@@ -60,7 +60,9 @@ def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.calibration_report(inputs.scored_by_each_model(spark, data_dir), PER_MODEL)
 
 
-def _calibrated_on_history(scored: DataFrame, fit: Callable[[DataFrame], CalibrationMap]) -> DataFrame:
+def _calibrated_on_history(
+    scored: DataFrame, fit: Callable[[DataFrame], CalibrationMap]
+) -> DataFrame:
     scores = storage.materialize(scored.select(*KEY, LABEL, RISK))
     calibrate = fit(earlier_presentations(scores))
     return scores.withColumn("calibrated_probability", calibrate(F.col(RISK)))

@@ -15,13 +15,13 @@ from cohortlens.sources.tables import read_raw_tables, read_table
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw tables as CSV, load them again, and profile every loaded column."""
-    raw_dir = inputs.output_folder(spark)
+    raw_dir, table_dir = inputs.output_folder(spark), inputs.output_folder(spark)
     exports = [
         partial(write_csv, table, raw_load.export_path(spark, raw_dir, name))
         for name, table in read_raw_tables(spark, data_dir)._asdict().items()
     ]
     concurrently(spark, exports)
-    return raw_load.load_raw_tables(spark, raw_dir, inputs.output_folder(spark), multiline_events=True)
+    return raw_load.load_raw_tables(spark, raw_dir, table_dir, multiline_events=True)
 
 
 def feedback_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.impute(rows, quantiles.medians(earlier_presentations(rows), NUMERIC_INPUTS))
 
 
-def _folder_with_features(spark: SparkSession, data_dir: str) -> str:
+def _prepared_folder(spark: SparkSession, data_dir: str) -> str:
+    """A new output folder that holds the published features."""
     output_dir = inputs.output_folder(spark)
     preparation.build_early_features(spark, data_dir, output_dir)
     return output_dir
@@ -61,27 +62,27 @@ def _folder_with_features(spark: SparkSession, data_dir: str) -> str:
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the linear baseline, and score every enrollment with it."""
-    return training.train_model(spark, _folder_with_features(spark, data_dir), "logistic_regression")
+    return training.train_model(spark, _prepared_folder(spark, data_dir), "logistic_regression")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the random forest, and score every enrollment with it."""
-    return training.train_model(spark, _folder_with_features(spark, data_dir), "random_forest")
+    return training.train_model(spark, _prepared_folder(spark, data_dir), "random_forest")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the boosted trees, and score every enrollment with them."""
-    return training.train_model(spark, _folder_with_features(spark, data_dir), "boosted_trees")
+    return training.train_model(spark, _prepared_folder(spark, data_dir), "boosted_trees")
 
 
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of all three models, with the best on held-out enrollments marked and saved."""
-    return training.select_model(spark, _folder_with_features(spark, data_dir))
+    return training.select_model(spark, _prepared_folder(spark, data_dir))
 
 
 def calibrate_and_sweep_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enrollment's risk from the raw forest and from its cross-validated calibrated form."""
-    return training.calibrate(spark, _folder_with_features(spark, data_dir))
+    return training.calibrate(spark, _prepared_folder(spark, data_dir))
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,14 +30,12 @@ def what_if_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def what_if_impact_by_module(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per module, the scenarios ranked by how far they would lower the predicted risk."""
     features, model = features_and_model(spark, data_dir)
-    rows, scenarios = storage.materialize(features), read_table(spark, data_dir, "scenarios")
-    rescored = what_if.rescore(rows, scenarios, model, what_if.cohort_limits(rows))
-    return what_if.impact_by_module(rescored)
+    scenarios = read_table(spark, data_dir, "scenarios")
+    return what_if.impact_by_module(what_if.rescore(features, scenarios, model))
 
 
 def what_if_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each advisor request with a scenario, the eight drivers of the risk that would remain."""
     features, model = features_and_model(spark, data_dir)
     requests, scenarios = read_tables(spark, data_dir, "advisor_requests", "scenarios")
-    rows = storage.materialize(features)
-    return what_if.drivers_after(requests, rows, scenarios, model, what_if.cohort_limits(rows))
+    return what_if.drivers_after(requests, features, scenarios, model)

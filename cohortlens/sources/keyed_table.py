@@ -65,7 +65,7 @@ class KeyedTable:
         return self._replaced(snapshot, newest)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert the rows or replace those with their keys. A committed version is left as it is."""
+        """Insert the rows or replace those with their keys. A committed version never changes."""
         if version in self.versions():
             return
         live = self._live_versions()

@@ -173,4 +173,4 @@ def conform(df: DataFrame, schema: Schema, what: str) -> DataFrame:
     if df.dtypes == list(schema.items()):
         return df
     require_columns(df.columns, schema, what)
-    return df.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))
+    return df.select(*(df[name].cast(kind).alias(name) for name, kind in schema.items()))

@@ -1,4 +1,4 @@
-"""The trackers as jobs for a scheduler: each works off the new files in a landing folder and stops."""
+"""The trackers as scheduled jobs: each works off the new files in a landing folder and stops."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -64,7 +64,10 @@ class Tracker(NamedTuple):
 
 
 def _start(
-    stream: DataFrame, table: KeyedTable, on_batch: Callable[[DataFrame, int], None], trigger: Trigger
+    stream: DataFrame,
+    table: KeyedTable,
+    on_batch: Callable[[DataFrame, int], None],
+    trigger: Trigger,
 ) -> Tracker:
     """Hand every batch to ``on_batch`` with the table version that it is to commit, from 1."""
 
@@ -117,7 +120,10 @@ def track_click_features(
 
 
 def track_submission_totals(
-    submission_stream: DataFrame, assessments: DataFrame, output_dir: str, trigger: Trigger = CATCH_UP
+    submission_stream: DataFrame,
+    assessments: DataFrame,
+    output_dir: str,
+    trigger: Trigger = CATCH_UP,
 ) -> Tracker:
     """Keep whole-term scores and late counts of everyone who has submitted, enrolled or not."""
     path = storage.join(output_dir, "submission_totals")
@@ -154,7 +160,8 @@ def track_risk(
         finally:
             changed.unpersist()
 
-    return _start(_running_click_features(raw.student_vle, raw.vle, cutoff), table, rescore, trigger)
+    changes = _running_click_features(raw.student_vle, raw.vle, cutoff)
+    return _start(changes, table, rescore, trigger)
 
 
 def track_accessibility(

@@ -48,15 +48,15 @@ def enrollment(student: int, **columns) -> dict:
     return {**RUN, "id_student": student, **columns}
 
 
-def click(student: int, day: int | None, clicks: int | None = 1, site: int | None = 1, **more) -> dict:
-    return enrollment(student, **{"id_site": site, "date": day, "sum_click": clicks, "load_day": 0, **more})
+def click(student: int, day, clicks=1, site=1, load_day=0, **run) -> dict:
+    return enrollment(student, id_site=site, date=day, sum_click=clicks, load_day=load_day, **run)
 
 
 def assessment(number: int, due: int | None) -> dict:
     return {**RUN, "id_assessment": number, "date": due}
 
 
-def submission(student: int, number: int, sent: int | None, score: float | None, load_day=0) -> tuple:
+def submission(student: int, number: int, sent, score, load_day=0) -> tuple:
     return number, student, sent, score, load_day
 
 
@@ -76,6 +76,16 @@ def published(spark: SparkSession, folder: str, name: str) -> pd.DataFrame:
     return reader.csv(f"{folder}/{name}").toPandas()
 
 
+@contextlib.contextmanager
+def setting(spark: SparkSession, name: str, value):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def plan_of(df: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")

@@ -7,7 +7,7 @@ import pytest
 
 from cohortlens.models.entailment import onnx_scorer
 from cohortlens.operators import zero_shot
-from tests.support import frame
+from tests.support import frame, tuples
 
 VOCABULARY = {"[PAD]": 0, "[UNK]": 1, "rushed": 2}
 FLOAT, INT64 = 1, 7
@@ -70,4 +70,4 @@ def test_every_pair_is_scored_and_long_texts_are_read_to_their_end(spark, model_
     scorer = onnx_scorer(model_dir, max_tokens=64, overlap=8)
     logits = rows.select(scorer(rows.feedback_text, ["calm", "rushed"])).collect()
     assert [row[0] for row in logits] == [[0, 1], [1, 2], [3, 4]]
-    assert {row.predicted_category for row in zero_shot.classify(rows, scorer).collect()} == {"pacing"}
+    assert tuples(zero_shot.classify(rows, scorer), "predicted_category") == [("pacing",)] * 3

@@ -19,7 +19,8 @@ def apply(spark):
 
 def test_tiers_include_their_lower_bound(apply):
     risks = [0.6, 0.5999, 0.4, 0.3999, float("nan"), None]
-    assert apply(risk.risk_tier, "double", risks) == ["High", "Medium", "Medium", "Low", "Low", "Low"]
+    tiers = apply(risk.risk_tier, "double", risks)
+    assert tiers == ["High", "Medium", "Medium", "Low", "Low", "Low"]
 
 
 def test_a_toss_up_is_flagged_and_a_missing_risk_is_not(apply):

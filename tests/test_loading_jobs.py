@@ -1,7 +1,6 @@
 """Loading exports, click files and late deliveries: twice, and after a stop."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlens.errors import MissingInputError, SchemaError
 from cohortlens.jobs import raw_load
@@ -17,7 +16,7 @@ from tests.support import assessment, click, enrollment, frame, raw_tables, subm
 EXPORTS = {
     "studentInfo.csv": (
         "id_student,code_module,code_presentation,gender,region,highest_education,imd_band,"
-        'age_band,num_of_prev_attempts,studied_credits,disability,final_result\n'
+        "age_band,num_of_prev_attempts,studied_credits,disability,final_result\n"
         '1,A,2023A,F,"East, North",,,,0,60,N,Fail \n'
     ),
     "studentVle.csv": f"{HEADER}\nA,2023A,1,5,-2,3\nA,2023A,1,5,-2,3\n",
@@ -57,8 +56,8 @@ def test_exports_replace_the_typed_tables(spark, tmp_path, folder):
     for load_day in (1, 2):
         raw_load.load_raw_tables(spark, folder, tables, load_day)
     assert tuples(read_table(spark, tables, "student_vle")) == [("A", "2023A", 1, 5, -2, 3, 2)] * 2
-    enrollments = read_table(spark, tables, "student_info")
-    assert tuples(enrollments, "region", "imd_band", "final_result") == [("East, North", None, "Fail ")]
+    (row,) = read_table(spark, tables, "student_info").collect()
+    assert (row.region, row.imd_band, row.final_result) == ("East, North", None, "Fail ")
 
 
 def test_no_click_file_is_loaded_twice(spark, folder, stop_before_commit):

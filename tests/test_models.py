@@ -85,7 +85,8 @@ def test_logistic_regression_reaches_the_penalised_optimum(small_features):
 
 
 def test_the_isotonic_map_pools_ties_and_violations_and_interpolates(spark):
-    fitted = calibrated.fit_isotonic(scores(spark, [0, 1, 1, 0, 0, 1], [0.1, 0.2, 0.2, 0.2, 0.4, 0.8]))
+    history = scores(spark, [0, 1, 1, 0, 0, 1], [0.1, 0.2, 0.2, 0.2, 0.4, 0.8])
+    fitted = calibrated.fit_isotonic(history)
     probes = scores(spark, [0] * 5, [0.0, 0.15, 0.3, 0.6, 1.0])
     mapped = [row[0] for row in probes.select(fitted(F.col("risk_probability"))).collect()]
     assert mapped == pytest.approx([0.0, 0.25, 0.5, 0.75, 1.0])

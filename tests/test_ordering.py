@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import distributions, ordering, quantiles
 from cohortlens.operators.joins import join_lookup
-from tests.support import frame, plan_of, tuples
+from tests.support import frame, plan_of, setting, tuples
 
 
 @pytest.fixture(autouse=True)
 def small_partitions_stay_apart(spark):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
-    yield
-    spark.conf.unset(setting)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        yield
 
 
 @pytest.fixture(scope="module")

@@ -29,7 +29,8 @@ def test_features_replace_earlier_ones_and_read_back_unchanged(spark, odd_dir, f
 def test_the_trajectory_job_publishes_both_summaries(spark, tiny_dir, folder, read):
     n_rows = scoring.track_risk(spark, tiny_dir, folder, "compact").count()
     assert len(read("risk_trajectory")) == n_rows
-    assert read("risk_trajectory_summary").n.sum() == read("risk_trajectory_tiers").n.sum() == n_rows
+    assert read("risk_trajectory_summary").n.sum() == n_rows
+    assert read("risk_trajectory_tiers").n.sum() == n_rows
 
 
 def test_the_audit_publishes_rounded_tables_and_a_headline(spark, small_dir, folder, read):
@@ -49,7 +50,8 @@ def test_look_ups_are_answered_or_reported(spark, odd_dir, folder, read):
     assert tuples(answers, "request_id", "driver_rank") == [(1, 1), (1, 2), (2, 1), (2, 2)]
     assert sorted(read("unmatched_requests").request_id) == [3, 4]
     alone = tuples(scoring.explain_student(spark, odd_dir, 4, **options))
-    assert tuples(answers.where("request_id = 2").drop("request_id")) == [*map(pytest.approx, alone)]
+    in_batch = tuples(answers.where("request_id = 2").drop("request_id"))
+    assert in_batch == list(map(pytest.approx, alone))
 
 
 def test_scenarios_that_move_a_fixed_feature_are_reported(spark, tiny_dir, folder, read):
@@ -70,7 +72,8 @@ def test_the_dashboard_needs_its_inputs_and_doubles_no_rows(spark, tiny_dir, fol
     with pytest.raises(MissingInputError, match="model 'retired'"):
         publish("retired")
     first, second = (tuples(publish("compact"), "table_name", "n_rows") for _ in range(2))
-    assert first == second == [(name, len(read(name))) for name in sorted(dashboard.CONTROL_COLUMNS)]
+    on_disk = [(name, len(read(name))) for name in sorted(dashboard.CONTROL_COLUMNS)]
+    assert first == second == on_disk
 
 
 def test_the_command_line_runs_a_job_and_reports_a_missing_input(spark, tiny_dir, folder, capsys):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import sampling
 from cohortlens.plans import exploration, inputs, training, trajectories
 from cohortlens.spec import KEY
-from tests.support import frame, tuples
+from tests.support import frame, setting, tuples
 
 
 @pytest.fixture(scope="module")
@@ -32,13 +32,11 @@ def test_tiny_classes_are_rounded_to_the_nearest_row(spark):
 
 
 def test_order_and_partitioning_change_neither_split_nor_sample(spark, enrollments):
-    before = tuples(sampling.stratified_split(enrollments)), tuples(sampling.seeded_sample(enrollments))
+    draws = sampling.stratified_split, sampling.seeded_sample
+    before = [tuples(draw(enrollments)) for draw in draws]
     moved = enrollments.repartition(13).sortWithinPartitions(F.desc("region"))
-    spark.conf.set("spark.sql.shuffle.partitions", 50)
-    try:
-        assert (tuples(sampling.stratified_split(moved)), tuples(sampling.seeded_sample(moved))) == before
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    with setting(spark, "spark.sql.shuffle.partitions", 50):
+        assert [tuples(draw(moved)) for draw in draws] == before
 
 
 def test_folds_are_even_within_each_class(enrollments):
@@ -48,7 +46,8 @@ def test_folds_are_even_within_each_class(enrollments):
 
 
 def test_the_sample_resembles_the_table(spark, small_dir, enrollments):
-    sample, everyone = exploration.seeded_sample(spark, small_dir).toPandas(), enrollments.toPandas()
+    sample = exploration.seeded_sample(spark, small_dir).toPandas()
+    everyone = enrollments.toPandas()
     assert len(sample.drop_duplicates().merge(everyone)) == 500
     for column in ("code_module", "code_presentation", "final_result"):
         shares = [rows[column].value_counts(normalize=True) for rows in (sample, everyone)]

@@ -41,7 +41,8 @@ def test_any_text_survives_csv_in_any_column(spark, folder):
 def test_columns_are_found_by_name_in_a_spreadsheet_export(spark, tmp_path, multiline):
     path = tmp_path / "notes.csv"
     path.write_bytes('\ufeffnote,extra,no\r\n"a, ""b""",?,1\r\n,?,2\r\n'.encode())
-    assert tuples(read_csv(spark, str(path), NOTE, multiline=multiline)) == [(1, 'a, "b"'), (2, None)]
+    notes = read_csv(spark, str(path), NOTE, multiline=multiline)
+    assert tuples(notes) == [(1, 'a, "b"'), (2, None)]
 
 
 def test_missing_inputs_and_columns_are_named(spark, tmp_path, folder):

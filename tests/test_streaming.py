@@ -28,7 +28,8 @@ def follow_comments(spark, landing_dir, input_dir, output_dir, files_per_batch):
 def test_a_tracker_resumes_after_a_stop_in_the_middle_of_a_batch(
     spark, odd_dir, folder, monkeypatch, follow, table, definition, commits_before_stop
 ):
-    rows, landing, upsert = read_table(spark, odd_dir, table), f"{folder}/landing", KeyedTable.upsert
+    rows, landing = read_table(spark, odd_dir, table), f"{folder}/landing"
+    upsert = KeyedTable.upsert
 
     def deliver(part):
         delivery = rows.where(F.pmod(F.hash(*rows.columns), F.lit(3)) == part)

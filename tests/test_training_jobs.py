@@ -42,7 +42,8 @@ def lead_over_fewest_clicks(rows, features, risk="risk_probability"):
 )
 def test_full_size_models_beat_ranking_by_clicks(spark, small_dir, small_features, query):
     result = query(spark, small_dir)
-    assert tuples(result.drop("risk_probability")) == tuples(plans.stratified_split(spark, small_dir))
+    split = plans.stratified_split(spark, small_dir)
+    assert tuples(result.drop("risk_probability")) == tuples(split)
     rows = result.toPandas()
     assert rows.risk_probability.between(0, 1).all()
     assert lead_over_fewest_clicks(rows, small_features) > 0
@@ -70,7 +71,8 @@ def test_the_model_with_the_best_held_out_auc_is_saved(spark, workspace, small_f
     assert (rows.is_best == (rows.model_name == winner)).all()
 
     read = partial(published, spark, workspace.folder)
-    assert read("model_comparison").set_index("model_name").roc_auc.to_dict() == pytest.approx(areas)
+    comparison = read("model_comparison").set_index("model_name")
+    assert comparison.roc_auc.to_dict() == pytest.approx(areas)
     reloaded = workspace.load_model(winner).transform(small_features).toPandas()
     assert len(read("student_risk_predictions").merge(reloaded)) == len(test) / 3
     importance = read("shap_feature_importance").set_index("feature").mean_abs_shap
@@ -81,7 +83,8 @@ def test_calibration_publishes_held_out_curves_and_thresholds(spark, workspace,
     rows = training.calibrate(spark, workspace.folder, trainer=small_forest).toPandas()
     test, read = rows[rows.split == "test"], partial(published, spark, workspace.folder)
     report = read("calibration_report").set_index("model_name")
-    for name, risk in (("uncalibrated", "raw_probability"), ("calibrated", "calibrated_probability")):
+    columns = {"uncalibrated": "raw_probability", "calibrated": "calibrated_probability"}
+    for name, risk in columns.items():
         assert rows[risk].between(0, 1).all()
         assert lead_over_fewest_clicks(rows, small_features, risk) > 0
         assert report.brier[name] == round(((test[risk] - test.at_risk) ** 2).mean(), 4)
