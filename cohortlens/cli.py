@@ -34,6 +34,7 @@ JOBS = (
     training.select_model,
     training.calibrate,
     scoring.score_cohort,
+    scoring.score_features,
     scoring.list_high_risk,
     scoring.track_risk,
     scoring.audit_fairness,
@@ -60,7 +61,7 @@ OPTIONS = {
     "model_dir": {"help": "folder of saved or delivered models"},
     "model_name": {"help": "name of the model"},
     "scoring_model_name": {"help": "another model, such as a calibrated one, for the risk alone"},
-    "load_day": {"type": int, "help": "day of arrival"},
+    "load_day": {"type": int, "help": "day of arrival to merge up to, or to give rows without one"},
     "multiline_events": {"action": "store_true", "help": "allow line breaks in event fields"},
     "cutoff": {"type": int, "help": "last day of the early window"},
     "leak_free": {"action": "store_true", "help": "use the corrected feature definitions"},

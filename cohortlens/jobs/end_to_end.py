@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.jobs import dashboard, feedback, preparation, training
 from cohortlens.jobs import workspace as outputs
-from cohortlens.jobs.training import FOREST
+from cohortlens.jobs.scoring import score_features
 from cohortlens.jobs.workspace import Workspace
-from cohortlens.models.training import Trainer, random_forest
-from cohortlens.operators.scoring import score
+from cohortlens.models.training import FOREST, Trainer, random_forest
 from cohortlens.sources import schemas, storage
+from cohortlens.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +36,6 @@ def stages(
     def train() -> None:
         training.train_model(spark, output_dir, FOREST, {FOREST: trainer})
 
-    def score_everyone() -> None:
-        scored = score(workspace.read(outputs.EARLY_FEATURES), workspace.load_model(FOREST))
-        workspace.publish(outputs.SCORES, scored.select(*schemas.SCORED_COHORT))
-
     def summarise() -> None:
         scored, classified = map(workspace.read, (outputs.SCORES, outputs.CLASSIFIED_FEEDBACK))
         dashboard.publish_summaries(workspace, scored, classified)
@@ -61,7 +57,7 @@ def stages(
             [outputs.CLASSIFIED_FEEDBACK, outputs.WEEKLY_FLAGS],
             lambda: feedback.classify_feedback(*folders),
         ),
-        Stage("score_cohort", [outputs.SCORES], score_everyone),
+        Stage("score_features", [outputs.SCORES], lambda: score_features(spark, output_dir)),
         Stage("publish_dashboard", [outputs.OVERVIEW], summarise),
     ]
 
@@ -75,9 +71,10 @@ def run_all_stages(
 ) -> DataFrame:
     """Run the stages and return each module's risk beside its accessibility signal.
 
-    A rerun resumes at the first stage that did not finish or whose output is gone. Use
-    ``start_over`` when the inputs have changed.
+    All inputs are checked before the first stage. A rerun resumes at the first stage that did not
+    finish or whose output is gone; use ``start_over`` when the inputs have changed.
     """
+    read_tables(spark, input_dir, *schemas.RAW_TABLES, "feedback")
     workspace = Workspace(spark, output_dir)
 
     def status_path(stage: Stage) -> str:

@@ -1,4 +1,4 @@
-"""Jobs that apply a saved model to the raw tables.
+"""Jobs that apply a saved model, most of them to day-21 features built from the raw tables.
 
 The model is looked up by name in ``model_dir``, which defaults to the input folder.
 """
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.execution import concurrently
-from cohortlens.jobs.workspace import SCORES, Workspace, rounded
+from cohortlens.jobs.workspace import EARLY_FEATURES, SCORES, Workspace, rounded
 from cohortlens.models.base import RiskModel
 from cohortlens.models.store import DEPLOYED, load_model
+from cohortlens.models.training import FOREST
 from cohortlens.operators import explanations, fairness, outreach, trajectory, what_if
 from cohortlens.operators.features import early_features, feature_snapshots
 from cohortlens.operators.joins import narrowed_to_students
@@ -50,6 +51,16 @@ def score_cohort(
     return Workspace(spark, output_dir).publish(SCORES, scored.select(*schemas.SCORED_COHORT))
 
 
+def score_features(spark: SparkSession, output_dir: str, model_name: str = FOREST) -> DataFrame:
+    """Like ``score_cohort``, from the published features and a model that was trained on them.
+
+    This is the way to score if the features have another cutoff or the corrected definitions.
+    """
+    workspace = Workspace(spark, output_dir)
+    scored = score(workspace.read(EARLY_FEATURES), workspace.load_model(model_name))
+    return workspace.publish(SCORES, scored.select(*schemas.SCORED_COHORT))
+
+
 def list_high_risk(
     spark: SparkSession,
     input_dir: str,

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from cohortlens.execution import concurrently
 from cohortlens.jobs.workspace import EARLY_FEATURES, Workspace, rounded
 from cohortlens.models.calibrated import cross_calibrate
-from cohortlens.models.training import TRAINERS, Trainer, random_forest
+from cohortlens.models.training import FOREST, TRAINERS, Trainer, random_forest
 from cohortlens.operators import calibration, evaluation, explanations, scoring, thresholds
 from cohortlens.operators.sampling import seeded_sample, stratified_split
 from cohortlens.sources import schemas, storage
 from cohortlens.spec import KEY, LABEL, RISK
 
-FOREST = "random_forest"
 CALIBRATED_FOREST = "random_forest_calibrated"
 
 

@@ -26,7 +26,7 @@ REPORT_PLACES = 4
 # The tables that later stages read: their columns, and the stage that writes them.
 _HANDED_ON = {
     EARLY_FEATURES: (schemas.EARLY_FEATURES, "build_early_features"),
-    SCORES: (schemas.SCORED_COHORT, "score_cohort"),
+    SCORES: (schemas.SCORED_COHORT, "score_features"),
     CLASSIFIED_FEEDBACK: (schemas.CLASSIFIED_FEEDBACK, "classify_feedback"),
     OVERVIEW: (schemas.MODULE_OVERVIEW, "publish_dashboard"),
 }

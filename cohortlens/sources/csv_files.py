@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from cohortlens.errors import MissingInputError
 from cohortlens.sources import schemas, storage
 
 # A file whose fields hold line breaks is read by a single task, so written files are kept short.
@@ -60,8 +59,7 @@ def read_csv(
     folder whose files disagree about the header. Without ``multiline`` no field may hold a line
     break, and in return one large file is read by many tasks.
     """
-    if not storage.exists(spark, path):
-        raise MissingInputError(f"CSV input is missing: nothing at {path}")
+    storage.require(spark, path, "CSV input")
     reader = _reader(spark, multiline, keep_empty_text)
     header = reader.csv(path).columns
     schemas.require_columns(header, schema, f"CSV input {path}")

@@ -6,6 +6,8 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.errors import MissingInputError
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require(spark: SparkSession, path: str, what: str) -> None:
+    """Fail, naming the input and its path, unless something is there."""
+    if not exists(spark, path):
+        raise MissingInputError(f"{what} is missing: nothing at {path}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.errors import MissingInputError
 from cohortlens.execution import concurrently
 from cohortlens.sources import schemas, storage
 
@@ -37,8 +36,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open an input table after checking that it exists and has its declared columns."""
     path = table_path(folder, name)
-    if not storage.exists(spark, path):
-        raise MissingInputError(f"table {name} is missing: nothing at {path}")
+    storage.require(spark, path, f"table {name}")
     return schemas.conform(spark.read.parquet(path), schemas.INPUT_TABLES[name], f"table {name}")
 
 

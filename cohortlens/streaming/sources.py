@@ -14,6 +14,7 @@ def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder into which files with the declared schema of an input table are dropped."""
+    storage.require(spark, folder, f"the landing folder for {name}")
     reader = spark.readStream.schema(schemas.ddl(schemas.INPUT_TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

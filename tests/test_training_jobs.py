@@ -101,8 +101,8 @@ def test_a_stage_names_the_stage_that_it_waits_for(spark, tiny_dir, folder, smal
         stages["train_model"].run()
     Workspace(spark, folder).publish(EARLY_FEATURES, small_features)
     with pytest.raises(MissingInputError, match="run train_model first"):
-        stages["score_cohort"].run()
-    with pytest.raises(MissingInputError, match="run score_cohort first"):
+        stages["score_features"].run()
+    with pytest.raises(MissingInputError, match="run score_features first"):
         stages["publish_dashboard"].run()
 
 
