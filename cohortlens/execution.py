@@ -25,13 +25,15 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 
     One action's last tasks then no longer leave the cluster idle. The threads inherit the
     caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -9,10 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.execution import concurrently
 from cohortlens.jobs.workspace import EARLY_FEATURES, Workspace, rounded
 from cohortlens.models.calibrated import cross_calibrate
-from cohortlens.models.training import FOREST, TRAINERS, Trainer, random_forest
+from cohortlens.models.training import FOREST, TRAINERS, Trainer, fit_side_by_side, random_forest
 from cohortlens.operators import calibration, evaluation, explanations, scoring, thresholds
 from cohortlens.operators.sampling import seeded_sample, stratified_split
 from cohortlens.sources import schemas, storage
@@ -56,7 +55,7 @@ def select_model(
     workspace = Workspace(spark, output_dir)
     rows = _split_features(workspace)
     fits = [partial(trainer, _side(rows, "train")) for trainer in trainers.values()]
-    models = dict(zip(trainers, concurrently(spark, fits)))
+    models = dict(zip(trainers, fit_side_by_side(spark, fits)))
     shown = ("model_name", *KEY, "final_result", LABEL, "split", RISK)
     scores = storage.materialize(scoring.score_with_each(rows, models).select(*shown))
     scores = scoring.with_decision(scores)
@@ -98,7 +97,7 @@ def calibrate(
     workspace = Workspace(spark, output_dir)
     rows = _split_features(workspace)
     train = _side(rows, "train")
-    raw, calibrated = concurrently(
+    raw, calibrated = fit_side_by_side(
         spark, [partial(trainer, train), partial(cross_calibrate, train, trainer, method)]
     )
     workspace.save_model(CALIBRATED_FOREST, calibrated)

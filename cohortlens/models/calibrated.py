@@ -12,10 +12,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegressio
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.execution import concurrently
 from cohortlens.functions.numeric import sigmoid
 from cohortlens.models.base import RiskModel
-from cohortlens.models.training import Trainer
+from cohortlens.models.training import Trainer, fit_side_by_side
 from cohortlens.operators.evaluation import outcome_counts
 from cohortlens.operators.sampling import stratified_folds
 from cohortlens.sources import storage
@@ -130,4 +129,4 @@ def cross_calibrate(
         return model, METHODS[method](model.transform(folded.where(held_out)))
 
     fits = [partial(fit_member, fold) for fold in range(folds)]
-    return CalibratedModel(concurrently(rows.sparkSession, fits))
+    return CalibratedModel(fit_side_by_side(rows.sparkSession, fits))

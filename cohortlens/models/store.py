@@ -27,7 +27,7 @@ from cohortlens.sources.tables import read_table, table_path
 DEPLOYED = "deployed"
 
 _DESCRIPTION = "_model.json"
-_NODE_SCHEMA = schemas.ddl(schemas.INPUT_TABLES["model_nodes"])
+_NODES = schemas.INPUT_TABLES["model_nodes"]
 _MAPS = {kind.__name__: kind for kind in (IsotonicMap, SigmoidMap)}
 
 
@@ -98,7 +98,9 @@ def _node_table(spark: SparkSession, ensembles: dict[str, TreeModel]) -> DataFra
     for name, model in ensembles.items():
         nodes = nodes_from_trees(model, name, first_id=sum(map(len, parts)))
         parts.append(pa.Table.from_pandas(nodes))
-    return spark.createDataFrame(pa.concat_tables(parts) if parts else [], _NODE_SCHEMA)
+    if not parts:
+        return schemas.empty_table(spark, _NODES)
+    return spark.createDataFrame(pa.concat_tables(parts), schemas.ddl(_NODES))
 
 
 def save_model(spark: SparkSession, model: RiskModel, folder: str, name: str) -> None:
@@ -122,7 +124,7 @@ def load_model(spark: SparkSession, folder: str, name: str = DEPLOYED) -> RiskMo
     if is_saved(spark, folder, name):
         path = _model_path(folder, name)
         description = json.loads(storage.read_text(spark, storage.join(path, _DESCRIPTION)))
-        return _restore(description, spark.read.schema(_NODE_SCHEMA).parquet(path))
+        return _restore(description, spark.read.schema(schemas.ddl(_NODES)).parquet(path))
     if storage.exists(spark, table_path(folder, "model_nodes")):
         delivered = read_forests(spark, folder, name)
         if name in delivered:

@@ -38,9 +38,8 @@ class KeyedTable:
         reader = self.spark.read.schema(schemas.ddl({**self.schema, "version": "bigint"}))
         return reader.option("basePath", str(self.folder)).parquet(*map(self._path, versions))
 
-    def _replaced(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        kept = old.join(new, list(self.key), "left_anti")
-        return kept.select(*self.schema).unionByName(new.select(*self.schema))
+    def _without(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+        return rows.join(replaced, list(self.key), "left_anti")
 
     def versions(self) -> list[int]:
         """The versions that have been committed, oldest first."""
@@ -61,8 +60,9 @@ class KeyedTable:
         if len(live) == 1:
             return snapshot.select(*self.schema)
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-        newest = self._rows(live[1:]).withColumn("_age", age).where(F.col("_age") == 1)
-        return self._replaced(snapshot, newest)
+        changes = self._rows(live[1:])
+        newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return newest.unionByName(self._without(snapshot, changes)).select(*self.schema)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert the rows or replace those with their keys. A committed version never changes."""
@@ -74,6 +74,7 @@ class KeyedTable:
         rows = schemas.conform(rows, self.schema, "the rows to upsert")
         kind = _CHANGES if 0 < len(live) <= self.changes_per_snapshot else _SNAPSHOT
         if live and kind == _SNAPSHOT:
-            rows = self._replaced(self.read(), storage.materialize(rows))
+            rows = storage.materialize(rows)
+            rows = rows.unionByName(self._without(self.read(), rows))
         storage.write_parquet(rows, self._path(version))
         storage.write_text(self.spark, storage.join(self.folder, "_commits", f"{version}.{kind}"))

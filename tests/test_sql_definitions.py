@@ -19,6 +19,20 @@ def defined_queries():
                 yield pytest.param(query, id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """The selected comparisons, run a few at a time since tiny queries leave most cores idle."""
+
+    def compare(query):
+        assert_matches_definition(query(spark, odd_dir), query.__name__, odd_dir)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    queries = [item.callspec.params["query"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", list(defined_queries()))
-def test_query_matches_its_definition(spark, odd_dir, query):
-    assert_matches_definition(query(spark, odd_dir), query.__name__, odd_dir)
+def test_query_matches_its_definition(comparisons, query):
+    comparisons[query].result()

@@ -49,6 +49,23 @@ def test_full_size_models_beat_ranking_by_clicks(spark, small_dir, small_feature
     assert lead_over_fewest_clicks(rows, small_features) > 0
 
 
+@pytest.mark.slow
+def test_the_full_size_comparison_marks_the_best_model(spark, small_dir, small_features):
+    rows = plans.train_and_select_model(spark, small_dir).toPandas()
+    leads = {n: lead_over_fewest_clicks(r, small_features) for n, r in rows.groupby("model_name")}
+    assert sorted(leads) == sorted(SMALL_TRAINERS) and min(leads.values()) > 0
+    assert set(rows.model_name[rows.is_best]) == {max(leads, key=leads.get)}
+
+
+@pytest.mark.slow
+def test_full_size_calibration_keeps_the_forests_accuracy(spark, small_dir, small_features):
+    rows = plans.calibrate_and_sweep_thresholds(spark, small_dir).toPandas()
+    assert lead_over_fewest_clicks(rows, small_features, "calibrated_probability") > 0
+    test = rows[rows.split == "test"]
+    brier = test.filter(like="probability").sub(test.at_risk, axis=0).pow(2).mean()
+    assert brier.calibrated_probability <= brier.raw_probability + 0.005
+
+
 def test_held_out_rows_influence_no_fit(spark, workspace, small_features):
     def train_risks():
         scored = training.train_model(spark, workspace.folder, trainers=SMALL_TRAINERS)
