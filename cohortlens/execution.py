@@ -49,8 +49,8 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread_if_small(df: DataFrame, key: str) -> DataFrame:
+def spread_if_small(df: DataFrame, *key: str) -> DataFrame:
     """Let all task slots share costly work on a small table. A large one is left where it is."""
     if estimated_bytes(df) > ROW_GROUP_BYTES:
         return df
-    return df.repartition(task_slots(df.sparkSession), key)
+    return df.repartition(task_slots(df.sparkSession), *key)

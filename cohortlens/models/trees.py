@@ -2,6 +2,9 @@
 
 Rows are encoded in the JVM and reach the tasks' NumPy code as Arrow batches. The trees are
 broadcast once; their size follows from the training settings, not from the data, and is checked.
+
+Nested ``CASE`` expressions would keep scoring in the JVM, but a few thousand nodes already exceed
+the size limit of generated code, and they could not give Shapley values.
 """
 
 from collections.abc import Sequence

@@ -5,6 +5,10 @@ types are counted through bitmaps (see ``functions.bitmaps``): every click row m
 word of days and one in a word of resources. Tasks combine the marks before anything is shuffled,
 and the first shuffle is keyed by word, so a login with a third of all rows costs a handful of
 words and no set is ever held in memory.
+
+The steps are ``activity_words`` (rows to words), ``click_totals`` (words to enrollments) and
+``click_features`` (totals to features). In between, a column such as ``clicks_by14`` holds a
+measure up to one cutoff.
 """
 
 from collections.abc import Callable, Sequence

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.execution import collect_bounded, task_slots
+from cohortlens.execution import collect_bounded, spread_if_small
 from cohortlens.functions.numeric import clamp
 from cohortlens.functions.risk import risk_tier
 from cohortlens.functions.text import string_array
@@ -117,7 +117,7 @@ def rescore(features: DataFrame, scenarios: DataFrame, model: RiskModel) -> Data
     valid, limits = valid_scenarios(scenarios), cohort_limits(features)
     names = collect_bounded(valid.select("scenario_name"), MAX_SCENARIOS, "scenarios")
     under_each = (
-        features.repartition(task_slots(features.sparkSession), *KEY)
+        spread_if_small(features, *KEY)
         .withColumn("old_risk", model.risk())
         .withColumn("scenario_name", F.explode(string_array(name for (name,) in names)))
     )

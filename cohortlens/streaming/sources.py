@@ -8,6 +8,7 @@ from cohortlens.sources import schemas, storage
 from cohortlens.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
+MIN_FILES_PER_BATCH = 4
 
 
 def read_stream(
@@ -30,9 +31,10 @@ def replay(
     and a stream from that copy cannot be resumed by a later application.
     """
     table, folder = read_table(spark, input_dir, name), table_path(input_dir, name)
-    if len(table.inputFiles()) < batches:
+    min_files = batches * MIN_FILES_PER_BATCH
+    if len(table.inputFiles()) < min_files:
         folder = storage.join(storage.scratch_folder(spark, "replay"), name)
-        rows_per_file = math.ceil(table.count() / batches)
+        rows_per_file = math.ceil(table.count() / min_files)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         table = spark.read.schema(table.schema).parquet(folder)
-    return folder, max(round(len(table.inputFiles()) / batches), 1)
+    return folder, math.ceil(len(table.inputFiles()) / batches)
