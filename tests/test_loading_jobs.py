@@ -5,10 +5,11 @@ import pytest
 from cohortlens.errors import MissingInputError, SchemaError
 from cohortlens.jobs import raw_load
 from cohortlens.jobs.click_ingest import ClickInbox
-from cohortlens.jobs.late_rows import FeatureStore
+from cohortlens.jobs.late_rows import FeatureStore, merge_arrivals
 from cohortlens.operators.features import early_features
 from cohortlens.sources import storage
 from cohortlens.sources.tables import read_table
+from tests.comparison import assert_matches_definition
 from tests.odd_rows import HEADER
 from tests.support import assessment, click, enrollment, frame, raw_tables, submission, tuples
 
@@ -105,3 +106,9 @@ def test_late_deliveries_give_the_features_of_all_rows(spark, folder, stop_befor
     assert tuples(store.read()) == tuples(early_features(tables(clicks, submissions, new_catalog)))
     rewritten = spark.read.parquet(f"{folder}/features_by21/version=1")
     assert tuples(rewritten, "id_student") == [(1,)]
+
+
+def test_merging_up_to_a_day_that_is_already_covered_changes_nothing(spark, odd_dir, folder):
+    for load_day in (10, 10, 1000, 30):
+        table = merge_arrivals(spark, odd_dir, folder, load_day)
+    assert_matches_definition(table, "build_early_features", odd_dir)

@@ -54,6 +54,15 @@ def test_look_ups_are_answered_or_reported(spark, odd_dir, folder, read):
     assert in_batch == list(map(pytest.approx, alone))
 
 
+def test_the_riskiest_student_can_be_looked_up_and_an_unknown_one_cannot(spark, tiny_dir):
+    (top,) = scoring.list_high_risk(spark, tiny_dir, n_students=1).collect()
+    enrollment = top.id_student, top.code_module, top.code_presentation
+    explained = scoring.explain_student(spark, tiny_dir, *enrollment)
+    assert tuples(explained, "risk_probability") == [(top.risk_probability,)] * 6
+    with pytest.raises(ValueError, match="no such enrollment"):
+        scoring.explain_student(spark, tiny_dir, top.id_student, module="unknown")
+
+
 def test_scenarios_that_move_a_fixed_feature_are_reported(spark, tiny_dir, folder, read):
     rescored = scoring.score_scenarios(spark, tiny_dir, folder, "compact")
     rejected = read("rejected_scenarios")
