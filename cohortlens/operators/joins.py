@@ -1,5 +1,7 @@
 """Joining large tables with small ones: without a hot key, and without moving unneeded rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,18 @@ def join_lookup(
     key: str,
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Inner or left join of a large or streaming table with a catalog.
 
     A catalog whose files are within the size bound is broadcast, so the facts stay where they are.
-    A larger one is copied a fixed number of times, and each key's facts are spread over the copies.
+    A larger one is copied a fixed number of times, and each key's facts are spread over the copies
+    by the columns in ``spread_by``, or else by all columns.
     """
     if estimated_bytes(lookup) <= max_broadcast_bytes:
         return facts.join(F.broadcast(lookup), key, how)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(LOOKUP_COPIES))
+    spread = F.hash(F.spark_partition_id(), *(spread_by or facts.columns))
+    salt = F.pmod(spread, F.lit(LOOKUP_COPIES))
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1)))
     copies = lookup.withColumn("_salt", every_salt)
     return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")

@@ -80,15 +80,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the table at the path and return it as written."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, **options: str) -> DataFrame:
     """Compute a large result once, for several readers that each need only some of its columns."""
-    return write_parquet(df, join(scratch_folder(df.sparkSession, "table"), "rows"))
+    return write_parquet(df, join(scratch_folder(df.sparkSession, "table"), "rows"), **options)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
