@@ -3,15 +3,18 @@
 This module is self-contained and travels with the tasks, so executors need not install the package.
 """
 
-from functools import partial
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# The features on a path are tracked as the bits of a 64-bit integer.
 MAX_DEPTH = 62
 
+# Leaves and rows are explained in blocks of this many numbers, which stay in the CPU's cache.
+BLOCK_NUMBERS = 1 << 15
+BLOCK_ROWS = 256
+
 # Gauss-Legendre points and weights on [0, 1]. Entry n is exact for polynomials up to degree 2n + 1.
 _QUADRATURE = [
     ((points + 1) / 2, weights / 2)
@@ -54,50 +57,89 @@ def expected_value(tree: Tree) -> float:
     return float(tree.value[leaf] @ tree.cover[leaf] / tree.cover[0])
 
 
-def _leaf_shapley_values(value: float, shares: np.ndarray, strayed: np.ndarray) -> np.ndarray:
-    """A leaf's part of the Shapley value of each feature on its path, for each ``strayed`` pattern.
+class _Paths(NamedTuple):
+    """Leaves whose paths split on equally many features: a line per leaf, a column per feature.
 
-    ``shares`` is the fraction of the cover that follows the path at a feature's splits, and bit
-    ``i`` of a pattern says that the row leaves the path at a split on feature ``i``.
+    A row follows a path on a feature if its value is above ``low`` and at most ``high``, as the
+    ``share`` of the cover does.
+    """
 
-    If every feature is known with probability ``t``, the chance of reaching the leaf is a product
+    value: np.ndarray
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    share: np.ndarray
+
+
+def _leaf_paths(tree: Tree) -> Iterator[_Paths]:
+    inner, leaves = np.flatnonzero(tree.left != tree.right), np.flatnonzero(tree.left == tree.right)
+    parent = np.zeros(len(tree.left), np.intp)
+    parent[tree.left[inner]] = parent[tree.right[inner]] = inner
+    ancestors = [leaves]
+    while ancestors[-1].any():
+        ancestors.append(parent[ancestors[-1]])
+    child = np.concatenate(ancestors)
+    leaf, child = np.tile(leaves, len(ancestors))[child > 0], child[child > 0]
+
+    pair = leaf * (tree.feature.max() + 1) + tree.feature[parent[child]]
+    order = np.argsort(pair, kind="stable")
+    leaf, child = leaf[order], child[order]
+    firsts = np.flatnonzero(np.diff(pair[order], prepend=-1))
+    split = parent[child]
+    is_left, threshold = tree.left[split] == child, tree.threshold[split]
+    per_feature = (
+        tree.feature[split[firsts]],
+        np.maximum.reduceat(np.where(is_left, -np.inf, threshold), firsts),
+        np.minimum.reduceat(np.where(is_left, threshold, np.inf), firsts),
+        np.multiply.reduceat(tree.cover[child] / tree.cover[split], firsts),
+    )
+    leaf = leaf[firsts]
+    lengths = np.bincount(leaf)[leaf]
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length).reshape(-1, length)
+        yield _Paths(tree.value[leaf[own[:, 0]]], *(values[own] for values in per_feature))
+
+
+def _add_leaves(paths: _Paths, columns: np.ndarray, totals: np.ndarray) -> None:
+    """Add some leaves' parts of the Shapley values of the features on their paths.
+
+    If every feature is known with probability ``t``, the chance of reaching a leaf is a product
     with one factor per feature. A feature's Shapley value is the integral over ``t`` of the slope
     of that product (Owen, "Multilinear Extensions of Games", 1972).
     """
-    known, weights = _QUADRATURE[(len(shares) - 1) // 2]
-    follows = 1.0 - (strayed >> np.arange(len(shares))[:, None] & 1)
-    off_path = shares[:, None] * (1 - known)
+    known, weights = _QUADRATURE[(paths.share.shape[1] - 1) // 2]
+    low, high, share = (values[:, :, None] for values in (paths.low, paths.high, paths.share))
+    off_path = share * (1 - known)
     on_path = off_path + known
-    reach = np.exp(np.log(on_path / off_path).T @ follows + np.log(off_path).sum(axis=0)[:, None])
-    if_follows = (value * weights * (1 - shares[:, None]) / on_path) @ reach
-    if_strays = (value * weights / (known - 1)) @ reach
-    return np.where(follows, if_follows, if_strays)
+    gain = np.log(on_path / off_path).transpose(0, 2, 1).copy()
+    weights = paths.value[:, None, None] * weights * off_path.prod(axis=1, keepdims=True)
+    if_strays = weights / (known - 1)
+    more_if_follows = weights * (1 - share) / on_path - if_strays
+
+    features = np.unique(paths.feature)
+    is_at = (features[:, None, None] == paths.feature).astype(float)
+    is_on_path, is_at = is_at.sum(axis=2), is_at.reshape(len(features), -1)
+    for start in range(0, columns.shape[1], BLOCK_ROWS):
+        rows = slice(start, start + BLOCK_ROWS)
+        values = columns[paths.feature, rows]
+        follows = ((values > low) & (values <= high)).astype(float)
+        reach = np.exp(gain @ follows)
+        follows *= more_if_follows @ reach
+        totals[features, rows] += is_at @ follows.reshape(paths.feature.size, -1) + (
+            is_on_path @ (if_strays @ reach)[:, 0]
+        )
 
 
 def add_shapley_values(tree: Tree, columns: np.ndarray, totals: np.ndarray) -> None:
-    """Add the tree's exact path-dependent Shapley values to ``totals``, shaped like ``columns``."""
-
-    def visit(node: int, shares: dict[int, float], strayed: np.ndarray) -> np.ndarray:
-        """What the leaves below the node add to each of the features that are split above it."""
-        if tree.left[node] == node:
-            leaf = partial(_leaf_shapley_values, tree.value[node], np.array([*shares.values()]))
-            if 2 ** len(shares) > len(strayed):
-                return leaf(strayed)
-            return leaf(np.arange(2 ** len(shares))).take(strayed, axis=1)
-
-        feature = tree.feature[node]
-        line = [*shares, feature].index(feature)
-        went_right = (columns[feature] > tree.threshold[node]).astype(np.int64) << line
-
-        def descend(child: int, wrong_way: np.ndarray) -> np.ndarray:
-            share = shares.get(feature, 1.0) * tree.cover[child] / tree.cover[node]
-            return visit(child, {**shares, feature: share}, strayed | wrong_way)
-
-        below = descend(tree.left[node], went_right)
-        below += descend(tree.right[node], went_right ^ (1 << line))
-        if feature not in shares:
-            totals[feature] += below[line]
-        return below[: len(shares)]
-
-    if len(tree.left) > 1:
-        visit(0, {}, np.zeros(columns.shape[1], np.int64))
+    """Add the tree's exact path-dependent Shapley values to ``totals``, shaped like ``columns``.
+
+    Leaves with paths of one length are evaluated together, the more at once the fewer the rows, so
+    the cost follows the number of rows even for a single student.
+    """
+    if len(tree.left) == 1:
+        return
+    n_rows = min(columns.shape[1], BLOCK_ROWS)
+    for paths in _leaf_paths(tree):
+        step = max(BLOCK_NUMBERS // (n_rows * paths.share.shape[1]), 1)
+        for start in range(0, len(paths.value), step):
+            _add_leaves(_Paths(*(part[start : start + step] for part in paths)), columns, totals)

@@ -65,3 +65,13 @@ def test_predictions_and_shapley_values_are_exact(seed, max_depth, n_rows):
     for row, values in zip(columns.T[:2], found.T):
         expected = [shapley_value(tree, row, feature) for feature in range(N_FEATURES)]
         assert np.allclose(values, expected, 0, 1e-12)
+
+
+def test_a_row_is_explained_alike_in_any_batch():
+    random = np.random.default_rng(1)
+    tree = max((random_tree(random, 12) for _ in range(5)), key=lambda tree: len(tree.left))
+    columns = random.integers(4, size=(N_FEATURES, 700)).astype(float)
+    together, alone = np.zeros_like(columns), np.zeros((N_FEATURES, 1))
+    tree_math.add_shapley_values(tree, columns, together)
+    tree_math.add_shapley_values(tree, columns[:, -1:], alone)
+    assert np.allclose(together[:, -1:], alone, 0, 1e-12)
