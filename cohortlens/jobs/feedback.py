@@ -2,25 +2,49 @@
 
 import logging
 
+from pyspark import errors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.execution import spread_if_small
 from cohortlens.jobs.workspace import CLASSIFIED_FEEDBACK, WEEKLY_FLAGS, Workspace
-from cohortlens.operators import feedback, zero_shot
+from cohortlens.operators import evaluation, feedback, zero_shot
+from cohortlens.sources import storage
 from cohortlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# How a scorer's Python code or expression fails. Faults of the cluster or storage look different.
+SCORER_ERRORS = (
+    errors.PythonException,
+    errors.AnalysisException,
+    errors.ArithmeticException,
+    errors.ArrayIndexOutOfBoundsException,
+    errors.NumberFormatException,
+    errors.SparkRuntimeException,
+)
 
-def _works(spark: SparkSession, scorer: zero_shot.Scorer) -> bool:
-    """Try the scorer on an executor with an empty comment, before the whole job depends on it."""
-    empty_comment = spark.range(1, numPartitions=1).select(F.lit("").alias("feedback_text"))
+
+def _hybrid_if_scorer_works(comments: DataFrame, scorer: zero_shot.Scorer) -> DataFrame | None:
+    """Nothing if the scorer fails on any comment, or is asked and never answers."""
     try:
-        return zero_shot.classify(empty_comment, scorer).first().confidence_score is not None
-    except Exception as error:
+        classified = storage.materialize(feedback.classify_hybrid(comments, scorer))
+    except SCORER_ERRORS as error:
         log.warning("the scorer failed, so keyword rules decide alone: %s", error)
-        return False
+        return None
+    methods = {row.classification_method for row in feedback.method_counts(classified).collect()}
+    if feedback.UNSURE in methods and feedback.BY_SCORER not in methods:
+        unsure = classified.where(F.col("classification_method") == feedback.UNSURE)
+        if zero_shot.classify(unsure, scorer).dropna(subset="confidence_score").isEmpty():
+            log.warning("the scorer gave no finite answer, so keyword rules decide alone")
+            return None
+    return classified
+
+
+def _classified(comments: DataFrame, scorer: zero_shot.Scorer | None) -> DataFrame:
+    comments = spread_if_small(comments, "feedback_id")
+    hybrid = _hybrid_if_scorer_works(comments, scorer) if scorer else None
+    return feedback.classify_by_keywords(comments) if hybrid is None else hybrid
 
 
 def classify_feedback(
@@ -28,14 +52,11 @@ def classify_feedback(
 ) -> DataFrame:
     """Publish the classified comments, the flags per course and week, and the count per method.
 
-    Without a scorer, or with one that cannot be loaded, keyword rules decide alone.
+    Without a working scorer keyword rules decide alone. A single comment that the scorer has no
+    answer for counts as one that it is unsure about.
     """
     workspace = Workspace(spark, output_dir)
-    comments = spread_if_small(read_table(spark, input_dir, "feedback"), "feedback_id")
-    if scorer is not None and _works(spark, scorer):
-        classified = feedback.classify_hybrid(comments, scorer)
-    else:
-        classified = feedback.classify_by_keywords(comments)
+    classified = _classified(read_table(spark, input_dir, "feedback"), scorer)
     published = workspace.publish(CLASSIFIED_FEEDBACK, classified)
     workspace.publish_all(
         {
@@ -44,3 +65,20 @@ def classify_feedback(
         }
     )
     return published
+
+
+def validate_classifier(
+    spark: SparkSession, input_dir: str, output_dir: str, scorer: zero_shot.Scorer | None = None
+) -> DataFrame:
+    """Publish how well hand-labelled comments are classified, and how many each method decided.
+
+    The report has one ``scope`` for all of them and one for each method.
+    """
+    labelled = read_table(spark, input_dir, "feedback").dropna(subset="true_label")
+    classified = _classified(labelled, scorer)
+    scopes = F.explode(F.array(F.lit("all"), "classification_method"))
+    report = evaluation.classification_report(
+        classified.withColumn("scope", scopes), "true_label", "predicted_category", ["scope"]
+    )
+    tables = {"validation_report": report, "validation_methods": feedback.method_counts(classified)}
+    return Workspace(spark, output_dir).publish_all(tables)["validation_report"]

@@ -80,6 +80,9 @@ KEYWORD_CONFIDENCE = 0.75
 DEFAULT_CONFIDENCE = 0.5
 MIN_MODEL_CONFIDENCE = 0.45
 
+# The methods of the comments that the hybrid puts to its scorer.
+BY_SCORER, UNSURE = "zero_shot", "hybrid_low_confidence"
+
 COURSE_WEEK = ("course_id", "week")
 
 
@@ -140,8 +143,8 @@ def classify_hybrid(
     asked = zero_shot.classify(lowered.where(~at_gate).drop("_lowered"), scorer, prompts)
     confidence = F.col("confidence_score")
     answer = F.when(
-        confidence >= min_confidence, _answer(F.col("predicted_category"), confidence, "zero_shot")
-    ).otherwise(_keyword_answer("hybrid_low_confidence"))
+        confidence >= min_confidence, _answer(F.col("predicted_category"), confidence, BY_SCORER)
+    ).otherwise(_keyword_answer(UNSURE))
     return gated.unionByName(_answered(with_keyword_match(asked), feedback.columns, answer))
 
 

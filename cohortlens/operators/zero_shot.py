@@ -77,15 +77,16 @@ def classify(
 ) -> DataFrame:
     """Add the best label as ``predicted_category`` and its softmax share as ``confidence_score``.
 
-    Ties go to the first label, and the share is rounded to four places.
+    Ties go to the first label, and the share is rounded to four places. Both are null where the
+    scorer gives no answer: anything but one finite logit per label.
     """
     premise = F.concat(F.lit(prompts.prefix), or_empty(text))
     logits = F.col("_logits")
-    best = F.array_max(logits)
+    finite = F.forall(logits, lambda logit: F.abs(logit) < float("inf"))
+    best = F.when(finite & (F.size(logits) == len(prompts.labels)), F.array_max(logits))
+    scored = df.withColumn("_logits", scorer(premise, prompts.hypotheses)).withColumn("_best", best)
+    best = F.col("_best")
     winner = F.element_at(string_array(prompts.labels), F.array_position(logits, best).cast("int"))
-    share = 1 / sum(F.exp(logits[no] - best) for no in range(len(prompts.labels)))
-    return (
-        df.withColumn("_logits", scorer(premise, prompts.hypotheses))
-        .withColumns({"predicted_category": winner, "confidence_score": round_half_even(share, 4)})
-        .drop("_logits")
-    )
+    share = 1 / sum(F.exp(F.get(logits, no) - best) for no in range(len(prompts.labels)))
+    answer = {"predicted_category": winner, "confidence_score": round_half_even(share, 4)}
+    return scored.withColumns(answer).drop("_logits", "_best")

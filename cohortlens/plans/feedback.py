@@ -49,6 +49,12 @@ def feedback_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.classification_report(classified, "true_label", "predicted_category")
 
 
+def validate_hybrid_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hybrid classifier against the hand labels, overall and apart for each of its methods."""
+    output_dir = inputs.output_folder(spark)
+    return feedback_job.validate_classifier(spark, data_dir, output_dir, zero_shot.word_overlap)
+
+
 def feedback_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand labels against the keyword rules' categories, with totals."""
     classified = inputs.classified_feedback(spark, data_dir)

@@ -3,12 +3,16 @@
 import math
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from cohortlens.jobs.feedback import classify_feedback
 from cohortlens.models.text_classifier import fit_text_classifier
 from cohortlens.operators import dashboard, feedback, zero_shot
 from cohortlens.plans import feedback as plans
 from cohortlens.plans import inputs
+from cohortlens.sources import storage
+from tests.comparison import assert_matches_definition
 from tests.support import frame, published, tuples
 
 ANSWER = ("predicted_category", "confidence_score", "classification_method")
@@ -65,15 +69,45 @@ def test_labels_prefix_and_template_are_parameters(spark):
     assert answers(classified, ANSWER[:2]) == expected
 
 
-def test_the_job_finishes_on_keywords_when_the_scorer_cannot_load(spark, tiny_dir, folder):
-    def load():
-        raise FileNotFoundError("no model here")
+BROKEN_SCORERS = {
+    "cannot load": zero_shot.python_scorer(lambda: open("/no/such/model")),
+    "fails on real text": zero_shot.python_scorer(
+        lambda: lambda premises, _: [1 / premise.endswith(": ") for premise in premises]
+    ),
+    "fails in an expression": lambda premise, labels: F.array_repeat(premise.cast("double"), 5),
+    "gives NaN": lambda premise, labels: F.array_repeat(F.lit(math.nan), len(labels)),
+    "gives too few logits": lambda premise, labels: F.array(F.lit(1.0)),
+}
+
+
+@pytest.mark.parametrize("fault", BROKEN_SCORERS)
+def test_the_job_finishes_on_keywords_without_a_working_scorer(spark, tiny_dir, folder, fault):
+    classified = classify_feedback(spark, tiny_dir, folder, BROKEN_SCORERS[fault])
+    assert_matches_definition(classified, "classify_feedback", tiny_dir)
+    methods = published(spark, folder, "classification_methods")
+    assert methods.to_numpy().tolist() == [["keyword_fallback", classified.count()]]
+
 
+def test_a_comment_without_a_finite_answer_takes_the_keywords(spark):
+    def scorer(premise, labels):
+        first = F.when(premise.endswith("bug"), math.inf).when(premise.endswith("fine"), 9.0)
+        return F.array(first, *[F.lit(0.0)] * 4)
+
+    classified = feedback.classify_hybrid(comments(spark, ["a bug", "rushed", "fine"]), scorer)
+    assert answers(classified, ANSWER[::2]) == [
+        ("technical_issue", "hybrid_low_confidence"),
+        ("pacing", "hybrid_low_confidence"),
+        ("accessibility_issue", "zero_shot"),
+    ]
+
+
+def test_a_fault_of_the_storage_is_not_blamed_on_the_scorer(spark, tiny_dir, folder, monkeypatch):
     classify_feedback(spark, tiny_dir, folder, zero_shot.word_overlap)
+    monkeypatch.setattr(storage, "scratch_folder", lambda *_: "/dev/null/full")
+    with pytest.raises(Py4JJavaError):
+        classify_feedback(spark, tiny_dir, folder, zero_shot.word_overlap)
+    assert published(spark, folder, "feedback_classified").classification_method.nunique() == 3
     assert len(published(spark, folder, "classification_methods")) == 3
-    n_comments = classify_feedback(spark, tiny_dir, folder, zero_shot.python_scorer(load)).count()
-    methods = published(spark, folder, "classification_methods")
-    assert methods.to_numpy().tolist() == [["keyword_fallback", n_comments]]
 
 
 def test_a_module_has_a_mean_weekly_rate_and_a_pooled_one(spark):
