@@ -18,6 +18,7 @@ from cohortlens.jobs import (
     preparation,
     raw_load,
     scoring,
+    serving,
     training,
 )
 from cohortlens.models.entailment import onnx_scorer
@@ -32,7 +33,10 @@ JOBS = (
     late_rows.merge_arrivals,
     training.train_model,
     training.select_model,
+    training.evaluate_models,
+    training.backtest,
     training.calibrate,
+    training.calibrate_on_history,
     scoring.score_cohort,
     scoring.score_features,
     scoring.list_high_risk,
@@ -41,7 +45,11 @@ JOBS = (
     scoring.explain_requests,
     scoring.explain_student,
     scoring.score_scenarios,
+    scoring.explain_scenarios,
+    scoring.suggest_interventions,
+    serving.serve,
     feedback.classify_feedback,
+    feedback.validate_classifier,
     dashboard.publish_dashboard,
     end_to_end.run_all_stages,
     streaming_jobs.follow_clicks,
@@ -58,11 +66,13 @@ OPTIONS = {
     "landing_dir": {"help": "folder into which new Parquet files are dropped"},
     "files_per_batch": {"type": int, "help": "most files to take in one batch"},
     "output_dir": {"help": "folder of published tables and trained models"},
+    "features_dir": {"help": "output folder with saved features, read instead of the raw tables"},
+    "tables": {"nargs": "+", "choices": serving.SERVED_TABLES, "help": "the tables to publish"},
     "model_dir": {"help": "folder of saved or delivered models"},
     "model_name": {"help": "name of the model"},
     "scoring_model_name": {"help": "another model, such as a calibrated one, for the risk alone"},
     "load_day": {"type": int, "help": "day of arrival to merge up to, or to give rows without one"},
-    "multiline_events": {"action": "store_true", "help": "allow line breaks in event fields"},
+    "multiline": {"action": argparse.BooleanOptionalAction, "help": "fields hold line breaks"},
     "cutoff": {"type": int, "help": "last day of the early window"},
     "leak_free": {"action": "store_true", "help": "use the corrected feature definitions"},
     "method": {"choices": ["isotonic", "sigmoid"], "help": "kind of calibration map"},

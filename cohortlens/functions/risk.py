@@ -11,6 +11,9 @@ DIRECTIONS = ("falling", "stable", "rising")
 # A change in risk no larger than this counts as stable.
 STABLE_BAND = 0.05
 
+# Calibrated risks are rates such as 3 in 5, which rounding can leave this far below a tier's bound.
+ROUNDING_ALLOWANCE = 1e-12
+
 
 def as_flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it does not or is unknown."""
@@ -32,6 +35,11 @@ def risk_tier(probability: Column) -> Column:
     )
 
 
+def shown_tier(probability: Column) -> Column:
+    """The tier that an advisor is shown for a risk that may be calibrated. Null stays null."""
+    return F.when(probability.isNotNull(), risk_tier(probability + ROUNDING_ALLOWANCE))
+
+
 def flagged(probability: Column, threshold: float = spec.DECISION_THRESHOLD) -> Column:
     """1 from the threshold on, else 0. A missing probability is not flagged."""
     return as_flag(~F.isnan(probability) & (probability >= threshold))
@@ -47,8 +55,8 @@ def trajectory_direction(risk_change: Column) -> Column:
 
 
 def effect_direction(contribution: Column) -> Column:
-    """The sign of a feature's contribution, in words."""
-    return F.when(contribution >= 0, "increases risk").otherwise("lowers risk")
+    """The sign of a feature's contribution, in words. Null stays null."""
+    return F.when(contribution >= 0, "increases risk").when(contribution < 0, "lowers risk")
 
 
 def week_of(day: Column) -> Column:

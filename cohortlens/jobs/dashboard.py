@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.execution import concurrently
-from cohortlens.jobs.workspace import CLASSIFIED_FEEDBACK, EARLY_FEATURES, OVERVIEW, Workspace
-from cohortlens.models.store import DEPLOYED, load_model
+from cohortlens.jobs.workspace import CLASSIFIED_FEEDBACK, OVERVIEW, Workspace
+from cohortlens.models.store import DEPLOYED, feature_definition, load_model
+from cohortlens.models.training import FOREST
+from cohortlens.models.trees import TreeModel
 from cohortlens.operators import dashboard, explanations
 from cohortlens.operators.scoring import score
 
@@ -60,22 +61,19 @@ def publish_dashboard(
 ) -> DataFrame:
     """Publish the seven dashboard tables, and return a manifest measured on what was written.
 
-    The features and the classified feedback must already be in the output folder.
+    The features and the classified feedback must already be in the output folder. A model without
+    trees of its own, such as a linear or calibrated one, shows the drivers of the saved forest.
     """
     workspace = Workspace(spark, output_dir)
-    features, classified, model = concurrently(
-        spark,
-        [
-            lambda: workspace.read(EARLY_FEATURES),
-            lambda: workspace.read(CLASSIFIED_FEEDBACK),
-            lambda: load_model(spark, model_dir, model_name),
-        ],
-    )
-    explained = explanations.explain(features, model)
+    features = workspace.read_features(feature_definition(spark, model_dir, model_name))
+    classified = workspace.read(CLASSIFIED_FEEDBACK)
+    model = load_model(spark, model_dir, model_name)
+    forest = model if isinstance(model, TreeModel) else load_model(spark, model_dir, FOREST)
+    explained = explanations.explain(workspace.read_features(forest.trained_on), forest)
     tables = workspace.publish_all(
         {
             "student_risk_full": dashboard.student_risk(score(features, model)),
-            "shap_drivers": explanations.driver_ranking(explained, model),
+            "shap_drivers": explanations.driver_ranking(explained, forest),
         }
     )
     return _manifest(tables | publish_summaries(workspace, tables["student_risk_full"], classified))

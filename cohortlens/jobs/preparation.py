@@ -30,4 +30,5 @@ def build_early_features(
 ) -> DataFrame:
     """Publish the model-ready table of activity up to the cutoff day."""
     table = features.early_features(read_raw_tables(spark, input_dir), cutoff, leak_free=leak_free)
-    return Workspace(spark, output_dir).publish(EARLY_FEATURES, table)
+    workspace = Workspace(spark, output_dir)
+    return workspace.publish(EARLY_FEATURES, table, cutoff=cutoff, leak_free=leak_free)

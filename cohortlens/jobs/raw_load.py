@@ -11,9 +11,6 @@ from cohortlens.sources import schemas, storage
 from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.tables import write_table
 
-# The exports that grow without limit, and that are therefore worth splitting between tasks.
-_EVENT_TABLES = ("student_vle", "student_assessment")
-
 
 def export_path(spark: SparkSession, raw_dir: str, name: str) -> str:
     """A table's export, which may be spelled like ``student_info.csv`` or ``studentInfo.csv``."""
@@ -27,19 +24,18 @@ def load_raw_tables(
     raw_dir: str,
     output_dir: str,
     load_day: int | None = None,
-    multiline_events: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Replace the five raw tables with their CSV exports, and return their column profile.
 
     Every header is checked before anything is replaced. For exports that do not say when their
-    rows arrived, pass the ``load_day``. Fields of the click log and the submissions may hold line
-    breaks only with ``multiline_events``, which makes each of their files a single task.
+    rows arrived, pass the ``load_day``. A file is split between tasks unless a field of its export
+    holds a line break; saying so with ``multiline`` spares the scan that finds out.
     """
 
     def read(name: str) -> DataFrame:
         schema = dict(schemas.INPUT_TABLES[name])
         stamped = load_day is not None and schema.pop("load_day", None) is not None
-        multiline = multiline_events or name not in _EVENT_TABLES
         table = read_csv(spark, export_path(spark, raw_dir, name), schema, multiline=multiline)
         return table.withColumn("load_day", F.lit(load_day)) if stamped else table
 
@@ -49,6 +45,9 @@ def load_raw_tables(
     return column_profile(dict(zip(names, concurrently(spark, writes))))
 
 
-def load_feedback(spark: SparkSession, csv_path: str, output_dir: str) -> DataFrame:
+def load_feedback(
+    spark: SparkSession, csv_path: str, output_dir: str, multiline: bool | None = None
+) -> DataFrame:
     """Replace the feedback table with a CSV export of comments, and return it."""
-    return write_table(read_csv(spark, csv_path, schemas.FEEDBACK), output_dir, "feedback")
+    comments = read_csv(spark, csv_path, schemas.FEEDBACK, multiline=multiline)
+    return write_table(comments, output_dir, "feedback")

@@ -1,24 +1,32 @@
-"""Jobs that apply a saved model, most of them to day-21 features built from the raw tables.
+"""Jobs that apply a saved model.
 
-The model is looked up by name in ``model_dir``, which defaults to the input folder.
+The model is looked up by name in ``model_dir``, which defaults to the input folder. Its features
+are built from the raw tables, to the definition that it was trained on. With ``features_dir``, the
+output folder of ``build_early_features``, they are read from there and no raw table is touched.
 """
 
+import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.execution import concurrently
-from cohortlens.jobs.workspace import EARLY_FEATURES, SCORES, Workspace, rounded
+from cohortlens.jobs.workspace import SCORES, Workspace, rounded
 from cohortlens.models.base import RiskModel
-from cohortlens.models.store import DEPLOYED, load_model
+from cohortlens.models.store import DEPLOYED, feature_definition, load_model
 from cohortlens.models.training import FOREST
+from cohortlens.models.trees import TreeModel
 from cohortlens.operators import explanations, fairness, outreach, trajectory, what_if
-from cohortlens.operators.features import early_features, feature_snapshots
+from cohortlens.operators.features import defined_features, weekly_snapshots
 from cohortlens.operators.joins import narrowed_to_students
 from cohortlens.operators.scoring import score
 from cohortlens.sources import schemas, storage
-from cohortlens.sources.tables import RawTables, read_raw_tables, read_table
+from cohortlens.sources.tables import RawTables, read_raw_tables, read_table, read_tables
+from cohortlens.spec import FeatureDefinition
+
+log = logging.getLogger(__name__)
 
 
 def features_and_model(
@@ -26,38 +34,54 @@ def features_and_model(
     input_dir: str,
     model_name: str = DEPLOYED,
     model_dir: str | None = None,
-    build: Callable[[RawTables], DataFrame] = early_features,
+    features_dir: str | None = None,
+    build: Callable[[RawTables, FeatureDefinition], DataFrame] = defined_features,
 ) -> tuple[DataFrame, RiskModel]:
     """Plan the features and load the model side by side; either fails if an input is missing."""
-    features, model = concurrently(
-        spark,
-        [
-            lambda: build(read_raw_tables(spark, input_dir)),
-            lambda: load_model(spark, model_dir or input_dir, model_name),
-        ],
+    model_dir = model_dir or input_dir
+    definition = feature_definition(spark, model_dir, model_name)
+
+    def plan_features() -> DataFrame:
+        if features_dir:
+            return Workspace(spark, features_dir).read_features(definition)
+        return build(read_raw_tables(spark, input_dir), definition)
+
+    model, features = concurrently(
+        spark, [partial(load_model, spark, model_dir, model_name), plan_features]
     )
     return features, model
 
 
+def _scoring_model(
+    spark: SparkSession, folder: str, name: str | None, model: RiskModel
+) -> RiskModel:
+    """The model that gives the risk where ``model`` gives the drivers."""
+    scoring_model = load_model(spark, folder, name) if name else model
+    if scoring_model.trained_on != model.trained_on:
+        raise ValueError(f"{name} needs {scoring_model.trained_on}, not {model.trained_on}")
+    if not isinstance(model, TreeModel):
+        log.warning("only trees can be explained, so a %s gives no drivers", type(model).__name__)
+    return scoring_model
+
+
 def score_cohort(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
     model_name: str = DEPLOYED,
     model_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Publish every enrollment's risk, tier and decision."""
-    scored = score(*features_and_model(spark, input_dir, model_name, model_dir))
+    scored = score(*features_and_model(spark, input_dir, model_name, model_dir, features_dir))
     return Workspace(spark, output_dir).publish(SCORES, scored.select(*schemas.SCORED_COHORT))
 
 
 def score_features(spark: SparkSession, output_dir: str, model_name: str = FOREST) -> DataFrame:
-    """Like ``score_cohort``, from the published features and a model that was trained on them.
-
-    This is the way to score if the features have another cutoff or the corrected definitions.
-    """
+    """Like ``score_cohort``, with the features and a trained model of one output folder."""
     workspace = Workspace(spark, output_dir)
-    scored = score(workspace.read(EARLY_FEATURES), workspace.load_model(model_name))
+    features = workspace.read_features(feature_definition(spark, workspace.model_dir, model_name))
+    scored = score(features, workspace.load_model(model_name))
     return workspace.publish(SCORES, scored.select(*schemas.SCORED_COHORT))
 
 
@@ -67,9 +91,10 @@ def list_high_risk(
     n_students: int = outreach.SHORTLIST_SIZE,
     model_name: str = DEPLOYED,
     model_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """The enrollments with the highest risk, in order."""
-    scored = score(*features_and_model(spark, input_dir, model_name, model_dir))
+    scored = score(*features_and_model(spark, input_dir, model_name, model_dir, features_dir))
     return outreach.top_risk(scored, n_students)
 
 
@@ -80,10 +105,13 @@ def track_risk(
     model_name: str = DEPLOYED,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Publish each enrollment's risk after weeks one to three, with two weekly summaries."""
+    """Publish each enrollment's risk after each week of the early window, with two summaries."""
     workspace = Workspace(spark, output_dir)
-    rows, model = features_and_model(spark, input_dir, model_name, model_dir, feature_snapshots)
-    paths = workspace.publish("risk_trajectory", trajectory.long_form(score(rows, model)))
+    rows, model = features_and_model(
+        spark, input_dir, model_name, model_dir, build=weekly_snapshots
+    )
+    paths = trajectory.long_form(score(rows, model), model.trained_on.weekly_cutoffs)
+    paths = workspace.publish("risk_trajectory", paths)
     workspace.publish_all(
         {
             "risk_trajectory_summary": trajectory.mean_risk_by_outcome(paths),
@@ -99,9 +127,10 @@ def audit_fairness(
     output_dir: str,
     model_name: str = DEPLOYED,
     model_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Publish group metrics, their gaps and a headline, and return the gaps unrounded."""
-    scored = score(*features_and_model(spark, input_dir, model_name, model_dir))
+    scored = score(*features_and_model(spark, input_dir, model_name, model_dir, features_dir))
     metrics = storage.checkpoint(fairness.group_metrics(scored))
     gaps = fairness.gaps(metrics)
     reports = {"fairness_summary": gaps, "fairness_headline": fairness.headline(gaps)}
@@ -111,15 +140,6 @@ def audit_fairness(
     return gaps
 
 
-def _explainer(
-    spark: SparkSession, folder: str, model_name: str, scoring_model_name: str | None, n: int
-) -> Callable[[DataFrame], DataFrame]:
-    """``outreach.with_risk_and_drivers`` with the named models."""
-    model = load_model(spark, folder, model_name)
-    scoring_model = load_model(spark, folder, scoring_model_name) if scoring_model_name else model
-    return lambda features: outreach.with_risk_and_drivers(features, model, n, scoring_model)
-
-
 def explain_requests(
     spark: SparkSession,
     input_dir: str,
@@ -129,25 +149,26 @@ def explain_requests(
     n_drivers: int = explanations.DRIVERS_PER_ENROLLMENT,
     scoring_model_name: str | None = None,
     requests: DataFrame | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Publish risk and drivers for advisors' look-ups, and the look-ups that match no enrollment.
 
-    ``requests`` defaults to the table ``advisor_requests``. Name a calibrated scoring model to show
-    its risk; the explanation still comes from ``model_name``.
+    ``requests`` defaults to the table ``advisor_requests``. Name a calibrated or linear scoring
+    model to show its risk; the explanation still comes from ``model_name``. If that has no trees,
+    an enrollment gets one row, with the risk and ``driver_rank`` 0.
     """
-    explainer = _explainer(spark, model_dir or input_dir, model_name, scoring_model_name, n_drivers)
     if requests is None:
         requests = read_table(spark, input_dir, "advisor_requests")
-    features = early_features(narrowed_to_students(read_raw_tables(spark, input_dir), requests))
-    keep = ["request_id", *outreach.LISTED_COLUMNS]
-    answers = storage.materialize(
-        outreach.answer_requests(requests, features, explainer).select(*keep, "drivers")
+
+    def of_requested(raw: RawTables, definition: FeatureDefinition) -> DataFrame:
+        return defined_features(narrowed_to_students(raw, requests), definition)
+
+    features, model = features_and_model(
+        spark, input_dir, model_name, model_dir, features_dir, of_requested
     )
-    matched = F.isnotnull("id_student")
-    reports = {
-        "request_explanations": explanations.driver_rows(answers.where(matched), keep),
-        "unmatched_requests": requests.join(answers.where(~matched), "request_id", "left_semi"),
-    }
+    scoring_model = _scoring_model(spark, model_dir or input_dir, scoring_model_name, model)
+    answers, unmatched = outreach.look_up(requests, features, model, n_drivers, scoring_model)
+    reports = {"request_explanations": answers, "unmatched_requests": unmatched}
     return Workspace(spark, output_dir).publish_all(reports)["request_explanations"]
 
 
@@ -161,14 +182,16 @@ def explain_student(
     model_dir: str | None = None,
     n_drivers: int = explanations.DRIVERS_PER_ENROLLMENT,
     scoring_model_name: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Risk and drivers of one student's enrollments. The student filter reaches the scans."""
-    explainer = _explainer(spark, model_dir or input_dir, model_name, scoring_model_name, n_drivers)
-    raw = read_raw_tables(spark, input_dir)
-    if outreach.find_student(raw.student_info, student_id, module, presentation).isEmpty():
+    features, model = features_and_model(spark, input_dir, model_name, model_dir, features_dir)
+    scoring_model = _scoring_model(spark, model_dir or input_dir, scoring_model_name, model)
+    enrollments = outreach.find_student(features, student_id, module, presentation)
+    if enrollments.isEmpty():
         raise ValueError(f"student {student_id} has no such enrollment")
-    enrollments = outreach.find_student(early_features(raw), student_id, module, presentation)
-    return explanations.driver_rows(explainer(enrollments), outreach.LISTED_COLUMNS)
+    answers = outreach.with_risk_and_drivers(enrollments, model, n_drivers, scoring_model)
+    return explanations.driver_rows(answers, outreach.LISTED_COLUMNS)
 
 
 def score_scenarios(
@@ -177,12 +200,48 @@ def score_scenarios(
     output_dir: str,
     model_name: str = DEPLOYED,
     model_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Publish the cohort's risk under each valid scenario, and the rows that void the others."""
     scenarios = read_table(spark, input_dir, "scenarios")
-    features, model = features_and_model(spark, input_dir, model_name, model_dir)
+    features, model = features_and_model(spark, input_dir, model_name, model_dir, features_dir)
     reports = {
         "what_if_scores": what_if.rescore(features, scenarios, model),
         "rejected_scenarios": what_if.rejected_overrides(scenarios),
     }
     return Workspace(spark, output_dir).publish_all(reports)["what_if_scores"]
+
+
+def explain_scenarios(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    model_name: str = DEPLOYED,
+    model_dir: str | None = None,
+    n_drivers: int = what_if.DRIVERS_PER_SCENARIO,
+    scoring_model_name: str | None = None,
+    features_dir: str | None = None,
+) -> DataFrame:
+    """Publish, for look-ups with a scenario, the risk before and after it and the drivers after it.
+
+    Without a scoring model, or with one whose calibration had no rows, ``model_name`` scores too.
+    """
+    requests, scenarios = read_tables(spark, input_dir, "advisor_requests", "scenarios")
+    features, model = features_and_model(spark, input_dir, model_name, model_dir, features_dir)
+    scoring_model = _scoring_model(spark, model_dir or input_dir, scoring_model_name, model)
+    answers = what_if.drivers_after(requests, features, scenarios, model, n_drivers, scoring_model)
+    return Workspace(spark, output_dir).publish("scenario_explanations", answers)
+
+
+def suggest_interventions(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    model_name: str = DEPLOYED,
+    model_dir: str | None = None,
+    features_dir: str | None = None,
+) -> DataFrame:
+    """Publish the least change of each single feature that takes an enrollment out of High."""
+    features, model = features_and_model(spark, input_dir, model_name, model_dir, features_dir)
+    changes = what_if.smallest_changes(features, model)
+    return Workspace(spark, output_dir).publish("smallest_interventions", changes)

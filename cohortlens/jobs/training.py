@@ -1,23 +1,38 @@
 """Training, comparing and calibrating risk models on the published feature table.
 
-All three jobs hold out the same enrollments, and nothing is ever fitted on those.
+The jobs that split the cohort hold out the same enrollments, and nothing is ever fitted on those.
 """
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.execution import collect_bounded
 from cohortlens.jobs.workspace import EARLY_FEATURES, Workspace, rounded
-from cohortlens.models.calibrated import cross_calibrate
+from cohortlens.models.base import ConstantModel
+from cohortlens.models.calibrated import CalibratedModel, map_fitter, member_fits
+from cohortlens.models.encoding import ClassSizes
+from cohortlens.models.store import DEPLOYED, load_model
 from cohortlens.models.training import FOREST, TRAINERS, Trainer, fit_side_by_side, random_forest
 from cohortlens.operators import calibration, evaluation, explanations, scoring, thresholds
-from cohortlens.operators.sampling import seeded_sample, stratified_split
+from cohortlens.operators.features import earlier_presentations
+from cohortlens.operators.joins import join_lookup
+from cohortlens.operators.sampling import SAMPLE_SIZE, seeded_sample, stratified_split
 from cohortlens.sources import schemas, storage
 from cohortlens.spec import KEY, LABEL, RISK
 
-CALIBRATED_FOREST = "random_forest_calibrated"
+BASELINE = "naive"
+MAX_PRESENTATIONS = 200
+
+
+def calibrated_name(model_name: str) -> str:
+    """The name under which the calibrated form of a model is saved."""
+    return f"{model_name}_calibrated"
+
+
+CALIBRATED_FOREST = calibrated_name(FOREST)
 
 
 def _split_features(workspace: Workspace) -> DataFrame:
@@ -44,27 +59,21 @@ def train_model(
     return model.transform(rows).select(*KEY, LABEL, "split", RISK)
 
 
-def select_model(
-    spark: SparkSession, output_dir: str, trainers: Mapping[str, Trainer] = TRAINERS
-) -> DataFrame:
-    """Fit rival models, save the one with the best held-out ROC-AUC, and return all their scores.
-
-    Publishes the comparison, the winner's held-out predictions with their report and confusion
-    matrix, and the forest's feature importance on a sample of held-out enrollments.
-    """
-    workspace = Workspace(spark, output_dir)
+def _compare(workspace: Workspace, trainers: Mapping[str, Trainer]) -> DataFrame:
+    """Do the work of ``select_model``. The scores that are returned include the baseline's."""
     rows = _split_features(workspace)
     fits = [partial(trainer, _side(rows, "train")) for trainer in trainers.values()]
-    models = dict(zip(trainers, fit_side_by_side(spark, fits)))
+    models = dict(zip(trainers, fit_side_by_side(workspace.spark, fits)))
+    scores = scoring.score_with_each(rows, {**models, BASELINE: ConstantModel()})
     shown = ("model_name", *KEY, "final_result", LABEL, "split", RISK)
-    scores = storage.materialize(scoring.score_with_each(rows, models).select(*shown))
-    scores = scoring.with_decision(scores)
+    scores = scoring.with_decision(storage.materialize(scores.select(*shown)))
     held_out = _side(scores, "test")
     comparison = workspace.publish("model_comparison", evaluation.compare_models(held_out))
-    best = comparison.where(F.col("model_rank") == 1).first()
+    best = comparison.where(F.col("model_name") != BASELINE).orderBy("model_rank").first()
     if best is None:
         raise ValueError("there are too few enrollments to hold any out")
-    workspace.save_model(best.model_name, models[best.model_name])
+    for name in models.keys() & {best.model_name, FOREST}:
+        workspace.save_model(name, models[name])
 
     is_best = F.col("model_name") == best.model_name
     predictions = held_out.where(is_best).select(*schemas.SCORED_COHORT)
@@ -72,15 +81,86 @@ def select_model(
         "student_risk_predictions": predictions,
         "classification_report": evaluation.risk_classification_report(predictions),
         "confusion_matrix": evaluation.confusion_matrix(predictions),
+        "roc_curve": evaluation.roc_curve(held_out, ["model_name"]),
+        "precision_recall_curve": evaluation.precision_recall_curve(held_out, ["model_name"]),
     }
-    if FOREST in models:
-        explained = explanations.explain(seeded_sample(_side(rows, "test")), models[FOREST])
-        importance = explanations.importance(explained, models[FOREST])
+    if forest := models.get(FOREST):
+        explained = explanations.explain(seeded_sample(_side(rows, "test")), forest, SAMPLE_SIZE)
+        importance = explanations.importance(explained, forest)
         reports["shap_feature_importance"] = importance.select("feature", "mean_abs_shap")
     workspace.publish_all(reports)
     return scores.withColumn("is_best", is_best)
 
 
+def select_model(
+    spark: SparkSession, output_dir: str, trainers: Mapping[str, Trainer] = TRAINERS
+) -> DataFrame:
+    """Fit rival models, save the one with the best held-out ROC-AUC, and return all their scores.
+
+    Publishes the comparison and the held-out curves, both beside a constant baseline, the winner's
+    held-out predictions with their report and confusion matrix, and the forest's feature importance
+    on a sample of held-out enrollments. The forest is saved too, to give drivers if it loses.
+    """
+    return _compare(Workspace(spark, output_dir), trainers).where(F.col("model_name") != BASELINE)
+
+
+def evaluate_models(
+    spark: SparkSession, output_dir: str, trainers: Mapping[str, Trainer] = TRAINERS
+) -> DataFrame:
+    """Like ``select_model``, but return the held-out scores with their points on the curves."""
+    held_out = _side(_compare(Workspace(spark, output_dir), trainers), "test")
+    scores = held_out.select("model_name", *KEY, LABEL, RISK)
+    return evaluation.with_curve_points(scores, ["model_name"])
+
+
+def backtest(spark: SparkSession, output_dir: str, trainer: Trainer = random_forest) -> DataFrame:
+    """Score each presentation but the first with a model fitted on all those before it.
+
+    Publishes ROC-AUC and average precision per presentation, and returns them beside the scores.
+    All three are null where the earlier presentations do not hold both outcomes.
+    """
+    workspace = Workspace(spark, output_dir)
+    rows, term = workspace.read(EARLY_FEATURES), F.col("code_presentation")
+    terms = collect_bounded(rows.select(term).distinct(), MAX_PRESENTATIONS, "presentations")
+
+    def scored(presentation: str | None) -> DataFrame:
+        history = rows.where(term < presentation)
+        sizes = ClassSizes.of(history)
+        risk = trainer(history).risk() if all(sizes) else F.lit(None).cast("double")
+        n_train = F.lit(sizes.total).cast("long").alias("n_train")
+        return rows.where(term == presentation).select(*KEY, LABEL, n_train, risk.alias(RISK))
+
+    # No row is in the null presentation, which gives the empty result its columns.
+    later = [name for (name,) in sorted(terms)[1:]] or [None]
+    parts = fit_side_by_side(spark, [partial(scored, name) for name in later])
+    scores = storage.materialize(reduce(DataFrame.unionByName, parts))
+    quality = evaluation.evaluate(scores.dropna(subset=RISK), ["code_presentation"])
+    quality = workspace.publish("backtest", quality.select(term, "roc_auc", "pr_auc"))
+    judged = join_lookup(scores, quality, "code_presentation", "left")
+    return judged.select(*scores.columns, "roc_auc", "pr_auc")
+
+
+def calibrate_on_history(
+    spark: SparkSession,
+    output_dir: str,
+    model_dir: str,
+    model_name: str = DEPLOYED,
+    method: str = "isotonic",
+) -> DataFrame:
+    """Calibrate a model that was trained elsewhere on all but the newest presentation.
+
+    Saves the model and its calibrated form, and returns every enrollment's risk from both.
+    """
+    workspace, model = Workspace(spark, output_dir), load_model(spark, model_dir, model_name)
+    rows = workspace.read_features(model.trained_on)
+    calibration_map = map_fitter(method)(model.transform(earlier_presentations(rows)))
+    calibrated = CalibratedModel([(model, calibration_map)])
+    workspace.save_model(model_name, model)
+    workspace.save_model(calibrated_name(model_name), calibrated)
+    risks = model.risk().alias(RISK), calibrated.risk().alias("calibrated_probability")
+    return rows.select(*KEY, LABEL, *risks)
+
+
 def calibrate(
     spark: SparkSession,
     output_dir: str,
@@ -97,9 +177,9 @@ def calibrate(
     workspace = Workspace(spark, output_dir)
     rows = _split_features(workspace)
     train = _side(rows, "train")
-    raw, calibrated = fit_side_by_side(
-        spark, [partial(trainer, train), partial(cross_calibrate, train, trainer, method)]
-    )
+    fits = [partial(trainer, train), *member_fits(train, trainer, method)]
+    raw, *members = fit_side_by_side(spark, fits)
+    calibrated = CalibratedModel(members)
     workspace.save_model(CALIBRATED_FOREST, calibrated)
     risks = {"raw_probability": raw.risk(), "calibrated_probability": calibrated.risk()}
     scores = storage.materialize(rows.withColumns(risks).select(*KEY, LABEL, "split", *risks))

@@ -1,5 +1,6 @@
 """The output folder through which jobs hand tables and models to each other."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -13,6 +14,7 @@ from cohortlens.functions.numeric import round_half_even
 from cohortlens.models import store
 from cohortlens.models.base import RiskModel
 from cohortlens.sources import csv_files, schemas, storage
+from cohortlens.spec import FeatureDefinition
 
 TERM_TABLE = "student_merged"
 EARLY_FEATURES = "student_features_early"
@@ -23,6 +25,8 @@ OVERVIEW = "module_risk_accessibility"
 
 REPORT_PLACES = 4
 
+_DESCRIPTION = "_table.json"
+
 # The tables that later stages read: their columns, and the stage that writes them.
 _HANDED_ON = {
     EARLY_FEATURES: (schemas.EARLY_FEATURES, "build_early_features"),
@@ -34,7 +38,11 @@ _HANDED_ON = {
 
 @dataclass(frozen=True)
 class Workspace:
-    """CSV tables in ``<folder>/<name>`` and models in ``<folder>/models/<name>``."""
+    """CSV tables in ``<folder>/<name>`` and models in ``<folder>/models/<name>``.
+
+    CSV is for other tools. Tables that later stages read are also kept as Parquet, in two places
+    by turns, so that the published one is never the one being written.
+    """
 
     spark: SparkSession
     folder: str
@@ -44,18 +52,39 @@ class Workspace:
         """Where trained models are saved."""
         return storage.join(self.folder, "models")
 
+    def _description_path(self, name: str) -> str:
+        return storage.join(self.folder, name, _DESCRIPTION)
+
+    def _description(self, name: str) -> dict:
+        path = self._description_path(name)
+        text = storage.read_text(self.spark, path) if storage.exists(self.spark, path) else ""
+        return json.loads(text or "{}")
+
+    def _parquet_path(self, name: str, place: int) -> str:
+        return storage.join(self.folder, "_parquet", name, str(place))
+
     def has(self, name: str) -> bool:
         """Whether a table or a model of that name has been written completely."""
-        is_table = csv_files.is_complete(self.spark, storage.join(self.folder, name))
-        return is_table or store.is_saved(self.spark, self.model_dir, name)
+        return bool(self._description(name)) or store.is_saved(self.spark, self.model_dir, name)
 
     def _require(self, name: str, stage: str) -> None:
         if not self.has(name):
             raise MissingInputError(f"{name} is missing from {self.folder}: run {stage} first")
 
-    def publish(self, name: str, table: DataFrame) -> DataFrame:
-        """Replace a table and return it as written."""
-        return csv_files.write_csv(table, storage.join(self.folder, name))
+    def publish(self, name: str, table: DataFrame, **settings: object) -> DataFrame:
+        """Replace a table, note the settings that it was made with, and return it as written.
+
+        All rows are computed before the earlier table is touched, so a job that fails keeps that.
+        """
+        place = 1 - self._description(name).get("place", 1)
+        if name in _HANDED_ON:
+            rows = storage.write_parquet(table, self._parquet_path(name, place))
+        else:
+            rows = storage.materialize(table)
+        csv_files.write_csv(rows, storage.join(self.folder, name))
+        description = {"place": place, "columns": dict(rows.dtypes), "settings": settings}
+        storage.write_text(self.spark, self._description_path(name), json.dumps(description))
+        return rows
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``publish`` several tables side by side."""
@@ -66,11 +95,26 @@ class Workspace:
         """An earlier stage's table, with the types and nulls that it was written with."""
         schema, stage = _HANDED_ON[name]
         self._require(name, stage)
-        path = storage.join(self.folder, name)
-        return csv_files.read_csv(self.spark, path, schema, keep_empty_text=True)
+        description = self._description(name)
+        reader = self.spark.read.schema(schemas.ddl(description["columns"]))
+        rows = reader.parquet(self._parquet_path(name, description["place"]))
+        return schemas.conform(rows, schema, f"table {name}")
+
+    @property
+    def feature_definition(self) -> FeatureDefinition:
+        """How the published features were built."""
+        return FeatureDefinition(**self._description(EARLY_FEATURES).get("settings", {}))
+
+    def read_features(self, needed: FeatureDefinition) -> DataFrame:
+        """The published features, if they are of the kind that a model was trained on."""
+        features = self.read(EARLY_FEATURES)
+        if (published := self.feature_definition) != needed:
+            raise ValueError(f"the model needs {needed}, but {self.folder} has {published}")
+        return features
 
     def save_model(self, name: str, model: RiskModel) -> None:
-        """Replace a model."""
+        """Replace a model that was trained on the published features."""
+        model.trained_on = self.feature_definition
         store.save_model(self.spark, model, self.model_dir, name)
 
     def load_model(self, name: str) -> RiskModel:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numeric import sigmoid
 from cohortlens.models.encoding import Encoding
 from cohortlens.sources.schemas import require_columns
-from cohortlens.spec import RISK
+from cohortlens.spec import RISK, FeatureDefinition
 
 
 class RiskModel(Transformer):
     """A fitted model with its preprocessing. As a pipeline stage it adds ``risk_probability``."""
 
+    trained_on = FeatureDefinition()
+
     @property
     @abstractmethod
     def input_columns(self) -> list[str]:

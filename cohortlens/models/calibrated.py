@@ -1,7 +1,7 @@
 """Maps from a model's scores to observed risk, and models calibrated by cross-validation."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,6 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegressio
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.errors import TooLargeError
 from cohortlens.functions.numeric import sigmoid
 from cohortlens.models.base import RiskModel
 from cohortlens.models.training import Trainer, fit_side_by_side
@@ -22,6 +23,9 @@ from cohortlens.spec import RISK, SEED
 
 CALIBRATION_FOLDS = 5
 
+# A map travels with every task. Its levels are distinct rates, and so far fewer than the rows.
+MAX_KNOTS = 200_000
+
 
 @dataclass(frozen=True)
 class IsotonicMap:
@@ -67,7 +71,10 @@ def fit_isotonic(scored: DataFrame) -> IsotonicMap:
     n = F.col("pos") + F.col("neg")
     rates = _outcomes_per_score(scored).select(RISK, (F.col("pos") / n).alias("rate"), n.alias("n"))
     fitted = IsotonicRegression(featuresCol=RISK, labelCol="rate", weightCol="n").fit(rates)
-    return IsotonicMap(fitted.boundaries.toArray().tolist(), fitted.predictions.toArray().tolist())
+    knots = fitted.boundaries
+    if len(knots) > MAX_KNOTS:
+        raise TooLargeError(f"expected at most {MAX_KNOTS:,} knots; use the sigmoid method")
+    return IsotonicMap(knots.toArray().tolist(), fitted.predictions.toArray().tolist())
 
 
 def fit_sigmoid(scored: DataFrame) -> SigmoidMap:
@@ -94,6 +101,13 @@ def fit_sigmoid(scored: DataFrame) -> SigmoidMap:
 METHODS = {"isotonic": fit_isotonic, "sigmoid": fit_sigmoid}
 
 
+def map_fitter(method: str) -> Callable[[DataFrame], CalibrationMap]:
+    """The function that fits a map of the named kind."""
+    if method not in METHODS:
+        raise ValueError(f"method must be 'isotonic' or 'sigmoid', not {method!r}")
+    return METHODS[method]
+
+
 class CalibratedModel(RiskModel):
     """The mean of several models' risks, each put through its own calibration map."""
 
@@ -109,16 +123,15 @@ class CalibratedModel(RiskModel):
         return sum(calibrate(model.risk()) for model, calibrate in self.members) / len(self.members)
 
 
-def cross_calibrate(
+def member_fits(
     rows: DataFrame,
     trainer: Trainer,
     method: str = "isotonic",
     folds: int = CALIBRATION_FOLDS,
     seed: int = SEED,
-) -> CalibratedModel:
-    """For each stratified fold, train on the other folds and fit a map on the fold itself."""
-    if method not in METHODS:
-        raise ValueError(f"method must be 'isotonic' or 'sigmoid', not {method!r}")
+) -> list[Callable[[], tuple[RiskModel, CalibrationMap]]]:
+    """For each stratified fold, a call that trains on the others and fits a map on the fold."""
+    fit_map = map_fitter(method)
     folded = storage.materialize(stratified_folds(rows, folds, seed=seed))
     if folds < 2 or folded.where(F.col("fold") == folds - 1).isEmpty():
         raise ValueError(f"cannot divide the rows into {folds} folds")
@@ -126,7 +139,18 @@ def cross_calibrate(
     def fit_member(fold: int) -> tuple[RiskModel, CalibrationMap]:
         held_out = F.col("fold") == fold
         model = trainer(folded.where(~held_out))
-        return model, METHODS[method](model.transform(folded.where(held_out)))
+        return model, fit_map(model.transform(folded.where(held_out)))
 
-    fits = [partial(fit_member, fold) for fold in range(folds)]
+    return [partial(fit_member, fold) for fold in range(folds)]
+
+
+def cross_calibrate(
+    rows: DataFrame,
+    trainer: Trainer,
+    method: str = "isotonic",
+    folds: int = CALIBRATION_FOLDS,
+    seed: int = SEED,
+) -> CalibratedModel:
+    """The model whose members the ``member_fits`` give."""
+    fits = member_fits(rows, trainer, method, folds, seed)
     return CalibratedModel(fit_side_by_side(rows.sparkSession, fits))

@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ from cohortlens.execution import collect_bounded, concurrently
 from cohortlens.functions.numeric import sql_double
 from cohortlens.functions.text import sql_string, string_array
 from cohortlens.operators import quantiles
-from cohortlens.operators.ordering import rank_summary
 from cohortlens.spec import CATEGORICAL_INPUTS, KEY, LABEL, NUMERIC_INPUTS
 
 MAX_ENCODED_INPUTS = 4096
@@ -66,38 +67,30 @@ class Encoding:
         return F.expr(" + ".join(f"{item.sql()} * {sql_double(weight)}" for item, weight in pairs))
 
 
+def fit_indicators(
+    rows: DataFrame, categorical: Sequence[str] = CATEGORICAL_INPUTS
+) -> list[EncodedInput]:
+    """One indicator per category in the rows: column by column, in sorted order, null last."""
+    seen = rows.unpivot([], list(categorical), "source_column", "category").distinct()
+    listed = collect_bounded(seen, MAX_ENCODED_INPUTS, "categories")
+    listed.sort(key=lambda row: (categorical.index(row[0]), row[1] is None, row[1]))
+    return [
+        EncodedInput(f"{name}_{NULL_CATEGORY_NAME if value is None else value}", name, True, value)
+        for name, value in listed
+    ]
+
+
 def feature_list(
     rows: DataFrame,
     categorical: Sequence[str] = CATEGORICAL_INPUTS,
     numeric: Sequence[str] = NUMERIC_INPUTS,
 ) -> DataFrame:
-    """The encoded inputs that the rows give rise to, numbered from 0.
-
-    Each categorical column contributes its values in sorted order, null last. The numeric columns
-    follow.
-    """
-    seen = rows.unpivot([], list(categorical), "source_column", "category").distinct()
-    name = F.concat_ws("_", "source_column", F.coalesce("category", F.lit(NULL_CATEGORY_NAME)))
-    numbers = (
-        rows.sparkSession.tvf.explode(string_array(numeric))
-        .toDF("source_column")
-        .withColumn("feature", F.col("source_column"))
-    )
-    column_order = F.array_position(string_array([*categorical, *numeric]), F.col("source_column"))
-    index = rank_summary(column_order, F.asc_nulls_last("category")) - 1
-    return (
-        seen.withColumn("feature", name)
-        .unionByName(numbers, allowMissingColumns=True)
-        .select(index.alias("feature_index"), "feature", "source_column", "category")
-    )
-
-
-def fit_indicators(
-    rows: DataFrame, categorical: Sequence[str] = CATEGORICAL_INPUTS
-) -> list[EncodedInput]:
-    """One indicator per category in the rows, in the order of ``feature_list``."""
-    listed = collect_bounded(feature_list(rows, categorical, ()), MAX_ENCODED_INPUTS, "categories")
-    return [EncodedInput(name, column, True, value) for _, name, column, value in sorted(listed)]
+    """The encoded inputs that the rows give rise to, numbered from 0: indicators, then numbers."""
+    inputs = fit_indicators(rows, categorical) + [EncodedInput(n, n, False) for n in numeric]
+    table = pd.DataFrame(inputs)[["feature", "source_column", "category"]]
+    table = table.reset_index(names="feature_index")
+    columns = "feature_index int, feature string, source_column string, category string"
+    return rows.sparkSession.createDataFrame(pa.Table.from_pandas(table), columns)
 
 
 def _with_distinct_names(inputs: Sequence[EncodedInput]) -> list[EncodedInput]:

@@ -4,7 +4,8 @@ A folder can hold models in two forms:
 
 * delivered forests, as the tables ``model_inputs`` and ``model_nodes``;
 * models saved here, each in a subfolder of its name: the nodes of its trees as Parquet in the
-  ``model_nodes`` layout, and ``_model.json`` with categories, medians, coefficients and maps.
+  ``model_nodes`` layout, and ``_model.json`` with categories, medians, coefficients, maps and the
+  definition of its features. Delivered forests take the default features.
 """
 
 import json
@@ -23,6 +24,7 @@ from cohortlens.models.encoding import MAX_ENCODED_INPUTS, EncodedInput, Encodin
 from cohortlens.models.trees import TreeModel, collect_nodes, nodes_from_trees, trees_from_nodes
 from cohortlens.sources import schemas, storage
 from cohortlens.sources.tables import read_table, table_path
+from cohortlens.spec import FeatureDefinition
 
 DEPLOYED = "deployed"
 
@@ -109,7 +111,7 @@ def save_model(spark: SparkSession, model: RiskModel, folder: str, name: str) ->
     The description is written last, so a save that was stopped leaves no model that would load.
     """
     path, ensembles = _model_path(folder, name), {}
-    description = _describe(model, name, ensembles)
+    description = _describe(model, name, ensembles) | {"trained_on": model.trained_on._asdict()}
     storage.write_parquet(_node_table(spark, ensembles), path)
     storage.write_text(spark, storage.join(path, _DESCRIPTION), json.dumps(description))
 
@@ -119,12 +121,23 @@ def is_saved(spark: SparkSession, folder: str, name: str) -> bool:
     return storage.exists(spark, storage.join(_model_path(folder, name), _DESCRIPTION))
 
 
+def _description(spark: SparkSession, folder: str, name: str) -> dict:
+    path = storage.join(_model_path(folder, name), _DESCRIPTION)
+    return json.loads(storage.read_text(spark, path)) if is_saved(spark, folder, name) else {}
+
+
+def feature_definition(spark: SparkSession, folder: str, name: str) -> FeatureDefinition:
+    """The features that a model takes, without loading it."""
+    return FeatureDefinition(**_description(spark, folder, name).get("trained_on", {}))
+
+
 def load_model(spark: SparkSession, folder: str, name: str = DEPLOYED) -> RiskModel:
     """The model saved under that name, or else the delivered forest of that name."""
-    if is_saved(spark, folder, name):
-        path = _model_path(folder, name)
-        description = json.loads(storage.read_text(spark, storage.join(path, _DESCRIPTION)))
-        return _restore(description, spark.read.schema(schemas.ddl(_NODES)).parquet(path))
+    if description := _description(spark, folder, name):
+        nodes = spark.read.schema(schemas.ddl(_NODES)).parquet(_model_path(folder, name))
+        model = _restore(description, nodes)
+        model.trained_on = feature_definition(spark, folder, name)
+        return model
     if storage.exists(spark, table_path(folder, "model_nodes")):
         delivered = read_forests(spark, folder, name)
         if name in delivered:

@@ -59,6 +59,12 @@ class TreeModel(RiskModel):
         """The model's ``output`` when nothing is known about an enrollment."""
         return sum(map(tree_math.expected_value, self.trees)) / self._divisor
 
+    def thresholds(self, column: str) -> np.ndarray:
+        """The distinct values at which the trees split a numeric feature column."""
+        inputs = [no for no, own in enumerate(self.encoding.inputs) if own.source_column == column]
+        splits = [t.threshold[(t.left != t.right) & np.isin(t.feature, inputs)] for t in self.trees]
+        return np.unique(np.concatenate(splits))
+
     def output(self) -> Column:
         """What Shapley values explain: the risk of a forest, the log odds of boosted trees."""
         trees, divisor = self._shared_trees, self._divisor

@@ -75,6 +75,41 @@ def _resource_type_words(vle: DataFrame, types: Sequence[str]) -> DataFrame:
     return vle.groupBy("id_site").agg(*words)
 
 
+def term_and_early_totals(clicks: DataFrame, vle: DataFrame, cutoff: int) -> DataFrame:
+    """Whole-term clicks and active days beside the ``click_totals`` of a cutoff, in one pass.
+
+    All words are words of days here, so the distinct resources are not counted and stay null.
+    """
+    day, by = F.col("date"), f"_by{cutoff}"
+    early_day = F.when(day <= cutoff, day)
+    type_words = _resource_type_words(vle, activity_types(vle))
+    types = type_words.columns[1:]
+    rows = clicks.withColumn("id_site", F.when(day <= cutoff, F.col("id_site")))
+    words = (
+        join_lookup(rows, type_words, "id_site", "left")
+        .groupBy(*KEY, word_of(day))
+        .agg(
+            F.bit_or(bit_of(day)).alias("days"),
+            F.bit_or(bit_of(early_day)).alias("early_days"),
+            F.sum("sum_click").alias("clicks"),
+            F.sum(F.when(day <= cutoff, F.col("sum_click"))).alias("early_clicks"),
+            F.min(early_day).alias("first"),
+            F.max(early_day).alias("last"),
+            *(F.bit_or(name).alias(name) for name in types),
+        )
+    )
+    return words.groupBy(*KEY).agg(
+        F.sum("clicks").alias("total_clicks"),
+        F.sum(F.bit_count("days")).alias("active_days"),
+        F.sum("early_clicks").alias(f"clicks{by}"),
+        F.min("first").alias(f"first{by}"),
+        F.max("last").alias(f"last{by}"),
+        F.sum(F.bit_count("early_days")).alias(f"days{by}"),
+        F.lit(None).cast("long").alias(f"resources{by}"),
+        sum(F.zeroifnull(F.bit_count(F.bit_or(name))) for name in types).alias(f"types{by}"),
+    )
+
+
 def activity_words(
     clicks: DataFrame, vle: DataFrame, cutoffs: Sequence[int], types: Sequence[str] | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import ratio_or_zero
 from cohortlens.functions.risk import flagged
+from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.ordering import rank_summary, running_totals, whole_groups
 from cohortlens.sources import storage
 from cohortlens.spec import DECISION_THRESHOLD, LABEL, RISK
@@ -69,6 +70,27 @@ def _areas() -> list[Column]:
     ]
 
 
+def with_curve_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row its score's point on the ROC and precision-recall curves, and both areas."""
+    steps = storage.materialize(_score_steps(scored, by).withColumn("_group", F.struct(*by)))
+    areas = storage.materialize(steps.groupBy("_group").agg(*_areas()))
+    tp, fp = F.col("pos_so_far"), F.col("neg_so_far")
+    points = join_lookup(steps, areas, "_group").select(
+        "_group",
+        F.col("threshold").alias(RISK),
+        tp.alias("tp"),
+        fp.alias("fp"),
+        F.try_divide(tp, "pos_total").alias("tpr"),
+        F.try_divide(fp, "neg_total").alias("fpr"),
+        (tp / (tp + fp)).alias("precision"),
+        "roc_auc",
+        "pr_auc",
+    )
+    # Many rows can share a score. Both sides come straight from a shuffle, so Spark splits it.
+    joined = scored.withColumn("_group", F.struct(*by)).join(points, ["_group", RISK])
+    return joined.select(*scored.columns, *points.columns[2:])
+
+
 def evaluate(
     scored: DataFrame,
     by: Sequence[str] = (),

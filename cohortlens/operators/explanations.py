@@ -4,6 +4,7 @@ An enrollment's contributions stay together in one array until they have to be r
 its strongest ones needs no shuffle.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,19 +18,26 @@ from cohortlens.operators.ordering import rank_summary
 from cohortlens.sources import storage
 from cohortlens.spec import KEY
 
+DRIVERS = "array<struct<shap_value: double, feature: string>>"
 DRIVERS_PER_ENROLLMENT = 6
 FEATURES_PER_CHART = 15
 
+# Laying out the paths of a model costs a task about as much as explaining this many rows.
+MIN_ROWS_PER_TASK = 250
 
-def explain(features: DataFrame, model: TreeModel) -> DataFrame:
+
+def explain(features: DataFrame, model: TreeModel, expected_rows: int | None = None) -> DataFrame:
     """Add the arrays ``feature_values`` and ``shap_values``, in the order of the model's inputs.
 
-    Explaining a row costs far more than moving it, so rows are first spread over all task slots.
+    Explaining a row costs far more than moving it, so rows are first spread over all task slots,
+    or over as few as the ``expected_rows`` keep busy.
     """
     if not isinstance(model, TreeModel):
         raise ValueError(f"only trees can be explained, not a {type(model).__name__}")
-    spread = features.repartition(task_slots(features.sparkSession), *KEY)
-    return spread.withColumns(
+    tasks = task_slots(features.sparkSession)
+    if expected_rows:
+        tasks = min(tasks, math.ceil(expected_rows / MIN_ROWS_PER_TASK))
+    return features.repartition(tasks, *KEY).withColumns(
         {"feature_values": model.encoding.values(), "shap_values": model.shapley_values()}
     )
 
@@ -61,10 +69,13 @@ def with_drivers(explained: DataFrame, model: TreeModel, n: int) -> DataFrame:
 
 
 def driver_rows(df: DataFrame, keep: Sequence[str], rank: str = "driver_rank") -> DataFrame:
-    """One row per pair in ``drivers``, numbered from 1, with the effect in words."""
+    """One row per pair in ``drivers``, numbered from 1, with the effect in words.
+
+    A row without drivers stays, numbered 0.
+    """
     return df.select(*keep, F.posexplode_outer("drivers").alias("_no", "_pair")).select(
         *keep,
-        (F.col("_no") + 1).alias(rank),
+        F.zeroifnull(F.col("_no") + 1).alias(rank),
         "_pair.feature",
         "_pair.shap_value",
         effect_direction(F.col("_pair.shap_value")).alias("direction"),

@@ -11,10 +11,19 @@ from pyspark.sql import functions as F
 from cohortlens.functions.risk import at_risk
 from cohortlens.operators import clicks, submissions
 from cohortlens.sources.tables import RawTables
-from cohortlens.spec import DEMOGRAPHICS, EARLY_CUTOFF, KEY, LABEL, WEEKLY_CUTOFFS
+from cohortlens.spec import (
+    DEMOGRAPHICS,
+    EARLY_CUTOFF,
+    KEY,
+    LABEL,
+    WEEKLY_CUTOFFS,
+    FeatureDefinition,
+)
 
 ENROLLMENT_COLUMNS = (*KEY, "final_result", LABEL, *DEMOGRAPHICS)
 
+_TERM_COUNTS = ["n_assessments", "late_submission_count", "total_clicks", "active_days"]
+
 
 def labelled(student_info: DataFrame) -> DataFrame:
     """The enrollments with their ``at_risk`` label."""
@@ -41,7 +50,7 @@ def term_table(
         student_info,
         submissions.term_submission_totals(handed_in),
         clicks.term_click_totals(student_vle),
-    ).fillna(0, ["n_assessments", "late_submission_count", "total_clicks", "active_days"])
+    ).fillna(0, _TERM_COUNTS)
 
 
 def activity_features(cutoff: int, leak_free: bool = False) -> list[Column]:
@@ -86,6 +95,28 @@ def feature_snapshots(
     return totals.select(*ENROLLMENT_COLUMNS, F.inline(F.array(*snapshots)))
 
 
+def defined_features(raw: RawTables, definition: FeatureDefinition) -> DataFrame:
+    """The ``early_features`` that a model with this definition takes."""
+    return early_features(raw, definition.cutoff, leak_free=definition.leak_free)
+
+
+def weekly_snapshots(raw: RawTables, definition: FeatureDefinition) -> DataFrame:
+    """The ``feature_snapshots`` of the weeks up to the definition's cutoff."""
+    return feature_snapshots(raw, definition.weekly_cutoffs, leak_free=definition.leak_free)
+
+
+def term_and_early_measures(raw: RawTables, cutoff: int = EARLY_CUTOFF) -> DataFrame:
+    """Whole-term measures beside the early features but distinct resources, reading tables once."""
+    handed_in = submissions.with_due_dates(raw.student_assessment, raw.assessments)
+    totals = with_activity(
+        raw.student_info,
+        clicks.term_and_early_totals(raw.student_vle, raw.vle, cutoff),
+        submissions.term_and_early_totals(handed_in, cutoff),
+    )
+    rows = totals.select(*KEY, LABEL, "mean_score", *_TERM_COUNTS, *activity_features(cutoff))
+    return rows.fillna(0, _TERM_COUNTS).drop("early_unique_resources")
+
+
 def clicks_and_scores(
     student_info: DataFrame,
     student_vle: DataFrame,

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.execution import estimated_bytes
+from cohortlens.sources import storage
 from cohortlens.sources.tables import RawTables
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_IDS = 1_000_000
 LOOKUP_COPIES = 32
 
 
@@ -40,12 +42,12 @@ def narrowed_to_students(raw: RawTables, wanted: DataFrame) -> RawTables:
 
     This only saves work. The caller still has to pick its rows from what is built on the result.
     """
-    students = wanted.select("id_student")
-    if estimated_bytes(students) > MAX_BROADCAST_BYTES:
+    students = wanted.select("id_student").distinct()
+    if students.count() > MAX_BROADCAST_IDS:
         return raw
 
     def narrowed(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(students.distinct()), "id_student", "left_semi")
+        return df.join(F.broadcast(students), "id_student", "left_semi")
 
     return raw._replace(
         student_info=narrowed(raw.student_info),
@@ -54,6 +56,12 @@ def narrowed_to_students(raw: RawTables, wanted: DataFrame) -> RawTables:
     )
 
 
+def narrowed_to_sample(raw: RawTables, sample: DataFrame) -> RawTables:
+    """The tables with a sample of ``student_info`` as the only enrollments."""
+    sample = storage.checkpoint(sample)
+    return narrowed_to_students(raw, sample)._replace(student_info=sample)
+
+
 def in_presentations_of(enrollments: DataFrame) -> Column:
     """A filter that keeps at least the presentations of these enrollments.
 

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.execution import task_slots
+from cohortlens.functions.risk import shown_tier
 from cohortlens.models.base import RiskModel
 from cohortlens.models.trees import TreeModel
 from cohortlens.operators import explanations
 from cohortlens.operators.ordering import top_rows, top_rows_per_group
-from cohortlens.operators.scoring import score
+from cohortlens.sources import storage
 from cohortlens.spec import KEY, RISK
 
 SHORTLIST_SIZE = 10
@@ -83,13 +84,35 @@ def answer_requests(
 
 def with_risk_and_drivers(
     features: DataFrame,
-    model: TreeModel,
+    model: RiskModel,
     n_drivers: int = explanations.DRIVERS_PER_ENROLLMENT,
     scoring_model: RiskModel | None = None,
 ) -> DataFrame:
-    """Add each enrollment's risk, tier and array of strongest ``drivers``.
+    """Add each enrollment's risk, tier and array of strongest ``drivers``, null without trees.
 
     A ``scoring_model``, such as the calibrated form of ``model``, replaces it for the risk alone.
     """
-    scored = score(explanations.explain(features, model), scoring_model or model)
-    return explanations.with_drivers(scored, model, n_drivers)
+    if isinstance(model, TreeModel):
+        rows = explanations.with_drivers(explanations.explain(features, model), model, n_drivers)
+    else:
+        rows = features.withColumn("drivers", F.lit(None).cast(explanations.DRIVERS))
+    return (scoring_model or model).transform(rows).withColumn("risk_tier", shown_tier(F.col(RISK)))
+
+
+def look_up(
+    requests: DataFrame,
+    features: DataFrame,
+    model: RiskModel,
+    n_drivers: int = explanations.DRIVERS_PER_ENROLLMENT,
+    scoring_model: RiskModel | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """One row per request, matched enrollment and driver; and the requests that match nothing."""
+
+    def answer(matches: DataFrame) -> DataFrame:
+        return with_risk_and_drivers(matches, model, n_drivers, scoring_model)
+
+    keep = ["request_id", *LISTED_COLUMNS]
+    answers = answer_requests(requests, features, answer).select(*keep, "drivers")
+    answers, matched = storage.materialize(answers), F.isnotnull("id_student")
+    unmatched = requests.join(answers.where(~matched), "request_id", "left_semi")
+    return explanations.driver_rows(answers.where(matched), keep), unmatched

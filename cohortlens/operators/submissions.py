@@ -25,14 +25,33 @@ def with_due_dates(student_assessment: DataFrame, assessments: DataFrame) -> Dat
     )
 
 
-def term_submission_totals(submissions: DataFrame) -> DataFrame:
-    """Per enrollment with dated submissions, over the whole term. Works on streams too."""
-    return submissions.groupBy(*KEY).agg(
+def _term_measures() -> list[Column]:
+    return [
         F.avg("score").alias("mean_score"),
         F.count("score").alias("n_assessments"),
         F.sum("late").alias("late_submission_count"),
         F.avg("date_submitted").alias("avg_days_to_submit"),
-    )
+    ]
+
+
+def _early_measures(cutoff: int, leak_free: bool = False) -> list[Column]:
+    sent_on, due_on, score = F.col("date_submitted"), F.col("due_day"), F.col("score")
+    due_from = F.greatest(due_on, sent_on) if leak_free else due_on
+    due, sent = due_on.isNotNull() & (due_from <= cutoff), sent_on <= cutoff
+    due_score, sent_score = F.when(due, score), F.when(sent, score)
+    return [
+        F.count_if(due).alias(f"due_by{cutoff}"),
+        F.count(due_score).alias(f"due_marks_by{cutoff}"),
+        F.sum(due_score).alias(f"due_points_by{cutoff}"),
+        F.sum(F.when(due, F.col("late"))).alias(f"late_by{cutoff}"),
+        F.count(sent_score).alias(f"sent_marks_by{cutoff}"),
+        F.sum(sent_score).alias(f"sent_points_by{cutoff}"),
+    ]
+
+
+def term_submission_totals(submissions: DataFrame) -> DataFrame:
+    """Per enrollment with dated submissions, over the whole term. Works on streams too."""
+    return submissions.groupBy(*KEY).agg(*_term_measures())
 
 
 def submission_totals(
@@ -43,24 +62,16 @@ def submission_totals(
     By default work counts as due even if it is sent after the cutoff; ``leak_free`` rules that
     out. Totals of different parts of the submissions add up through ``merge_totals``.
     """
-    sent_on, due_on, score = F.col("date_submitted"), F.col("due_day"), F.col("score")
-    due_from = F.greatest(due_on, sent_on) if leak_free else due_on
-    known_from = sent_on if leak_free else F.least(due_on, sent_on)
-    totals = []
-    for cutoff in cutoffs:
-        due, sent = due_on.isNotNull() & (due_from <= cutoff), sent_on <= cutoff
-        due_score, sent_score = F.when(due, score), F.when(sent, score)
-        totals += [
-            F.count_if(due).alias(f"due_by{cutoff}"),
-            F.count(due_score).alias(f"due_marks_by{cutoff}"),
-            F.sum(due_score).alias(f"due_points_by{cutoff}"),
-            F.sum(F.when(due, F.col("late"))).alias(f"late_by{cutoff}"),
-            F.count(sent_score).alias(f"sent_marks_by{cutoff}"),
-            F.sum(sent_score).alias(f"sent_points_by{cutoff}"),
-        ]
+    known_from = F.col("date_submitted") if leak_free else F.least("due_day", "date_submitted")
+    totals = [total for cutoff in cutoffs for total in _early_measures(cutoff, leak_free)]
     return submissions.where(known_from <= max(cutoffs)).groupBy(*KEY).agg(*totals)
 
 
+def term_and_early_totals(submissions: DataFrame, cutoff: int) -> DataFrame:
+    """``term_submission_totals`` and ``submission_totals`` side by side, in one pass."""
+    return submissions.groupBy(*KEY).agg(*_term_measures(), *_early_measures(cutoff))
+
+
 def merge_totals(totals: DataFrame) -> DataFrame:
     """Add up the rows of ``submission_totals`` that describe the same enrollment."""
     measures = [column for column in totals.columns if column not in KEY]

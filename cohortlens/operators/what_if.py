@@ -1,14 +1,16 @@
 """How risk would change if an intervention moved the features that an advisor can influence."""
 
+import json
 from collections.abc import Mapping
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.execution import collect_bounded, spread_if_small
+from cohortlens.execution import collect_bounded, spread_if_small, task_slots
 from cohortlens.functions.numeric import clamp
-from cohortlens.functions.risk import risk_tier
+from cohortlens.functions.risk import shown_tier
 from cohortlens.functions.text import string_array
 from cohortlens.models.base import RiskModel
 from cohortlens.models.trees import TreeModel
@@ -17,14 +19,10 @@ from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.ordering import rank_summary
 from cohortlens.operators.outreach import answer_requests
 from cohortlens.sources import storage
-from cohortlens.spec import ACTIONABLE_INPUTS, EARLY_CUTOFF, KEY
-
-# Scores and recency have natural upper ends. Counts end at the cohort's 99th percentile.
-NATURAL_HIGHS = {
-    "early_mean_score": 100.0,
-    "early_submit_mean_score": 100.0,
-    "days_since_last_login": float(EARLY_CUTOFF),
-}
+from cohortlens.spec import ACTIONABLE_INPUTS, EARLY_CUTOFF, HIGH_RISK, KEY
+
+# Scores end at full marks and recency at the cutoff. Counts end at the cohort's 99th percentile.
+SCORE_HIGHS = {"early_mean_score": 100.0, "early_submit_mean_score": 100.0}
 COUNT_HIGH_LEVEL = 0.99
 
 # Counts move in half steps unless their range reaches beyond this.
@@ -33,18 +31,22 @@ FINE_STEP_LIMIT = 20
 DRIVERS_PER_SCENARIO = 8
 MAX_SCENARIOS = 10_000
 
+COMPARISON = ("old_risk", "new_risk", "risk_delta", "old_tier", "new_tier", "tier_changed")
+
 
 class Limits(NamedTuple):
-    """The range of an actionable feature, and the value that stands in for a missing one."""
+    """The range and step of an actionable feature, and what stands in for a missing value."""
 
     low: float
     high: float
+    step: float
     median: float
 
 
-def feature_ranges(features: DataFrame) -> DataFrame:
+def feature_ranges(features: DataFrame, cutoff: int = EARLY_CUTOFF) -> DataFrame:
     """Per actionable feature: the range and step of a realistic change, and the cohort's median."""
-    natural_highs = F.map_from_arrays(string_array(NATURAL_HIGHS), F.lit([*NATURAL_HIGHS.values()]))
+    highs = SCORE_HIGHS | {"days_since_last_login": float(cutoff)}
+    natural_highs = F.map_from_arrays(string_array(highs), F.lit([*highs.values()]))
     natural_high = F.try_element_at(natural_highs, "feature")
     cohort_high = F.greatest(quantiles.quantile(COUNT_HIGH_LEVEL), F.lit(1.0))
     coarse = natural_high.isNotNull() | (cohort_high > FINE_STEP_LIMIT)
@@ -64,10 +66,9 @@ def feature_ranges(features: DataFrame) -> DataFrame:
     )
 
 
-def cohort_limits(features: DataFrame) -> dict[str, Limits]:
-    """``feature_ranges`` as parameters: three numbers for each of the nine actionable features."""
-    ranges = feature_ranges(features).collect()
-    return {row.feature: Limits(row.range_low, row.range_high, row.median) for row in ranges}
+def cohort_limits(features: DataFrame, cutoff: int = EARLY_CUTOFF) -> dict[str, Limits]:
+    """``feature_ranges`` as parameters: four numbers for each of the nine actionable features."""
+    return {name: Limits(*numbers) for name, *numbers in feature_ranges(features, cutoff).collect()}
 
 
 def baseline(features: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
@@ -75,7 +76,7 @@ def baseline(features: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
     return features.withColumns(
         {
             name: clamp(F.coalesce(F.col(name).cast("double"), F.lit(median)), low, high)
-            for name, (low, high, median) in limits.items()
+            for name, (low, high, _, median) in limits.items()
         }
     )
 
@@ -108,32 +109,29 @@ def _apply(rows: DataFrame, valid: DataFrame, limits: Mapping[str, Limits]) -> D
     return baseline(overridden.drop("overrides"), limits)
 
 
+def _compared(rows: DataFrame) -> DataFrame:
+    """Add the rest of the ``COMPARISON`` to ``old_risk`` and ``new_risk``."""
+    old, new = F.col("old_risk"), F.col("new_risk")
+    tiers = {"old_tier": shown_tier(old), "new_tier": shown_tier(new)}
+    compared = rows.withColumns({"risk_delta": new - old, **tiers})
+    return compared.withColumn("tier_changed", F.col("old_tier") != F.col("new_tier"))
+
+
 def rescore(features: DataFrame, scenarios: DataFrame, model: RiskModel) -> DataFrame:
     """Old and new risk and tier of every enrollment under every valid scenario.
 
     The new risk starts from the ``baseline``, so even a scenario that sets nothing can change it.
     """
     features = storage.materialize(features)
-    valid, limits = valid_scenarios(scenarios), cohort_limits(features)
+    valid, limits = valid_scenarios(scenarios), cohort_limits(features, model.trained_on.cutoff)
     names = collect_bounded(valid.select("scenario_name"), MAX_SCENARIOS, "scenarios")
     under_each = (
         spread_if_small(features, *KEY)
         .withColumn("old_risk", model.risk())
         .withColumn("scenario_name", F.explode(string_array(name for (name,) in names)))
     )
-    old_risk, new_risk = F.col("old_risk"), F.col("new_risk")
-    return (
-        _apply(under_each, valid, limits)
-        .select("scenario_name", *KEY, old_risk, model.risk().alias("new_risk"))
-        .withColumns(
-            {
-                "risk_delta": new_risk - old_risk,
-                "old_tier": risk_tier(old_risk),
-                "new_tier": risk_tier(new_risk),
-            }
-        )
-        .withColumn("tier_changed", F.col("old_tier") != F.col("new_tier"))
-    )
+    changed = _apply(under_each, valid, limits).withColumn("new_risk", model.risk())
+    return _compared(changed).select("scenario_name", *KEY, *COMPARISON)
 
 
 def impact_by_module(rescored: DataFrame) -> DataFrame:
@@ -158,18 +156,68 @@ def drivers_after(
     scenarios: DataFrame,
     model: TreeModel,
     n_drivers: int = DRIVERS_PER_SCENARIO,
+    scoring_model: RiskModel | None = None,
 ) -> DataFrame:
-    """For requests with a valid scenario: the new risk and its main drivers, by signed value."""
+    """For requests with a valid scenario: the new risk and its main drivers, by signed value.
+
+    With a ``scoring_model`` the whole ``COMPARISON`` is shown, from that model's risks. Where it
+    gives none, as a calibration without rows does, those of ``model`` stand.
+    """
     features = storage.materialize(features)
-    valid, limits = valid_scenarios(scenarios), cohort_limits(features)
+    valid, limits = valid_scenarios(scenarios), cohort_limits(features, model.trained_on.cutoff)
+    risk = F.coalesce(scoring_model.risk(), model.risk()) if scoring_model else model.risk()
 
     def answer(matches: DataFrame) -> DataFrame:
-        explained = explanations.explain(_apply(matches, valid, limits), model)
+        changed = _apply(matches.withColumn("old_risk", risk), valid, limits)
+        explained = explanations.explain(changed, model)
         strongest = explanations.with_drivers(explained, model, n_drivers)
-        return strongest.withColumns({"new_risk": model.risk(), "drivers": F.sort_array("drivers")})
+        return strongest.withColumns({"new_risk": risk, "drivers": F.sort_array("drivers")})
 
     with_scenario = requests.where(F.isnotnull("scenario_name"))
     answers = answer_requests(with_scenario, features, answer, ["scenario_name"])
-    keep = ["request_id", *KEY, "scenario_name", "new_risk"]
-    matched = answers.where(F.isnotnull("id_student"))
+    keep = ["request_id", *KEY, "scenario_name", *(COMPARISON if scoring_model else ["new_risk"])]
+    matched = _compared(answers.where(F.isnotnull("id_student")))
     return explanations.driver_rows(matched, keep, "display_order")
+
+
+def _level_stretches(model: TreeModel, feature: str, limits: Limits) -> list[list[float]]:
+    """The first and last step of a feature's range between each two thresholds of the trees."""
+    low, high, step, _ = limits
+    last = round((high - low) / step)
+    ends = np.floor((model.thresholds(feature) - low) / step)
+    ends = np.union1d(ends[(ends >= 0) & (ends < last)], [last])
+    return (low + step * np.column_stack([np.append(0, ends[:-1] + 1), ends])).tolist()
+
+
+def smallest_changes(features: DataFrame, model: TreeModel) -> DataFrame:
+    """Per High-tier enrollment and actionable feature, the least change that leaves the tier.
+
+    Changes start from the ``baseline`` and move one feature along the steps of its range.
+    ``new_value`` is the nearest that works, ties going to the lower risk and then the lower value,
+    or null; ``lowest_risk`` is the best that the feature can do. The risk only changes at the
+    trees' thresholds, so of the steps between two of them just the nearest is scored.
+    """
+    if not isinstance(model, TreeModel):
+        raise ValueError(f"only trees can be searched for changes, not a {type(model).__name__}")
+    features = storage.materialize(features)
+    limits = cohort_limits(features, model.trained_on.cutoff)
+    stretches = {name: _level_stretches(model, name, own) for name, own in limits.items()}
+    per_feature = F.from_json(F.lit(json.dumps(stretches)), "map<string, array<array<double>>>")
+
+    feature, current, value, risk = map(F.col, ("feature", "current_value", "value", "risk"))
+    nearest = F.transform("stretches", lambda ends: clamp(current, ends[0], ends[1]))
+    high_tier = features.withColumn("old_risk", model.risk()).where(F.col("old_risk") >= HIGH_RISK)
+    tried = (
+        baseline(high_tier.repartition(task_slots(features.sparkSession), *KEY), limits)
+        .select("*", F.explode(per_feature).alias("feature", "stretches"))
+        .withColumn("current_value", F.coalesce(*(F.when(feature == n, F.col(n)) for n in limits)))
+        .withColumn("value", F.explode_outer(F.array_union(nearest, F.array(current))))
+        .withColumns({n: F.when(feature == n, value).otherwise(F.col(n)) for n in limits})
+        .withColumn("risk", model.risk())
+    )
+    best = F.min(F.when(risk < HIGH_RISK, F.struct(F.abs(value - current), risk, value)))
+    return tried.groupBy(*KEY, "feature", "old_risk", "current_value").agg(
+        best["value"].alias("new_value"),
+        best["risk"].alias("new_risk"),
+        F.min(risk).alias("lowest_risk"),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import cohort, distributions, features, quantiles, sampling
 from cohortlens.plans import inputs
-from cohortlens.sources.tables import read_table, read_tables, read_term_tables
+from cohortlens.sources.tables import read_raw_tables, read_table, read_tables, read_term_tables
 from cohortlens.spec import KEY, LABEL, NUMERIC_INPUTS
 
 DEMOGRAPHIC_ATTRIBUTES = ("gender", "highest_education", "age_band", "disability", "imd_band")
@@ -68,8 +68,7 @@ def density_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and spread of whole-term and early measures, by outcome."""
-    term = inputs.term_table(spark, data_dir).select(*KEY, *TERM_MEASURES)
-    both = inputs.early_features(spark, data_dir).join(term, list(KEY))
+    both = features.term_and_early_measures(read_raw_tables(spark, data_dir))
     return distributions.summary_by_class(both, TERM_MEASURES + EARLY_MEASURES)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.execution import concurrently, spread_if_small
+from cohortlens.jobs.preparation import build_early_features
 from cohortlens.jobs.scoring import features_and_model
 from cohortlens.models.base import RiskModel
 from cohortlens.models.store import read_forests
@@ -18,6 +19,13 @@ def output_folder(spark: SparkSession) -> str:
     return storage.scratch_folder(spark, "output")
 
 
+def folder_with_features(spark: SparkSession, data_dir: str) -> str:
+    """A new output folder that holds the published features."""
+    output_dir = output_folder(spark)
+    build_early_features(spark, data_dir, output_dir)
+    return output_dir
+
+
 def enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrollments with their label."""
     return features.labelled(read_table(spark, data_dir, "student_info"))
@@ -40,7 +48,7 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features after weeks one, two and three, scored by the deployed model."""
-    return scoring.score(*features_and_model(spark, data_dir, build=features.feature_snapshots))
+    return scoring.score(*features_and_model(spark, data_dir, build=features.weekly_snapshots))
 
 
 def scored_by_each_model(

@@ -21,7 +21,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, table in read_raw_tables(spark, data_dir)._asdict().items()
     ]
     concurrently(spark, exports)
-    return raw_load.load_raw_tables(spark, raw_dir, table_dir, multiline_events=True)
+    return raw_load.load_raw_tables(spark, raw_dir, table_dir)
 
 
 def feedback_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

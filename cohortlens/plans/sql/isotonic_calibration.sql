@@ -1,24 +1,4 @@
--- The fit at a score is the greatest, over all starts, of the least mean of a span that covers it.
-WITH cohort AS MATERIALIZED $score_cohort,
-steps AS (
-    SELECT risk_probability AS knot, count(*) AS n, sum(at_risk)::BIGINT AS y,
-           sum(n) OVER (ORDER BY knot)::BIGINT AS n_through,
-           sum(y) OVER (ORDER BY knot)::BIGINT AS y_through
-    FROM cohort
-    WHERE code_presentation < (SELECT max(code_presentation) FROM student_info)
-    GROUP BY knot
-),
-spans AS (
-    SELECT b.knot,
-           min((b.y_through - a.y_through + a.y) / (b.n_through - a.n_through + a.n))
-               OVER (PARTITION BY a.knot ORDER BY b.knot DESC) AS least_mean
-    FROM steps AS a JOIN steps AS b ON a.knot <= b.knot
-),
-fit AS (SELECT knot, max(least_mean) AS level FROM spans GROUP BY knot)
-SELECT code_module, code_presentation, id_student, at_risk, risk_probability,
-       coalesce(lo.level + (hi.level - lo.level) * (risk_probability - lo.knot)
-                           / nullif(hi.knot - lo.knot, 0),
-                lo.level, hi.level) AS calibrated_probability
-FROM cohort
-ASOF LEFT JOIN fit AS lo ON risk_probability >= lo.knot
-ASOF LEFT JOIN fit AS hi ON risk_probability <= hi.knot
+WITH raw_scores AS MATERIALIZED (
+    SELECT code_module, code_presentation, id_student, at_risk, risk_probability FROM $score_cohort
+)
+SELECT * FROM $calibrated_scores

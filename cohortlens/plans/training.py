@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.execution import concurrently
-from cohortlens.jobs import preparation, training
+from cohortlens.jobs import training
 from cohortlens.jobs.workspace import Workspace
 from cohortlens.models import encoding
 from cohortlens.models.calibrated import cross_calibrate
@@ -53,36 +53,42 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.impute(rows, quantiles.medians(earlier_presentations(rows), NUMERIC_INPUTS))
 
 
-def _prepared_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new output folder that holds the published features."""
-    output_dir = inputs.output_folder(spark)
-    preparation.build_early_features(spark, data_dir, output_dir)
-    return output_dir
-
-
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the linear baseline, and score every enrollment with it."""
-    return training.train_model(spark, _prepared_folder(spark, data_dir), "logistic_regression")
+    folder = inputs.folder_with_features(spark, data_dir)
+    return training.train_model(spark, folder, "logistic_regression")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the random forest, and score every enrollment with it."""
-    return training.train_model(spark, _prepared_folder(spark, data_dir), "random_forest")
+    folder = inputs.folder_with_features(spark, data_dir)
+    return training.train_model(spark, folder, "random_forest")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the boosted trees, and score every enrollment with them."""
-    return training.train_model(spark, _prepared_folder(spark, data_dir), "boosted_trees")
+    folder = inputs.folder_with_features(spark, data_dir)
+    return training.train_model(spark, folder, "boosted_trees")
 
 
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of all three models, with the best on held-out enrollments marked and saved."""
-    return training.select_model(spark, _prepared_folder(spark, data_dir))
+    return training.select_model(spark, inputs.folder_with_features(spark, data_dir))
+
+
+def evaluate_holdout_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out scores of the three models and a constant baseline, each with its curve point."""
+    return training.evaluate_models(spark, inputs.folder_with_features(spark, data_dir))
+
+
+def backtest_by_presentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each presentation scored by a forest fitted on the earlier ones, and how well that ranks."""
+    return training.backtest(spark, inputs.folder_with_features(spark, data_dir))
 
 
 def calibrate_and_sweep_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enrollment's risk from the raw forest and from its cross-validated calibrated form."""
-    return training.calibrate(spark, _prepared_folder(spark, data_dir))
+    return training.calibrate(spark, inputs.folder_with_features(spark, data_dir))
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:

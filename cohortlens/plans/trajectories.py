@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.jobs.scoring import track_risk
+from cohortlens.jobs.scoring import features_and_model, track_risk
 from cohortlens.operators import trajectory
+from cohortlens.operators.features import weekly_snapshots
+from cohortlens.operators.joins import narrowed_to_sample
 from cohortlens.operators.sampling import seeded_sample
+from cohortlens.operators.scoring import score
 from cohortlens.plans import inputs
+from cohortlens.sources.tables import RawTables
+from cohortlens.spec import FeatureDefinition
 
 LINES_PER_CHART = 40
 
@@ -22,7 +27,12 @@ def trajectory_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trajectory_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 40 trajectories, as many as a line chart can show."""
-    return seeded_sample(trajectory_wide(spark, data_dir), LINES_PER_CHART)
+
+    def of_sample(raw: RawTables, definition: FeatureDefinition) -> DataFrame:
+        sample = seeded_sample(raw.student_info.dropna(subset="final_result"), LINES_PER_CHART)
+        return weekly_snapshots(narrowed_to_sample(raw, sample), definition)
+
+    return trajectory.wide_form(score(*features_and_model(spark, data_dir, build=of_sample)))
 
 
 def trajectory_mix(spark: SparkSession, data_dir: str) -> DataFrame:

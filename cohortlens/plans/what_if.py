@@ -39,3 +39,8 @@ def what_if_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     features, model = features_and_model(spark, data_dir)
     requests, scenarios = read_tables(spark, data_dir, "advisor_requests", "scenarios")
     return what_if.drivers_after(requests, features, scenarios, model)
+
+
+def smallest_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per High-tier enrollment and actionable feature, the least change that leaves the tier."""
+    return what_if.smallest_changes(*features_and_model(spark, data_dir))

@@ -1,6 +1,7 @@
 """CSV as spreadsheets and dashboard tools exchange it: UTF-8, a header, doubled quotes."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.sources import schemas, storage
 
@@ -34,15 +35,16 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
 
     Null becomes an empty field and empty text a pair of quotes, so both read back unchanged.
     """
-    writer = df.write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).csv(path, "overwrite")
+    df.write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path, "overwrite")
     reader = _reader(df.sparkSession, multiline=True, keep_empty_text=True)
     return reader.schema(df.schema).csv(path)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether ``write_csv`` has finished writing the folder."""
-    return storage.exists(spark, storage.join(path, "_SUCCESS"))
+def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes. This scan is split between tasks like any text."""
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
+    return not spark.read.text(path).where(line.contains('"') & (quotes % 2 == 1)).isEmpty()
 
 
 def read_csv(
@@ -50,16 +52,19 @@ def read_csv(
     path: str,
     schema: schemas.Schema,
     *,
-    multiline: bool = True,
+    multiline: bool | None = None,
     keep_empty_text: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder, finding the declared columns by their header names.
 
     Other columns are ignored. A value that does not fit its type fails the job, and so does a
     folder whose files disagree about the header. Without ``multiline`` no field may hold a line
-    break, and in return one large file is read by many tasks.
+    break, and in return one large file is read by many tasks. By default a quick scan tells which
+    of the two the input needs.
     """
     storage.require(spark, path, "CSV input")
+    if multiline is None:
+        multiline = _has_quoted_line_break(spark, path)
     reader = _reader(spark, multiline, keep_empty_text)
     header = reader.csv(path).columns
     schemas.require_columns(header, schema, f"CSV input {path}")

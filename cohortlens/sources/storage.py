@@ -1,8 +1,10 @@
 """Folders on the cluster's file system, and intermediate results that survive a lost executor."""
 
+import re
 import tempfile
 import uuid
 from contextlib import closing
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,17 +57,26 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = join(parent, f"{purpose}-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder, which
+    lasts until the application exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="cohortlens-")
+        folder = _new_folder(spark, Path(tempfile.gettempdir()).as_uri(), "cohortlens")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -73,11 +84,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It lasts until the application exits."""
-    folder = join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    return _new_folder(spark, shared_folder(spark), purpose)
 
 
 def write_parquet(df: DataFrame, path: str, **options: str) -> DataFrame:

@@ -4,6 +4,8 @@ An *enrollment* is one student in one presentation (term) of a module (course).
 the start of the presentation and can be negative.
 """
 
+from typing import NamedTuple
+
 KEY = ("code_module", "code_presentation", "id_student")
 LABEL = "at_risk"
 RISK = "risk_probability"
@@ -65,3 +67,18 @@ MEDIUM_RISK = 0.4
 DECISION_THRESHOLD = 0.5
 
 SEED = 42
+
+
+class FeatureDefinition(NamedTuple):
+    """How early features are built. A model is only valid on the kind that it was trained on."""
+
+    cutoff: int = EARLY_CUTOFF
+    leak_free: bool = False
+
+    @property
+    def weekly_cutoffs(self) -> tuple[int, ...]:
+        """The ends of the weeks before the cutoff, and the cutoff."""
+        return (*range(7, self.cutoff, 7), self.cutoff)
+
+    def __str__(self) -> str:
+        return f"{'leak-free' if self.leak_free else 'default'} features up to day {self.cutoff}"
