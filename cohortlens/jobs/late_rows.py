@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +72,9 @@ class FeatureStore:
     def apply(self, delivery: int, raw: RawTables) -> None:
         """Merge in the clicks and submissions of ``raw``, whose other tables are complete.
 
-        The first delivery writes a row for every enrollment, and a later one only for those of
-        which it has early activity. The table's commit is the last step, so a stopped delivery can
-        be rerun and a completed one is ignored.
+        The first delivery writes a row for every enrollment. A later one does so for those of which
+        it has early activity, and for those that are new or changed in ``student_info``. The
+        commit is the last step, so a stopped delivery can be rerun and a completed one is ignored.
         """
         earlier = self._table.versions()
         if delivery in earlier:
@@ -82,7 +82,9 @@ class FeatureStore:
         enrollments = raw.student_info
         words, totals = self._reduce(raw, earlier, delivery)
         if earlier:
-            only_touched = _semi_join_with(words.select(*KEY).union(totals.select(*KEY)))
+            details = list(schemas.STUDENT_INFO)
+            unlisted = enrollments.select(details).subtract(self.read().select(details))
+            only_touched = _semi_join_with(words, totals, unlisted)
             all_words = self._with_earlier(words, "clicks", earlier)
             all_totals = self._with_earlier(totals, "submissions", earlier)
             enrollments = only_touched(enrollments)
@@ -107,8 +109,9 @@ class FeatureStore:
         self.apply(load_day, delivery)
 
 
-def _semi_join_with(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps only the rows of these enrollments."""
+def _semi_join_with(*tables: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps only the rows of the enrollments in these tables."""
+    keys = reduce(DataFrame.union, (table.select(*KEY) for table in tables))
     touched = storage.materialize(keys.distinct())
     could_match = in_presentations_of(touched)
     return lambda rows: rows.where(could_match).join(touched, list(KEY), "left_semi")

@@ -9,23 +9,27 @@ from cohortlens.streaming.sources import replay
 
 def stream_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early click features, after the whole click log has streamed in."""
-    files, per_batch = replay(spark, data_dir, "student_vle")
-    return jobs.follow_clicks(spark, files, data_dir, output_folder(spark), per_batch)
+    output_dir = output_folder(spark)
+    landing, per_batch = replay(spark, data_dir, "student_vle", output_dir)
+    return jobs.follow_clicks(spark, landing, data_dir, output_dir, per_batch)
 
 
 def stream_submission_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-term scores and late counts, after all submissions have streamed in."""
-    files, per_batch = replay(spark, data_dir, "student_assessment")
-    return jobs.follow_submissions(spark, files, data_dir, output_folder(spark), per_batch)
+    output_dir = output_folder(spark)
+    landing, per_batch = replay(spark, data_dir, "student_assessment", output_dir)
+    return jobs.follow_submissions(spark, landing, data_dir, output_dir, per_batch)
 
 
 def stream_accessibility_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accessibility flags per course and week, after all comments have streamed in."""
-    files, per_batch = replay(spark, data_dir, "feedback")
-    return jobs.follow_comments(spark, files, output_folder(spark), per_batch)
+    output_dir = output_folder(spark)
+    landing, per_batch = replay(spark, data_dir, "feedback", output_dir)
+    return jobs.follow_comments(spark, landing, output_dir, per_batch)
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enrollment's risk from the deployed model, after the click log has streamed in."""
-    files, per_batch = replay(spark, data_dir, "student_vle")
-    return jobs.follow_risk(spark, files, data_dir, output_folder(spark), per_batch)
+    output_dir = output_folder(spark)
+    landing, per_batch = replay(spark, data_dir, "student_vle", output_dir)
+    return jobs.follow_risk(spark, landing, data_dir, output_dir, per_batch)

@@ -1,6 +1,6 @@
 """A result table in plain Parquet that takes upserts, for clusters without a table format."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +18,8 @@ class KeyedTable:
     An upsert writes only its own rows, to the folder ``version=<n>``, and then a marker that makes
     them visible. A stopped upsert is therefore never seen, and can simply be repeated. Every so
     often a whole snapshot is written instead, which keeps reads short. Versions before the last
-    snapshot are no longer read and are left to the storage's retention rules.
+    snapshot are no longer read and are left to the storage's retention rules. Markers lie in one
+    folder per snapshot, and a hint names the last, so no listing grows with the table's age.
     """
 
     spark: SparkSession
@@ -27,9 +28,23 @@ class KeyedTable:
     key: Sequence[str]
     changes_per_snapshot: int = 16
 
-    def _commits(self) -> dict[int, str]:
-        markers = storage.list_names(self.spark, storage.join(self.folder, "_commits"))
-        return dict(sorted((int(no), kind) for no, kind in (name.split(".") for name in markers)))
+    def _marker_folder(self, snapshot: int | None) -> str:
+        name = "first" if snapshot is None else f"after-{snapshot}"
+        return storage.join(self.folder, "_commits", name)
+
+    @property
+    def _hint_path(self) -> str:
+        return storage.join(self.folder, "_commits", "last-snapshot")
+
+    def _commits_after(self, snapshot: int | None) -> Iterator[tuple[int, str]]:
+        """Versions and their kinds in order. A snapshot is the last marker of its folder."""
+        while True:
+            names = storage.list_names(self.spark, self._marker_folder(snapshot))
+            commits = sorted((int(no), kind) for no, kind in (name.split(".") for name in names))
+            yield from commits
+            if not commits or commits[-1][1] != _SNAPSHOT:
+                return
+            snapshot = commits[-1][0]
 
     def _path(self, version: int) -> str:
         return storage.join(self.folder, f"version={version}")
@@ -43,13 +58,24 @@ class KeyedTable:
 
     def versions(self) -> list[int]:
         """The versions that have been committed, oldest first."""
-        return list(self._commits())
+        return [version for version, _ in self._commits_after(None)]
 
     def _live_versions(self) -> list[int]:
-        """The last snapshot and the changes since."""
-        commits = self._commits()
-        start = max((no for no, kind in commits.items() if kind == _SNAPSHOT), default=0)
-        return [version for version in commits if version >= start]
+        """The last snapshot and the changes since. A hint that is old or lost only costs time."""
+        has_hint = storage.exists(self.spark, self._hint_path)
+        hint = storage.read_text(self.spark, self._hint_path) if has_hint else ""
+        live = [int(hint)] if hint else []
+        for version, kind in self._commits_after(live[0] if live else None):
+            live = [version] if kind == _SNAPSHOT else [*live, version]
+        return live
+
+    def latest(self) -> int | None:
+        """The last version that has been committed, if any."""
+        return max(self._live_versions(), default=None)
+
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that a committed version upserted, and all the others if it is a snapshot."""
+        return self._rows([version]).select(*self.schema)
 
     def read(self) -> DataFrame:
         """The table as of its latest committed version."""
@@ -66,10 +92,10 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert the rows or replace those with their keys. A committed version never changes."""
-        if version in self.versions():
-            return
         live = self._live_versions()
-        if live and version < live[-1]:
+        if live and version <= live[-1]:
+            if version in live or version in self.versions():
+                return
             raise ValueError(f"version {version} is older than the table's version {live[-1]}")
         rows = schemas.conform(rows, self.schema, "the rows to upsert")
         kind = _CHANGES if 0 < len(live) <= self.changes_per_snapshot else _SNAPSHOT
@@ -77,4 +103,12 @@ class KeyedTable:
             rows = storage.materialize(rows)
             rows = rows.unionByName(self._without(self.read(), rows))
         storage.write_parquet(rows, self._path(version))
-        storage.write_text(self.spark, storage.join(self.folder, "_commits", f"{version}.{kind}"))
+        markers = self._marker_folder(live[0] if live else None)
+        storage.write_text(self.spark, storage.join(markers, f"{version}.{kind}"))
+        if kind == _SNAPSHOT:
+            storage.write_text(self.spark, self._hint_path, str(version))
+
+    def upsert_next(self, rows: DataFrame) -> None:
+        """``upsert`` as a new version, for rows that do no harm if they are written twice."""
+        latest = self.latest()
+        self.upsert(rows, 0 if latest is None else latest + 1)

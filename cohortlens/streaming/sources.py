@@ -4,37 +4,50 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.execution import estimated_bytes
 from cohortlens.sources import schemas, storage
-from cohortlens.sources.tables import read_table, table_path
+from cohortlens.sources.tables import read_table
 
-REPLAY_BATCHES = 3
+MAX_BATCH_BYTES = 16 << 30
+MIN_REPLAY_BATCHES = 3
 MIN_FILES_PER_BATCH = 4
 
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder into which files with the declared schema of an input table are dropped."""
+    """Follow a folder into which files with the declared schema of an input table are dropped.
+
+    A batch takes at most ``files_per_batch`` files, or else about ``MAX_BATCH_BYTES``.
+    """
     storage.require(spark, folder, f"the landing folder for {name}")
     reader = spark.readStream.schema(schemas.ddl(schemas.INPUT_TABLES[name]))
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(folder)
 
 
 def replay(
-    spark: SparkSession, input_dir: str, name: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    input_dir: str,
+    name: str,
+    output_dir: str,
+    min_batches: int = MIN_REPLAY_BATCHES,
+    batch_bytes: int = MAX_BATCH_BYTES,
 ) -> tuple[str, int]:
-    """The folder and the files per batch that stream a stored table in about that many batches.
+    """Deliver a stored table to a landing folder; return that and the files to take per batch.
 
-    A table with enough files is read where it lies. A smaller one is first cut into more files,
-    and a stream from that copy cannot be resumed by a later application.
+    Whatever its files and types, the table is written once, with its declared types, into the
+    output folder. A later application finds it there, so a stream from it can be resumed. It takes
+    about ``min_batches`` batches, or as many more as keep each near ``batch_bytes``.
     """
-    table, folder = read_table(spark, input_dir, name), table_path(input_dir, name)
-    min_files = batches * MIN_FILES_PER_BATCH
-    if len(table.inputFiles()) < min_files:
-        folder = storage.join(storage.scratch_folder(spark, "replay"), name)
-        rows_per_file = math.ceil(table.count() / min_files)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        table = spark.read.schema(table.schema).parquet(folder)
-    return folder, math.ceil(len(table.inputFiles()) / batches)
+    landing = storage.join(output_dir, "_landing", name)
+    delivered = storage.join(landing, "_delivered")
+    if not storage.exists(spark, delivered):
+        table = read_table(spark, input_dir, name)
+        rows_per_file = math.ceil(table.count() / (min_batches * MIN_FILES_PER_BATCH))
+        storage.write_parquet(table, landing, maxRecordsPerFile=str(rows_per_file))
+        storage.write_text(spark, delivered)
+    files = spark.read.schema(schemas.ddl(schemas.INPUT_TABLES[name])).parquet(landing)
+    batches = max(min_batches, estimated_bytes(files) / batch_bytes)
+    return landing, math.ceil(len(files.inputFiles()) / batches)

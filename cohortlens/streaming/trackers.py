@@ -4,7 +4,9 @@ Rows count however late they are, so there are no watermarks. A batch upserts on
 changes, under its batch number, which makes a batch that is replayed after a stop harmless.
 """
 
+import json
 from collections.abc import Callable, Mapping
+from functools import partial
 from types import MappingProxyType
 from typing import Any, NamedTuple
 
@@ -12,15 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortlens.execution import concurrently
 from cohortlens.models.base import RiskModel
 from cohortlens.operators import clicks, feedback, submissions
-from cohortlens.operators.features import early_features
-from cohortlens.operators.joins import in_presentations_of, join_lookup
+from cohortlens.operators.features import defined_features
+from cohortlens.operators.joins import in_presentations_of
 from cohortlens.operators.scoring import score
 from cohortlens.sources import schemas, storage
 from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.tables import RawTables
 from cohortlens.spec import EARLY_CUTOFF, KEY
+from cohortlens.streaming.click_state import ClickState
 
 # Arguments for ``DataStreamWriter.trigger``. The default works off what has arrived and stops.
 Trigger = Mapping[str, Any]
@@ -49,6 +53,11 @@ ACCESSIBILITY_TRACKER = {
     "avg_confidence": "double",
     "flag_rate": "double",
 }
+_STATIC_FEATURES = {
+    name: kind
+    for name, kind in schemas.EARLY_FEATURES.items()
+    if name not in schemas.CLICK_FEATURES
+}
 
 
 class Tracker(NamedTuple):
@@ -69,41 +78,18 @@ def _start(
     on_batch: Callable[[DataFrame, int], None],
     trigger: Trigger,
 ) -> Tracker:
-    """Hand every batch to ``on_batch`` with the table version that it is to commit, from 1."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 in table.versions():
-            # The table already has this batch, but Spark must run it again to restore its state.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            on_batch(batch, batch_id + 1)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
+    """Hand each batch to ``on_batch`` with its number, from 1; after a stop the last may recur."""
+    writer = stream.writeStream.outputMode("update").trigger(**trigger)
+    writer = writer.foreachBatch(lambda batch, batch_id: on_batch(batch, batch_id + 1))
     return Tracker(writer.start(checkpointLocation=storage.join(table.folder, "_progress")), table)
 
 
-def _running_click_features(click_stream: DataFrame, vle: DataFrame, cutoff: int) -> DataFrame:
-    """A stream of each enrollment's click features whenever they change.
-
-    An enrollment's state is its distinct days, resources and types. It grows with the calendar and
-    the catalog but not with the rows, which tasks combine before the shuffle.
-    """
-    early = click_stream.where(F.col("date") <= cutoff)
-    types = F.array_distinct(F.flatten(F.collect_set("activity_types")))
-    by = f"_by{cutoff}"
-    return (
-        join_lookup(early, clicks.resource_types(vle), "id_site", "left")
-        .groupBy(*KEY)
-        .agg(
-            F.sum("sum_click").alias(f"clicks{by}"),
-            F.min("date").alias(f"first{by}"),
-            F.max("date").alias(f"last{by}"),
-            F.size(F.collect_set("date")).alias(f"days{by}"),
-            F.size(F.collect_set("id_site")).alias(f"resources{by}"),
-            F.size(types).alias(f"types{by}"),
-        )
-        .select(*KEY, *clicks.click_features(cutoff))
-    )
+def _click_state(table: KeyedTable, vle: DataFrame, cutoff: int) -> ClickState:
+    """The clicks behind a table. They were read up to one cutoff and cannot serve another."""
+    folder = storage.join(table.folder, "_clicks")
+    if set(storage.list_names(table.spark, folder)) - {f"by{cutoff}"}:
+        raise ValueError(f"{table.folder} was begun with another cutoff than day {cutoff}")
+    return ClickState.open(storage.join(folder, f"by{cutoff}"), vle, cutoff)
 
 
 def track_click_features(
@@ -116,7 +102,12 @@ def track_click_features(
     """Keep the early click features of everyone who has clicked, enrolled or not."""
     path = storage.join(output_dir, "click_features")
     table = KeyedTable(click_stream.sparkSession, path, CLICK_TRACKER, KEY)
-    return _start(_running_click_features(click_stream, vle, cutoff), table, table.upsert, trigger)
+    state = _click_state(table, vle, cutoff)
+
+    def update(batch: DataFrame, number: int) -> None:
+        table.upsert(state.add(batch, number).select(*KEY, *clicks.click_features(cutoff)), number)
+
+    return _start(click_stream, table, update, trigger)
 
 
 def track_submission_totals(
@@ -129,39 +120,67 @@ def track_submission_totals(
     path = storage.join(output_dir, "submission_totals")
     table = KeyedTable(submission_stream.sparkSession, path, SUBMISSION_TRACKER, KEY)
     handed_in = submissions.with_due_dates(submission_stream, assessments)
-    return _start(submissions.term_submission_totals(handed_in), table, table.upsert, trigger)
+
+    def update(totals: DataFrame, number: int) -> None:
+        if table.latest() == number:
+            # The table already has this batch, but Spark must run it again to restore its state.
+            totals.write.format("noop").mode("overwrite").save()
+        table.upsert(totals, number)
+
+    return _start(submissions.term_submission_totals(handed_in), table, update, trigger)
+
+
+def _checksum(table: DataFrame) -> str:
+    """Changes with any row of the table. It takes a scan and no shuffle of rows."""
+    row_hash = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+    return str(table.agg(F.sum(row_hash.cast("decimal(20)"))).first()[0])
+
+
+def _refresh_static_features(
+    static: KeyedTable, raw: RawTables, model: RiskModel, rescore: Callable[[DataFrame], None]
+) -> None:
+    """If enrollments or submissions changed since the last run, store and rescore what differs."""
+    spark, path = static.spark, storage.join(static.folder, "_built_from")
+    sources = (raw.student_info, raw.assessments, raw.student_assessment)
+    checksums = concurrently(spark, [partial(_checksum, table) for table in sources])
+    built_from = json.dumps([model.trained_on, checksums])
+    if storage.exists(spark, path) and storage.read_text(spark, path) == built_from:
+        return
+    no_clicks = raw._replace(student_vle=schemas.empty_table(spark, schemas.CLICKS))
+    changed = defined_features(no_clicks, model.trained_on).select(*static.schema)
+    changed = changed.subtract(static.read()).sortWithinPartitions("code_presentation")
+    changed = storage.materialize(changed)
+    rescore(changed)
+    static.upsert_next(changed)
+    storage.write_text(spark, path, built_from)
 
 
 def track_risk(
-    raw: RawTables,
-    model: RiskModel,
-    output_dir: str,
-    cutoff: int = EARLY_CUTOFF,
-    trigger: Trigger = CATCH_UP,
+    raw: RawTables, model: RiskModel, output_dir: str, trigger: Trigger = CATCH_UP
 ) -> Tracker:
     """Keep every enrollment's risk, where ``raw.student_vle`` is a stream and the rest is static.
 
-    The table starts with everyone scored as if nobody had clicked. A batch rescores only the
-    enrollments that have new early clicks.
+    A run first scores the enrollments that are new or changed since the last one, with any clicks
+    that they already have. A batch then rescores only the enrollments that have new early clicks.
     """
-    spark = raw.student_info.sparkSession
-    table = KeyedTable(spark, storage.join(output_dir, "risk_scores"), RISK_TRACKER, KEY)
-    no_clicks = schemas.empty_table(spark, schemas.CLICKS)
-    at_start = early_features(raw._replace(student_vle=no_clicks), cutoff)
-    at_start = storage.materialize(at_start.sortWithinPartitions("code_presentation"))
-    table.upsert(score(at_start, model), version=0)
-    other_features = at_start.drop(*schemas.CLICK_FEATURES)
-
-    def rescore(changed: DataFrame, version: int) -> None:
-        changed.persist()
-        try:
-            rows = changed.join(other_features.where(in_presentations_of(changed)), list(KEY))
-            table.upsert(score(rows, model), version)
-        finally:
-            changed.unpersist()
-
-    changes = _running_click_features(raw.student_vle, raw.vle, cutoff)
-    return _start(changes, table, rescore, trigger)
+    spark, folder = raw.student_info.sparkSession, storage.join(output_dir, "risk_scores")
+    table = KeyedTable(spark, folder, RISK_TRACKER, KEY)
+    static = KeyedTable(spark, storage.join(folder, "_static", "features"), _STATIC_FEATURES, KEY)
+    state = _click_state(table, raw.vle, model.trained_on.cutoff)
+
+    def rescore(with_totals: DataFrame) -> None:
+        rows = with_totals.select(*static.schema, *clicks.click_features(*model.trained_on))
+        table.upsert_next(score(rows, model))
+
+    def on_new_enrollments(rows: DataFrame) -> None:
+        rescore(rows.join(state.totals_of(rows), list(KEY), "left"))
+
+    def on_new_clicks(batch: DataFrame, number: int) -> None:
+        totals = state.add(batch, number)
+        rescore(totals.join(static.read().where(in_presentations_of(totals)), list(KEY)))
+
+    _refresh_static_features(static, raw, model, on_new_enrollments)
+    return _start(raw.student_vle, table, on_new_clicks, trigger)
 
 
 def track_accessibility(
@@ -176,6 +195,8 @@ def track_accessibility(
     table = KeyedTable(comment_stream.sparkSession, path, ACCESSIBILITY_TRACKER, key)
 
     def record(classified: DataFrame, version: int) -> None:
+        if table.latest() == version:
+            return
         detail_path = storage.join(output_dir, "feedback_detail", f"batch={version}")
         new = feedback.accessibility_by_course_week(storage.write_parquet(classified, detail_path))
         before = table.read().join(new, key, "left_semi")

@@ -1,6 +1,7 @@
 """Loading exports, click files and late deliveries: twice, and after a stop."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.errors import MissingInputError, SchemaError
 from cohortlens.jobs import raw_load
@@ -8,7 +9,7 @@ from cohortlens.jobs.click_ingest import ClickInbox
 from cohortlens.jobs.late_rows import FeatureStore, merge_arrivals
 from cohortlens.operators.features import early_features
 from cohortlens.sources import storage
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_raw_tables, read_table
 from tests.comparison import assert_matches_definition
 from tests.odd_rows import HEADER
 from tests.support import assessment, click, enrollment, frame, raw_tables, submission, tuples
@@ -112,3 +113,12 @@ def test_merging_up_to_a_day_that_is_already_covered_changes_nothing(spark, odd_
     for load_day in (10, 10, 1000, 30):
         table = merge_arrivals(spark, odd_dir, folder, load_day)
     assert_matches_definition(table, "build_early_features", odd_dir)
+
+
+def test_enrollments_that_arrive_or_change_after_their_activity(spark, odd_dir, folder):
+    raw, store = read_raw_tables(spark, odd_dir), FeatureStore(spark, folder)
+    undecided = F.when(F.col("id_student") % 2 == 0, F.col("final_result"))
+    at_first = raw.student_info.where("id_student % 3 = 0").withColumn("final_result", undecided)
+    store.catch_up(raw._replace(student_info=at_first), 1000)
+    store.catch_up(raw, 1001)
+    assert_matches_definition(store.read(), "build_early_features", odd_dir)

@@ -6,13 +6,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.errors import MissingInputError, SchemaError
 from cohortlens.sources import storage
 from cohortlens.sources.csv_files import read_csv, write_csv
 from cohortlens.sources.keyed_table import KeyedTable
 from cohortlens.sources.tables import read_table
-from tests.support import frame, tuples
+from tests.support import frame, setting, tuples
 
 NOTE = {"no": "int", "note": "string"}
 
@@ -45,6 +46,17 @@ def test_columns_are_found_by_name_in_a_spreadsheet_export(spark, tmp_path, mult
     assert tuples(notes) == [(1, 'a, "b"'), (2, None)]
 
 
+@pytest.mark.parametrize("last, splits", [("no break", True), ("line\nbreak", False)])
+def test_a_file_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, folder, last, splits):
+    notes = [(no, f'a "quoted", note {no}') for no in range(2000)] + [(2000, last)]
+    with (tmp_path / "notes.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([list(NOTE), *notes])
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 16_384):
+        table = read_csv(spark, folder, NOTE)
+        assert (table.select(F.spark_partition_id()).distinct().count() > 1) == splits
+        assert tuples(table) == notes
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path, folder):
     with pytest.raises(MissingInputError, match="notes.csv"):
         read_csv(spark, f"{folder}/notes.csv", NOTE)
@@ -70,8 +82,9 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert storage.scratch_folder(spark, "probe").startswith(storage.shared_folder(spark))
 
 
-def test_a_cluster_has_to_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_has_to_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -84,6 +97,9 @@ def test_upserts_replace_by_key_across_snapshots(spark, folder):
         table.upsert(frame(spark, NOTE, changes.items()), version)
         expected |= changes
         assert tuples(table.read()) == sorted(expected.items())
+    for stale_hint in ("0", ""):
+        storage.write_text(spark, f"{folder}/_commits/last-snapshot", stale_hint)
+        assert (table.versions(), tuples(table.read())) == ([*range(6)], sorted(expected.items()))
 
 
 def test_only_committed_versions_are_seen_and_they_never_change(spark, folder):

@@ -1,14 +1,19 @@
 """Trackers stay current between batches and neither lose nor double rows after a stop."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cohortlens.operators.features import early_features
+from cohortlens.sources import schemas
 from cohortlens.sources.keyed_table import KeyedTable
-from cohortlens.sources.tables import read_table
-from cohortlens.streaming import jobs
-from cohortlens.streaming.sources import replay
+from cohortlens.sources.tables import read_table, write_table
+from cohortlens.streaming import jobs, trackers
+from cohortlens.streaming.sources import read_stream, replay
 from tests.comparison import assert_matches_definition
+from tests.support import click, enrollment, frame, raw_tables, tuples
 
 
 def follow_comments(spark, landing_dir, input_dir, output_dir, files_per_batch):
@@ -64,7 +69,66 @@ def test_the_table_is_current_after_every_batch_of_a_replay(spark, tiny_dir, fol
         totals.append(self.read().agg(F.sum("n_feedback")).first()[0])
 
     monkeypatch.setattr(KeyedTable, "upsert", count_after)
-    files, per_batch = replay(spark, tiny_dir, "feedback")
+    files, per_batch = replay(spark, tiny_dir, "feedback", folder)
     jobs.follow_comments(spark, files, folder, per_batch)
     detail = spark.read.parquet(f"{folder}/feedback_detail").dropna(subset=["course_id", "week"])
     assert totals == [detail.where(F.col("batch") <= batch).count() for batch in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("n_files", [1, 11, 40])
+def test_a_replay_is_alike_for_any_files_and_resumes_in_a_new_session(
+    spark, odd_dir, folder, monkeypatch, n_files
+):
+    comments = read_table(spark, odd_dir, "feedback").withColumn("week", F.col("week").cast("long"))
+    comments.repartition(n_files).write.parquet(f"{folder}/feedback.parquet")
+    upsert = KeyedTable.upsert
+
+    def run(session):
+        landing, per_batch = replay(session, folder, "feedback", f"{folder}/out")
+        return jobs.follow_comments(session, landing, f"{folder}/out", per_batch)
+
+    def stop_in_second_batch(self, changes, version):
+        assert version == 1, "stopped"
+        upsert(self, changes, version)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(KeyedTable, "upsert", stop_in_second_batch)
+        run(spark)
+    assert_matches_definition(run(spark.newSession()), "stream_accessibility_flags", odd_dir)
+
+
+def test_a_replay_takes_more_batches_to_keep_them_small(spark, tiny_dir, folder):
+    arguments = spark, tiny_dir, "student_vle", folder
+    assert (replay(*arguments)[1], replay(*arguments, batch_bytes=1000)[1]) == (4, 1)
+
+
+def test_a_login_with_very_many_resources_and_a_growing_catalog(spark, folder):
+    landing, catalog = f"{folder}/landing", [(0, "video")]
+    one_click = frame(spark, "student_vle", [click(1, 3)])
+    for first in (0, 80_000):
+        sites = F.explode(F.sequence(F.lit(37 * first), F.lit(37 * (first + 119_999)), F.lit(37)))
+        rows = schemas.conform(one_click.withColumn("id_site", sites), schemas.CLICKS, "clicks")
+        rows.write.parquet(landing, "append")
+        stream, vle = read_stream(spark, landing, "student_vle"), frame(spark, "vle", catalog)
+        tracked = trackers.track_click_features(stream, vle, folder).result()
+        raw = raw_tables(spark, student_info=[enrollment(1)], vle=catalog)
+        catalog += [(37 * (150_000 + no), f"added type {no}") for no in range(70)]
+    expected = early_features(raw._replace(student_vle=spark.read.parquet(landing)))
+    assert tuples(tracked, "early_unique_resources", "vle_diversity") == [(200_000, 71)]
+    assert tuples(tracked, *schemas.CLICK_FEATURES) == tuples(expected, *schemas.CLICK_FEATURES)
+    with pytest.raises(ValueError, match="another cutoff"):
+        trackers.track_click_features(stream, vle, folder, cutoff=14)
+
+
+def test_enrollments_that_arrive_between_runs_are_scored(spark, odd_dir, folder):
+    tables = shutil.copytree(odd_dir, f"{folder}/tables")
+    cohort = read_table(spark, odd_dir, "student_info")
+    landing, _ = replay(spark, tables, "student_vle", folder)
+    risks = KeyedTable(spark, f"{folder}/risk_scores", trackers.RISK_TRACKER, [])
+    versions = []
+    for enrolled in (cohort.where("id_student % 3 = 0"), cohort, cohort):
+        write_table(enrolled, tables, "student_info")
+        result = jobs.follow_risk(spark, landing, tables, folder)
+        versions.append(risks.latest())
+    assert_matches_definition(result, "stream_risk_scores", odd_dir)
+    assert versions == [1, 2, 2]
