@@ -39,7 +39,7 @@ def test_null_is_a_category_and_an_unseen_value_is_none(spark):
 def test_an_identifier_is_refused_as_a_category(spark):
     rows = spark.range(encoding.MAX_ENCODED_INPUTS + 1).select(F.col("id").cast("string"))
     with pytest.raises(TooLargeError, match="categories"):
-        encoding.fit_indicators(rows, ["id"])
+        encoding.feature_list(rows, ["id"])
 
 
 def test_training_needs_both_outcomes(small_features):
@@ -92,6 +92,12 @@ def test_the_isotonic_map_pools_ties_and_violations_and_interpolates(spark):
     assert mapped == pytest.approx([0.0, 0.25, 0.5, 0.75, 1.0])
 
 
+def test_a_map_with_too_many_knots_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(calibrated, "MAX_KNOTS", 1)
+    with pytest.raises(TooLargeError, match="knots"):
+        calibrated.fit_isotonic(scores(spark, [0, 1], [0.1, 0.9]))
+
+
 @pytest.mark.parametrize(
     "method, labels, risks, expected",
     [

@@ -3,14 +3,16 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens import cli
 from cohortlens.errors import MissingInputError
 from cohortlens.jobs import dashboard, feedback, preparation, scoring
 from cohortlens.jobs.workspace import EARLY_FEATURES, Workspace
 from cohortlens.operators.features import early_features
+from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.tables import read_raw_tables
-from tests.support import frame, published, tuples
+from tests.support import frame, plan_of, published, tuples
 
 
 @pytest.fixture
@@ -23,7 +25,21 @@ def test_features_replace_earlier_ones_and_read_back_unchanged(spark, odd_dir, f
         preparation.build_early_features(spark, odd_dir, folder, cutoff)
     stored = Workspace(spark, folder).read(EARLY_FEATURES)
     expected = early_features(read_raw_tables(spark, odd_dir), 10)
-    assert (stored.dtypes, tuples(stored)) == (expected.dtypes, tuples(expected))
+    path = f"{folder}/{EARLY_FEATURES}"
+    for table in (stored, read_csv(spark, path, dict(expected.dtypes), keep_empty_text=True)):
+        assert (table.dtypes, tuples(table)) == (expected.dtypes, tuples(expected))
+
+
+def test_a_publish_that_fails_keeps_the_earlier_table(spark, small_features, folder, read):
+    workspace = Workspace(spark, folder)
+    broken = small_features.withColumn("region", F.raise_error(F.lit("lost")).cast("string"))
+    for name in (EARLY_FEATURES, "report"):
+        workspace.publish(name, small_features)
+        with pytest.raises(Exception, match="lost"):
+            workspace.publish(name, broken)
+        assert len(read(name)) == small_features.count()
+    assert tuples(workspace.read(EARLY_FEATURES)) == tuples(small_features)
+    assert "Scan parquet" in plan_of(workspace.read(EARLY_FEATURES))
 
 
 def test_the_trajectory_job_publishes_both_summaries(spark, tiny_dir, folder, read):

@@ -8,10 +8,13 @@ import re
 import pytest
 
 from cohortlens.jobs.scoring import explain_student
+from cohortlens.operators import distributions, joins
+from cohortlens.operators.sampling import seeded_sample
 from cohortlens.plans import (
     dashboard,
     evaluation,
     explanations,
+    exploration,
     fairness,
     features,
     loading,
@@ -19,7 +22,8 @@ from cohortlens.plans import (
     trajectories,
     what_if,
 )
-from tests.support import plan_of, setting
+from cohortlens.sources.tables import read_raw_tables
+from tests.support import plan_of, setting, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -71,6 +75,25 @@ def test_the_integrity_checks_share_one_read_of_the_log(spark, tiny_dir):
     assert len(click_scans(plan_of(loading.raw_integrity_report(spark, tiny_dir)))) == 1
 
 
+def test_term_and_early_measures_share_one_read_of_each_table(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(distributions, "summary_by_class", lambda measures, _: measures)
+    plan = plan_of(exploration.summary_by_outcome(spark, tiny_dir))
+    assert len(click_scans(plan)) == 1 and len(steps(plan, "Scan parquet")) == 5
+
+
+def test_trajectories_are_drawn_before_they_are_built(spark, odd_dir):
+    sample = trajectories.trajectory_sample(spark, odd_dir)
+    assert "LeftSemi" in plan_of(sample) and not steps(plan_of(sample), "TakeOrderedAndProject")
+    assert tuples(sample) == tuples(seeded_sample(trajectories.trajectory_wide(spark, odd_dir), 40))
+
+
+def test_too_many_students_are_not_broadcast(spark, tiny_dir, monkeypatch):
+    raw = read_raw_tables(spark, tiny_dir)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 10)
+    assert joins.narrowed_to_students(raw, raw.student_info) is raw
+    assert joins.narrowed_to_students(raw, raw.student_info.limit(10)) is not raw
+
+
 def test_one_student_is_filtered_in_the_scan(spark, odd_dir):
     (scan,) = click_scans(plan_of(explain_student(spark, odd_dir, 4)))
     assert "EqualTo(id_student,4)" in scan

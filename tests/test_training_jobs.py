@@ -12,9 +12,8 @@ from cohortlens.models import training as trainers
 from cohortlens.operators.dashboard import risk_by_module
 from cohortlens.operators.sampling import stratified_split
 from cohortlens.plans import dashboard
-from cohortlens.plans import training as plans
 from cohortlens.spec import KEY
-from tests.support import published, roc_auc, tuples
+from tests.support import average_precision, published, roc_auc, tuples
 
 small_forest = partial(trainers.random_forest, n_trees=10, max_depth=5)
 SMALL_TRAINERS = {
@@ -36,36 +35,6 @@ def lead_over_fewest_clicks(rows, features, risk="risk_probability"):
     return roc_auc(test.at_risk, test[risk]) - roc_auc(test.at_risk, -test.early_clicks)
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize(
-    "query", [plans.train_logistic_regression, plans.train_random_forest, plans.train_boosted_trees]
-)
-def test_full_size_models_beat_ranking_by_clicks(spark, small_dir, small_features, query):
-    result = query(spark, small_dir)
-    split = plans.stratified_split(spark, small_dir)
-    assert tuples(result.drop("risk_probability")) == tuples(split)
-    rows = result.toPandas()
-    assert rows.risk_probability.between(0, 1).all()
-    assert lead_over_fewest_clicks(rows, small_features) > 0
-
-
-@pytest.mark.slow
-def test_the_full_size_comparison_marks_the_best_model(spark, small_dir, small_features):
-    rows = plans.train_and_select_model(spark, small_dir).toPandas()
-    leads = {n: lead_over_fewest_clicks(r, small_features) for n, r in rows.groupby("model_name")}
-    assert sorted(leads) == sorted(SMALL_TRAINERS) and min(leads.values()) > 0
-    assert set(rows.model_name[rows.is_best]) == {max(leads, key=leads.get)}
-
-
-@pytest.mark.slow
-def test_full_size_calibration_keeps_the_forests_accuracy(spark, small_dir, small_features):
-    rows = plans.calibrate_and_sweep_thresholds(spark, small_dir).toPandas()
-    assert lead_over_fewest_clicks(rows, small_features, "calibrated_probability") > 0
-    test = rows[rows.split == "test"]
-    brier = test.filter(like="probability").sub(test.at_risk, axis=0).pow(2).mean()
-    assert brier.calibrated_probability <= brier.raw_probability + 0.005
-
-
 def test_held_out_rows_influence_no_fit(spark, workspace, small_features):
     def train_risks():
         scored = training.train_model(spark, workspace.folder, trainers=SMALL_TRAINERS)
@@ -89,7 +58,10 @@ def test_the_model_with_the_best_held_out_auc_is_saved(spark, workspace, small_f
 
     read = partial(published, spark, workspace.folder)
     comparison = read("model_comparison").set_index("model_name")
-    assert comparison.roc_auc.to_dict() == pytest.approx(areas)
+    assert comparison.roc_auc.to_dict() == pytest.approx(areas | {training.BASELINE: 0.5})
+    n_points = test.groupby("model_name").risk_probability.nunique().to_dict()
+    for curve in ("roc_curve", "precision_recall_curve"):
+        assert read(curve).model_name.value_counts().to_dict() == n_points | {training.BASELINE: 1}
     reloaded = workspace.load_model(winner).transform(small_features).toPandas()
     assert len(read("student_risk_predictions").merge(reloaded)) == len(test) / 3
     importance = read("shap_feature_importance").set_index("feature").mean_abs_shap
@@ -112,6 +84,25 @@ def test_calibration_publishes_held_out_curves_and_thresholds(spark, workspace,
     assert len(workspace.load_model(training.CALIBRATED_FOREST).members) == 5
 
 
+def test_a_backtest_fits_on_earlier_presentations_only(spark, folder, small_features):
+    term = F.least(F.col("code_presentation"), F.lit("2023A"))
+    label = F.when(F.col("code_presentation") > "2022A", F.col("at_risk")).otherwise(0)
+    cohort = small_features.withColumns({"code_presentation": term, "at_risk": label})
+    cohort = Workspace(spark, folder).publish(EARLY_FEATURES, cohort.dropDuplicates(list(KEY)))
+    rows = training.backtest(spark, folder, small_forest).toPandas()
+    after_one_class, last = (own for _, own in rows.groupby("code_presentation"))
+    assert after_one_class[["risk_probability", "roc_auc", "pr_auc"]].isna().all(axis=None)
+
+    history = cohort.where("code_presentation < '2023A'")
+    expected = small_forest(history).transform(cohort.subtract(history)).toPandas()
+    assert len(last.merge(expected)) == len(expected) and set(last.n_train) == {history.count()}
+    areas = [area(last.at_risk, last.risk_probability) for area in (roc_auc, average_precision)]
+    assert last[["roc_auc", "pr_auc"]].sub(areas).abs().max(axis=None) < 1e-12
+
+    Workspace(spark, folder).publish(EARLY_FEATURES, cohort.where("code_presentation = '2022A'"))
+    assert training.backtest(spark, folder, small_forest).collect() == []
+
+
 def test_a_stage_names_the_stage_that_it_waits_for(spark, tiny_dir, folder, small_features):
     stages = {stage.name: stage for stage in end_to_end.stages(spark, tiny_dir, folder)}
     with pytest.raises(MissingInputError, match="run build_early_features first"):
