@@ -2,7 +2,7 @@
 
 Links are rewired towards the smallest node of their component in alternating large-star and
 small-star steps (Kiveris et al., 2014), which takes a number of steps logarithmic in the longest
-chain. A hub only ever appears as the key of a pre-aggregated minimum or of a join that Spark splits.
+chain. A hub is only ever the key of a pre-aggregated minimum or of a join that Spark splits.
 """
 
 from collections.abc import Iterator

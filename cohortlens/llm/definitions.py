@@ -10,7 +10,8 @@ WITH texts AS MATERIALIZED (
            unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts
 ), phrased AS (
-    SELECT *, CASE WHEN place + 49 <= n_words THEN md5(string_agg(word, ' ') OVER ahead) END AS phrase
+    SELECT *,
+           CASE WHEN place + 49 <= n_words THEN md5(string_agg(word, ' ') OVER ahead) END AS phrase
     FROM placed
     WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ), judged AS (
@@ -22,7 +23,8 @@ WITH texts AS MATERIALIZED (
     WINDOW behind AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN covered USING (row_no)
 GROUP BY row_no, doc_id
 """

@@ -60,7 +60,8 @@ def source_targets(
         F.sum(corpus.word_count("text")).alias("source_size")
     )
     sources = _weighted(storage.materialize(sizes), weights)
-    sources = storage.materialize(sources.withColumn("usable", F.when(weight > 0, size).otherwise(0)))
+    usable = F.when(weight > 0, size).otherwise(0)
+    sources = storage.materialize(sources.withColumn("usable", usable))
 
     # Sources fill up in the order of size per weight. Supposing that all before one source are
     # full gives the words per unit of weight for the rest, and the true level is the highest.

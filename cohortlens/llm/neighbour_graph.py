@@ -144,7 +144,8 @@ def build_graph(
     """
     if min(degree, shard_nodes, max_steps) < 1:
         raise ValueError("degree, shard size and steps must be at least 1")
-    vectors = storage.materialize(usable_vectors(embeddings).withColumn("digest", F.xxhash64("vector")))
+    vectors = usable_vectors(embeddings).withColumn("digest", F.xxhash64("vector"))
+    vectors = storage.materialize(vectors)
     shards = parts_per_length(vectors.select("length", "digest").distinct(), shard_nodes)
     dealt = join_lookup(vectors, shards, "length").withColumn("shard", part_of("vector"))
     shard = Window.partitionBy(*SHARD)

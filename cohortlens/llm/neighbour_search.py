@@ -45,7 +45,7 @@ def _walk(queries: np.ndarray, vectors: np.ndarray, links: np.ndarray, width: in
         fresh = ~seen[row, reached] & (np.diff(reached, prepend=-1) != 0)
         seen[row, reached] = True
         found = np.where(fresh, similarities(queries, vectors, reached), -np.inf)
-        merged = [np.hstack(pair) for pair in ((beam, reached), (nearness, found), (waiting, fresh))]
+        merged = list(map(np.hstack, [(beam, reached), (nearness, found), (waiting, fresh)]))
         kept = np.argsort(-merged[1], kind="stable")[:, : beam.shape[1]]
         beam, nearness, waiting = (values[row, kept] for values in merged)
     return beam
@@ -123,7 +123,7 @@ def search(
 
 
 def exhaustive_search(graph: NeighbourGraph, queries: DataFrame, k: int = NEAREST) -> DataFrame:
-    """What ``search`` would give at full recall, from blocked products with every indexed vector."""
+    """What ``search`` would give at full recall, from blocked products with all indexed vectors."""
     return _nearest(graph, queries, k, partial(_scan, width=max(BEAM_WIDTH, k + 1)))
 
 

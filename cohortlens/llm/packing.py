@@ -79,8 +79,9 @@ def pack(
         raise ValueError("a sequence needs room for at least one token")
     texts = docs.select("doc_id", F.col("text").cast("string"))
     keyed = texts.withColumn("curve_key", curve_key("text", dimensions))
+    order = ["curve_key", "doc_id"]
     encoded = storage.materialize(
-        tokens.encode_in_order(keyed, ["curve_key", "doc_id"], tokenizer_file, end_id, as_bytes=True),
+        tokens.encode_in_order(keyed, order, tokenizer_file, end_id, as_bytes=True),
         compression="zstd",
     )
     shards = storage.materialize(tokens.shard_offsets(encoded))
@@ -90,7 +91,8 @@ def pack(
     first, last = (F.call_function("div", at, F.lit(sequence_tokens)) for at in (begin, end - 1))
     sequence_begin = F.col("sequence_id") * sequence_tokens
     piece_begin = F.greatest(begin, sequence_begin)
-    start, length = piece_begin - begin, F.least(end, sequence_begin + sequence_tokens) - piece_begin
+    piece_end = F.least(end, sequence_begin + sequence_tokens)
+    start, length = piece_begin - begin, piece_end - piece_begin
     skipped_bytes, own_bytes = ((n * tokens.ID_TYPE.itemsize).cast("int") for n in (start, length))
     return (
         join_lookup(encoded, shards, "shard", spread_by=["shard_start"])

@@ -21,7 +21,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 MIN_GROUP_SIZE = 50
-FALSE_REJECTION_RATE = 1e-6
+FALSE_REJECTION_RATE = 1e-9
 # No statistic is taken to be steadier than this on its log scale, however alike most documents of
 # a group are. Otherwise one digit would be an outlier where most texts have none.
 NOISE_FLOOR = 0.25
@@ -32,7 +32,14 @@ CHARACTER_CLASSES = {
     "n_capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "n_digits": b"0123456789",
 }
-STATISTICS = ["n_words", "word_chars", *CHARACTER_CLASSES, "n_lines", "n_dup_lines", "n_repeat_words"]
+STATISTICS = [
+    "n_words",
+    "word_chars",
+    *CHARACTER_CLASSES,
+    "n_lines",
+    "n_dup_lines",
+    "n_repeat_words",
+]
 # The shares that are profiled beside the mean word length: part, whole, and the share that is
 # unremarkable in prose, which is the unit of its scale.
 SHARES = [

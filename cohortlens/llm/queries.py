@@ -45,7 +45,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document by its nearest labelled neighbours; one fold's labels are held out."""
     docs = corpus.read_table(spark, sf_dir, "documents")
     labels = corpus.read_table(spark, sf_dir, "labels").where(_fold() != HELD_OUT_FOLD)
-    voters = quality_classifier.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    voters = quality_classifier.train(docs, labels.withColumn("label", F.col("quality")))
     scored = quality_classifier.classify(docs, voters)
     return scored.select("doc_id", _held_out(), "score", "predicted")
 
@@ -104,7 +104,8 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents along the Hilbert curve, and give each piece's place and checksum."""
     pieces = packing.pack(corpus.read_table(spark, sf_dir, "documents"))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = "doc_tokens", "sequence_id", "offset"
+    return pieces.select("doc_id", "start", "length", checksum, *place)
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

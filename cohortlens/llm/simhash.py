@@ -50,9 +50,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     hash_bytes = np.fromiter(digests, "<u8", len(first)).view(np.uint8).reshape(-1, 8)
 
     # Counting the values of each hash byte first spares unpacking 64 bits per shingle.
-    bits_of_value = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(float)
+    bits_of = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(float)
     votes = [
-        np.bincount(256 * text + values, minlength=256 * len(texts)).reshape(-1, 256) @ bits_of_value
+        np.bincount(256 * text + values, minlength=256 * len(texts)).reshape(-1, 256) @ bits_of
         for values in hash_bytes.T
     ]
     majority = 2 * np.hstack(votes) > per_text[:, None]

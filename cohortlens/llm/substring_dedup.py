@@ -63,8 +63,8 @@ def _without(words: Words, removed: np.ndarray) -> tuple[pa.Array, pa.Array]:
     data = np.delete(words.data, batches.ranges(words.starts[first], sizes))
     texts = batches.binary_array(data, words.offsets - batches.offsets_of(sizes)[runs_before])
     bounds = [first - words.first[owner], last + 1 - words.first[owner]]
-    runs = pa.ListArray.from_arrays(runs_before, pa.StructArray.from_arrays(bounds, ["start", "end"]))
-    return texts.view(pa.large_string()), runs
+    runs = pa.StructArray.from_arrays(bounds, ["start", "end"])
+    return texts.view(pa.large_string()), pa.ListArray.from_arrays(runs_before, runs)
 
 
 def _cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,7 +54,7 @@ def build_filter(entries: DataFrame, bits_per_entry: float, max_bytes: int) -> n
     blocks = np.zeros((max(int(wanted_bits // _BLOCK_BITS), 1), BLOCK_WORDS), np.int32)
     digest = F.xxhash64("entry")
     block = F.shiftrightunsigned(digest, _BLOCK_SHIFT) % len(blocks)
-    bits = [F.shiftright(digest, 5 * word).bitwiseAND(31).cast("int") for word in range(BLOCK_WORDS)]
+    bits = [F.shiftright(digest, 5 * n).bitwiseAND(31).cast("int") for n in range(BLOCK_WORDS)]
     words = [F.bit_or(F.call_function("shiftleft", F.lit(1), bit)) for bit in bits]
     used, *filled = entries.groupBy(block).agg(*words).toArrow().columns
     blocks[used.to_numpy()] = np.column_stack([word.to_numpy() for word in filled])
@@ -80,7 +80,7 @@ def _sieve(entries: DataFrame, bits_per_entry: float, max_bytes: int) -> Callabl
 
     def possible_hits(candidates: Column) -> Column:
         passed = passes(F.transform(candidates, lambda entry: F.xxhash64(entry)))
-        return F.array_compact(F.zip_with(candidates, passed, lambda entry, hit: F.when(hit, entry)))
+        return F.array_compact(F.zip_with(candidates, passed, lambda entry, ok: F.when(ok, entry)))
 
     return possible_hits
 

@@ -22,7 +22,7 @@ def plain_targets(sizes: dict, weights: dict, budget: float = 1.5) -> dict:
         left = budget * sum(sizes.values()) - sum(full.values())
         weight = sum(weights[source] for source in sizes if source not in full)
         shares = {source: left * weights[source] / weight for source in sizes if source not in full}
-        over = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        over = {source: 2 * sizes[source] for source, n in shares.items() if n > 2 * sizes[source]}
         if not over:
             return shares | full
         full |= over
@@ -43,8 +43,10 @@ def test_each_source_comes_near_its_target(spark, folder):
     assert len(rows) == len(ROWS)
     for row in rows:
         rate = targets[row.source] / max(sizes[row.source], 1)
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
-        assert row.copies in (math.floor(rate), math.ceil(rate)) and row.taken == row.copies * row.size
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
+        assert row.copies in (math.floor(rate), math.ceil(rate))
+        assert row.taken == row.copies * row.size
         taken[row.source] += row.taken
         variance[row.source] += row.size**2 * (rate % 1) * (1 - rate % 1)
     assert all(abs(taken[s] - targets[s]) <= 4 * math.sqrt(variance[s]) + 1e-6 for s in sizes)
@@ -61,7 +63,8 @@ def test_the_mix_repeats_whole_rows_whatever_the_partitions(spark):
 
 
 def test_named_weights_and_a_budget_that_cannot_be_met(spark):
-    docs = documents(spark, [(1, "a b", "en", "x"), (2, "a b c", "en", None), (3, "a " * 9, "en", "y")])
+    rows = [(1, "a b", "en", "x"), (2, "a b c", "en", None), (3, "a " * 9, "en", "y")]
+    docs = documents(spark, rows)
     targets = mixing.source_targets(docs, {"x": 1, None: 3, "absent": 9})
     assert tuples(targets, "source", "target", "rate") == [("x", 4, 2), ("y", 0, 0), (None, 6, 2)]
     with pytest.raises(ValueError):

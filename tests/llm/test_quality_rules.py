@@ -7,7 +7,15 @@ import pyarrow as pa
 import pytest
 
 from cohortlens.llm import quality_rules, queries, robust_covariance
-from tests.llm.support import documents, in_order, junk, odd_rows, prose, split, with_clashing_columns
+from tests.llm.support import (
+    documents,
+    in_order,
+    junk,
+    odd_rows,
+    prose,
+    split,
+    with_clashing_columns,
+)
 from tests.support import tuples
 
 JUNK, TABLES, ODD = 1000, 2000, 5000

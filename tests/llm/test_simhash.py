@@ -46,7 +46,8 @@ def expected(rows):
     group = plain_groups({value for _, value in signed})
 
     def name(value):
-        return min((i for i, other in signed if other in group[value] and i is not None), default=None)
+        ids = {doc_id for doc_id, other in signed if other in group[value]}
+        return min(ids - {None}, default=None)
 
     return [(doc_id, f"{value:016x}", name(value)) for doc_id, value in signed]
 

@@ -14,7 +14,7 @@ PAGES = {"page_id": "bigint", "url": "string"}
 RULES = {"verdict": "string", "host": "string", "path": "string"}
 
 # The addresses are made up for the test.
-HOSTS = ["com", "example.com", "WWW.Example.COM", "a.www.example.com", "notexample.com", "x.net", ""]
+HOSTS = ["com", "example.com", "WWW.Example.COM", "a.www.example.com", "myexample.com", "x.net", ""]
 HOSTS += ["example.com:80", "u@example.com", "example.com.", ".net", "É.net", "a." * 5000 + "org"]
 TAILS = ["", "/", "/en", "/en/", "/EN/1", "/en/1?x=/fr/#y", "?/en/", "#/es/", "/es/\n", "/fr/://z"]
 URLS = [f"https://{host}{tail}" for host, tail in product(HOSTS, TAILS)]
@@ -51,7 +51,8 @@ def test_listed_urls_and_odd_rules(spark):
     rules = [("allow", "OK.test", "/"), ("allow", "b.test", None), ("block", "b.test", "")]
     rules += [("block", None, "/"), ("block", "a.tes", "t/")]
     listed = frame(spark, PAGES, [(0, "https://a.test/x#top"), (1, urls[2]), (2, None)])
-    judged = url_filter.judge_urls(frame(spark, PAGES, enumerate(urls)), frame(spark, RULES, rules), listed)
+    pages = frame(spark, PAGES, enumerate(urls))
+    judged = url_filter.judge_urls(pages, frame(spark, RULES, rules), listed)
     assert tuples(judged, "page_id", "rule", "verdict") == [
         (0, None, "block"),
         (1, None, "allow"),
