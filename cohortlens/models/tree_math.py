@@ -12,7 +12,7 @@ import pyarrow as pa
 MAX_DEPTH = 62
 
 # Leaves and rows are explained in blocks of this many numbers, which stay in the CPU's cache.
-BLOCK_NUMBERS = 1 << 15
+BLOCK_NUMBERS = 1 << 16
 BLOCK_ROWS = 256
 
 # Gauss-Legendre points and weights on [0, 1]. Entry n is exact for polynomials up to degree 2n + 1.
