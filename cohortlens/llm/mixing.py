@@ -46,8 +46,8 @@ def source_targets(
 ) -> DataFrame:
     """Per ``source``: its words ``source_size``, ``weight``, ``target`` and repetition ``rate``.
 
-    ``weights`` names each source's weight (others get none), or is a sequence that is dealt round
-    and round to the sources in code-point order, the null source last. The sources share ``budget``
+    ``weights`` names each source's weight (others get none), or is a sequence that is repeated
+    over the sources in code-point order, the null source last. The sources share ``budget``
     times all words by weight. No target exceeds ``max_repeats`` times its source's size; the excess
     is shared again by weight, and lapses once every source is full. A source without words or
     without weight has target and rate 0.

@@ -116,7 +116,7 @@ def train(
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, null ids and ids without a
     document are ignored. An id with several labels has their mean, and one with several texts the
-    greatest. What reaches the driver is bounded by ``max_examples`` and ``TERMS``.
+    greatest. What is collected is bounded by ``max_examples`` and ``TERMS``.
     """
     examples = _examples(docs, labels, max_examples)
     projection = _latent_axes(examples, dimensions)

@@ -1,4 +1,4 @@
-"""Targets against resharing round by round, and the copies that reach them."""
+"""Targets against resharing step by step, and the copies that reach them."""
 
 import math
 from collections import Counter

@@ -49,7 +49,7 @@ def test_the_sample_is_bounded_and_tied_neighbours_all_vote(spark):
 def test_held_out_documents_are_scored_well_without_their_labels(spark, small_dir, folder):
     labels = corpus.read_table(spark, small_dir, "labels").toPandas()
     held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2)
-    # The held-out labels are deliberately turned round, so learning from them would show.
+    # The held-out labels are deliberately inverted, so learning from them would show.
     labels.assign(quality=abs(labels.quality - held_out)).to_parquet(f"{folder}/labels.parquet")
     corpus.read_table(spark, small_dir, "documents").write.parquet(f"{folder}/documents.parquet")
     scored = queries.quality_scores(spark, folder).toPandas().merge(labels[held_out])
