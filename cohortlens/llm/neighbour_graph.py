@@ -126,7 +126,7 @@ def _descend(nodes: DataFrame, graph: DataFrame, degree: int) -> DataFrame:
     onward = graph.select(*SHARD, F.col("node").alias("via"), "links")
     hops = graph.select(*SHARD, "node", F.explode("nearest").alias("via"))
     hops = hops.join(onward.hint("shuffle_hash"), [*SHARD, "via"])
-    vectors = nodes.select(*(F.col(name).alias(name) for name in [*SHARD, "node", "vector"]))
+    vectors = nodes.select(*SHARD, "node", "vector")
     shards = vectors.groupBy(*SHARD).cogroup(hops.groupBy(*SHARD))
     return shards.applyInArrow(lambda own, found: _keep_nearest(own, found, degree), _GRAPH)
 

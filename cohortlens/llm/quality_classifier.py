@@ -8,7 +8,6 @@ blocked matrix products, and its nearest ones vote with their cosine similarity
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -157,8 +156,9 @@ def classify(
     to no example, such as a null or empty one, gets the mean label, or 0.5 without examples.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(voters))
-    vote = partial(_vote, neighbours=neighbours)
-    score = batches.text_function(lambda texts: vote(texts, Voters(**shared.value)), "double")
+    score = batches.text_function(
+        lambda texts: _vote(texts, Voters(**shared.value), neighbours), "double"
+    )
     scored = corpus.stow(docs, score=score("text"))
     predicted = (F.col("score") >= threshold).cast("int")
     return corpus.unstow(scored.withColumn("predicted", predicted), "score", "predicted")

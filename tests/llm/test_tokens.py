@@ -86,6 +86,19 @@ def test_files_have_stripes_and_a_look_up_reaches_the_scan(spark, folder):
         token_files.write_tokens(docs, folder)
 
 
+def test_stripes_have_run_length_encoded_ids_and_a_bloom_filter_on_the_document(spark, folder):
+    token_files.write_tokens(documents(spark, ROWS[:1]), folder)
+    (path,) = [p for p in Path(folder, "documents").glob("part-*") if orc.ORCFile(p).nrows]
+    apache = spark._jvm.org.apache
+    options = apache.orc.OrcFile.readerOptions(spark._jsc.hadoopConfiguration())
+    reader = apache.orc.OrcFile.createReader(apache.hadoop.fs.Path(str(path)), options)
+    footer = reader.rows().readStripeFooter(reader.getStripes()[0])
+    doc_id, ids = (reader.getSchema().findSubtype(name).getId() for name in ("doc_id", "ids._elem"))
+    streams = {(stream.getColumn(), stream.getKind().name()) for stream in footer.getStreamsList()}
+    assert {(doc_id, "ROW_INDEX"), (doc_id, "BLOOM_FILTER_UTF8")} <= streams
+    assert footer.getColumns(ids).getKind().name() == "DIRECT_V2"
+
+
 def test_an_unfinished_data_set_is_not_read(spark, folder):
     with pytest.raises(MissingInputError):
         token_files.read_tokens(spark, folder)
