@@ -77,10 +77,13 @@ def _fit_function(dimensions: int, ridge: float, inflation: float):
     return fit
 
 
-def _starts(vectors: DataFrame, dimensions: int) -> DataFrame:
+def _starts(vectors: DataFrame, dimensions: int, resolution: float) -> DataFrame:
     """Two estimates per group. With precision zero all vectors tie, which takes the whole group."""
-    medians = [F.percentile_approx(F.col("vector")[i], 0.5, 1000) for i in range(dimensions)]
-    groups = vectors.groupBy("group").agg(F.array(*medians).alias("location"))
+    value = (F.rint(F.col("col") / resolution) * resolution).alias("value")
+    tallies = vectors.select("group", F.posexplode("vector")).groupBy("group", "pos", value).count()
+    medians = [F.expr(f"percentile(if(pos = {i}, value, null), 0.5, n)") for i in range(dimensions)]
+    groups = tallies.withColumnRenamed("count", "n").groupBy("group")
+    groups = groups.agg(F.array(*medians).alias("location"))
     unit = F.lit(np.eye(dimensions).ravel().tolist())
     return groups.withColumn("start", F.explode(F.lit([0, 1]))).withColumns(
         {
@@ -134,7 +137,7 @@ def estimate(
         raise ValueError("expected a support from 0.5 to below 1, a positive ridge and a step")
     edge = chi_squared_quantile(support, dimensions)
     fit = _fit_function(dimensions, ridge, support / chi_squared_cdf(edge, dimensions + 2))
-    fits = storage.materialize(_starts(vectors, dimensions))
+    fits = storage.materialize(_starts(vectors, dimensions, resolution=ridge / 2))
     for _ in range(max_steps):
         progress = Observation()
         improved = F.count_if(F.col("before") - F.col("log_determinant") > TOLERANCE)
