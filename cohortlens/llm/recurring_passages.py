@@ -22,15 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.execution import task_slots
 from cohortlens.llm import batches
 from cohortlens.llm.word_arrays import Words
 from cohortlens.sources import storage
 
-ANCHOR_WORDS = 8
+# Shorter anchors make fewer spans, but more of them share a stock phrase and nothing else.
+ANCHOR_WORDS = 16
 # Spans and passages are cut after this many windows, which bounds every row and every pattern.
 MAX_WINDOWS = 256
 
 _RUNS = "doc_id long, version int, start int, windows int, digest long"
+_PASSAGES = "doc_id long, origin_id long, wording binary"
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -71,36 +74,34 @@ def _spans(rows: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBat
         yield pa.record_batch(runs | {"anchor": anchor[opens]})
 
 
-def _listed_runs(batch: pa.RecordBatch, words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and number of windows of those ``runs`` of each row that lie within its text."""
+def _listed_runs(batch: pa.RecordBatch, words: Words, window: int) -> tuple[pa.Array, np.ndarray]:
+    """Those ``runs`` of each row that lie within its text, and the first word of each."""
     text, runs = batch["runs"].value_parent_indices().to_numpy(), batch["runs"].flatten()
     start, windows = (runs.field(name).to_numpy() for name in ("start", "windows"))
     fits = start + windows + window - 1 <= words.counts[text]
-    return (words.first[text] + start)[fits], windows[fits]
+    return runs.filter(fits), (words.first[text] + start)[fits]
 
 
 def _single_windows(rows: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches.sliced(rows):
         words = Words(batch["text"])
-        begin = batches.ranges(*_listed_runs(batch, words, window))
+        runs, begin = _listed_runs(batch, words, window)
+        begin = batches.ranges(begin, runs.field("windows").to_numpy())
         yield pa.record_batch(_runs(batch, words, begin, np.ones_like(begin), window))
 
 
 def _wordings(rows: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches.sliced(rows):
         words = Words(batch["text"])
-        every_begin, every_size = _listed_runs(batch, words, window)
-        for part in batches.slices(every_size + window, batches.SLICE_BYTES):
-            begin, windows = every_begin[part], every_size[part]
-            places = zip(words.starts[begin], words.ends[begin + windows + window - 2])
-            wording = pa.array([words.data[low:high].tobytes() for low, high in places], pa.binary())
-            yield pa.record_batch(_runs(batch, words, begin, windows, window) | {"wording": wording})
-
-
-def _with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Give texts their distinct runs, whose number is bounded by the length of the text."""
-    listed = F.collect_set(F.struct("start", "windows")).alias("runs")
-    return texts.join(runs.groupBy(F.col("doc_id").alias("key")).agg(listed), "key")
+        runs, begin = _listed_runs(batch, words, window)
+        origin = batch["doc_id"].take(np.searchsorted(words.first, begin, side="right") - 1)
+        low = words.starts[begin]
+        sizes = words.ends[begin + runs.field("windows").to_numpy() + window - 2] - low
+        for part in batches.slices(sizes, batches.SLICE_BYTES):
+            data = words.data[batches.ranges(low[part], sizes[part])]
+            wording = batches.binary_array(data, batches.offsets_of(sizes[part])).cast(pa.binary())
+            columns = [runs.field("doc_id")[part], origin[part], wording]
+            yield pa.record_batch(columns, ["doc_id", "origin_id", "wording"])
 
 
 def _sharing_an_anchor(spans: DataFrame) -> DataFrame:
@@ -120,14 +121,15 @@ def _with_origin(runs: DataFrame, how: str) -> DataFrame:
     # Spark only splits a hot key where both sides come straight from a shuffle. Joining on the
     # complement of the digest keeps the aggregate out of the join's stage.
     origins = _origins(runs).select(F.bitwise_not("digest").alias("complement"), "origin")
-    return runs.join(origins, F.bitwise_not("digest") == F.col("complement"), how).drop("complement")
+    keyed = runs.withColumn("complement", F.bitwise_not("digest"))
+    return keyed.join(origins, "complement", how).drop("complement")
 
 
 def _joined_up(repeats: DataFrame) -> DataFrame:
     """Merge runs that follow each other both in a document and in their origin."""
     start, origin_start = F.col("start"), F.col("origin.start")
     line = ["doc_id", "version", "origin_id", "shift", "stretch"]
-    placed = repeats.distinct().withColumns(
+    placed = repeats.repartition("doc_id").distinct().withColumns(
         {
             "origin_id": F.col("origin.doc_id"),
             "shift": start - origin_start,
@@ -144,7 +146,7 @@ def _joined_up(repeats: DataFrame) -> DataFrame:
 
 
 def passages_of_earlier_documents(texts: DataFrame, window: int) -> DataFrame:
-    """Rows ``(doc_id, origin_id, wording)``: passages of earlier documents that recur in a later one.
+    """Rows ``(doc_id, origin_id, wording)``: passages of earlier documents that recur later.
 
     ``texts`` has ``doc_id``, ``text``, the text's hash ``version`` and a non-null ``key`` that
     equals the id where there is one. Every window of a document that a smaller id has too lies in
@@ -157,15 +159,18 @@ def passages_of_earlier_documents(texts: DataFrame, window: int) -> DataFrame:
     spans = storage.materialize(_with_origin(spans, "left"))
     recurs = F.coalesce(F.col("origin.doc_id") < F.col("doc_id"), F.lit(False))
 
-    edges = _with_runs(texts, _sharing_an_anchor(spans.where(~recurs)))
-    windows = _with_origin(edges.mapInArrow(partial(_single_windows, window=window), _RUNS), "inner")
-    repeats = spans.drop("anchor").unionByName(windows).where(recurs).drop("digest")
-
-    wanted = _joined_up(repeats)
-    at_origin = wanted.select(F.col("origin_id").alias("doc_id"), "start", "windows")
-    wordings = _with_runs(texts, at_origin).mapInArrow(
-        partial(_wordings, window=window), f"{_RUNS}, wording binary"
+    # A text's distinct runs are no more than its words.
+    edges = _sharing_an_anchor(spans.where(~recurs)).groupBy(F.col("doc_id").alias("key"))
+    edges = texts.join(edges.agg(F.collect_set(F.struct("start", "windows")).alias("runs")), "key")
+    windows = edges.mapInArrow(partial(_single_windows, window=window), _RUNS)
+    repeats = spans.drop("anchor").unionByName(_with_origin(windows, "inner")).where(recurs)
+
+    # The documents that want passages of one origin are dealt into a list per task slot.
+    share = F.pmod(F.xxhash64("doc_id"), task_slots(texts.sparkSession))
+    wanted = (
+        _joined_up(repeats.drop("digest"))
+        .groupBy(F.col("origin_id").alias("key"), share)
+        .agg(F.collect_set(F.struct("doc_id", "start", "windows")).alias("runs"))
     )
-    wordings = wordings.select(F.col("doc_id").alias("origin_id"), "start", "windows", "wording")
-    passages = wanted.join(wordings, ["origin_id", "start", "windows"])
-    return passages.select("doc_id", "origin_id", "wording")
+    origins = texts.join(wanted.select("key", "runs"), "key")
+    return origins.mapInArrow(partial(_wordings, window=window), _PASSAGES)
