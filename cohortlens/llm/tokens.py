@@ -2,9 +2,12 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain, pairwise
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortlens.llm import batches
 
@@ -23,7 +27,7 @@ ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 2 << 20
 CACHED_PIECES = 600_000
 MAX_CACHED_PIECE_BYTES = 48
-PIECES_PER_CALL = 1024
+PIECES_PER_CALL = 128
 
 
 def default_tokenizer() -> str:
@@ -33,79 +37,108 @@ def default_tokenizer() -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
-def _splits_at_words(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, for which ``_piece_bounds`` holds."""
-    splitter = definition.get("pre_tokenizer") or {}
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether each token stands for the bytes that it spells, and text is split the usual way."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space", True)
-        and not definition.get("normalizer")
-        and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
-            for token in definition.get("added_tokens", [])
+        and not (splitter.get("add_prefix_space", True) or definition.get("normalizer"))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+        and all(
+            re.fullmatch("[!-~]+", token["content"])
+            and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            for token in definition["added_tokens"]
         )
     )
 
 
-def _piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places that no token of a byte-level tokenizer spans, whatever stands around them."""
-    visible = data - np.uint8(0x21) <= 0x7E - 0x21
-    letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    space, line_end = data == ord(" "), data == ord("\n")
-    stop = (data == ord(".")) | (data == ord(","))
-    bound = np.zeros(len(data) + 1, bool)
-    bound[1:-1] = (visible[:-1] & (space | line_end)[1:]) | (letter[:-1] & stop[1:])
-    bound[:-2] |= space[:-1] & visible[1:]
-    bound[offsets] = True
-    return np.flatnonzero(bound)
-
-
 class Encoder:
-    """A tokenizer that encodes each distinct word once, where that gives the very same ids.
-
-    Most words of a corpus are repeats, and looking one up costs a fiftieth of encoding it.
-    """
+    """Any tokenizer, applied to whole texts."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _splits_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
 
-    def _encode_anew(self, pieces: Sequence[bytes]) -> Iterator[bytes]:
-        for begin in range(0, len(pieces), PIECES_PER_CALL):
-            texts = [p.decode(errors="replace") for p in pieces[begin : begin + PIECES_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
+    def _ids(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
+        for begin, end in pairwise(offsets):
+            text = data[begin:end].tobytes().decode()
+            yield self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``end_id``, and the offsets of the texts."""
+        encoded = [[*ids, end_id] for ids in self._ids(*batches.text_bytes(texts))]
+        return np.fromiter(chain(*encoded), ID_TYPE), batches.offsets_of(list(map(len, encoded)))
+
 
-    def _encode_distinct(self, pieces: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known.get, pieces))
+class WordEncoder(Encoder):
+    """A plain byte-level tokenizer that encodes each distinct word once, to the very same ids.
+
+    Most words of a corpus are repeats, and looking one up costs a small part of encoding it.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._ends_word = np.isin(np.arange(256), [ord(c) for c in punctuation if c not in added])
+        self._known: dict[bytes, bytes] = {}
+
+    def _can_cut(self, data: np.ndarray) -> np.ndarray:
+        """The offsets that no token spans, whatever stands around them."""
+        visible, space = data - np.uint8(0x21) <= 0x7E - 0x21, data == ord(" ")
+        letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = visible[:-1] & (space | (data == ord("\n")))[1:]
+        cut[:-2] |= space[:-1] & visible[1:]
+        after_letters = np.flatnonzero(letter[:-1] & (visible & ~letter)[1:]) + 1
+        cut[after_letters] = self._ends_word[data[after_letters]]
+        return cut
+
+    def _encode_anew(self, pieces: pa.Array) -> np.ndarray:
+        """Pieces go to the tokenizer joined up, and their lengths tell their ids apart again."""
+        data, offsets = batches.text_bytes(pieces)
+        joined = self._can_cut(data)[offsets]
+        joined[::PIECES_PER_CALL] = False
+        ids = np.fromiter(chain.from_iterable(self._ids(data, offsets[~joined])), ID_TYPE)
+        first_ids = np.searchsorted(batches.offsets_of(self._token_bytes[ids]), offsets)
+        encoded = batches.binary_array(ids, first_ids * ID_TYPE.itemsize)
+        return encoded.to_numpy(zero_copy_only=False)
+
+    def _encode_distinct(self, pieces: pa.Array) -> list[bytes]:
+        keys = pieces.to_numpy(zero_copy_only=False).tolist()
+        encoded = list(map(self._known.get, keys))
         new = [i for i, ids in enumerate(encoded) if ids is None]
         # Frequent words are met first, so the latest entries are the ones to give way.
         while self._known and len(self._known) + len(new) > CACHED_PIECES:
             self._known.popitem()
-        for i, ids in zip(new, self._encode_anew(pieces[new])):
+        for i, ids in zip(new, self._encode_anew(pieces.take(np.array(new, np.int64)))):
             encoded[i] = ids
-            if len(pieces[i]) <= MAX_CACHED_PIECE_BYTES:
-                self._known[pieces[i]] = ids
+            if len(keys[i]) <= MAX_CACHED_PIECE_BYTES:
+                self._known[keys[i]] = ids
         return encoded
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end_id``, and the offsets of the texts."""
         data, offsets = batches.text_bytes(texts)
-        bounds = _piece_bounds(data, offsets) if self._by_words else np.unique(offsets)
+        cut = self._can_cut(data)
+        cut[offsets] = True
+        bounds = np.flatnonzero(cut)
         pieces = batches.binary_array(data, bounds).dictionary_encode()
-        encoded = self._encode_distinct(pieces.dictionary.to_numpy(zero_copy_only=False))
-        encoded.append(np.array(end_id, ID_TYPE).tobytes())
+        encoded = [*self._encode_distinct(pieces.dictionary), np.array(end_id, ID_TYPE).tobytes()]
 
         first_piece = np.searchsorted(bounds, offsets)
         kinds = np.insert(pieces.indices.to_numpy(), first_piece[1:], len(encoded) - 1)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        places = batches.ranges(batches.offsets_of(sizes)[kinds], sizes[kinds])
-        text_offsets = batches.offsets_of(sizes[kinds])[first_piece + np.arange(len(offsets))]
-        return np.frombuffer(b"".join(encoded), ID_TYPE)[places], text_offsets
+        ids, places = batches.text_bytes(pa.array(encoded, pa.large_binary()).take(kinds))
+        return ids.view(ID_TYPE), places[first_piece + np.arange(len(offsets))] // ID_TYPE.itemsize
+
+
+def load_encoder(definition: str) -> Encoder:
+    """The fastest exact encoder for the content of a tokenizer file."""
+    return (WordEncoder if _is_plain_byte_level(json.loads(definition)) else Encoder)(definition)
 
 
 def _encode_shard(
@@ -115,7 +148,7 @@ def _encode_shard(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
     if "encoder" not in tokenizer.value:
-        tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
+        tokenizer.value["encoder"] = load_encoder(tokenizer.value["definition"])
     position = 0
     for batch in batches.sliced(rows, SLICE_BYTES):
         ids, offsets = tokenizer.value["encoder"].encode(batch["text"], end_id)
@@ -149,7 +182,7 @@ def encode_in_order(
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     order = [*order, F.xxhash64("text")]
     shards = docs.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = shards.withColumn("shard", F.spark_partition_id())
+    shards = shards.withColumns({"shard": F.spark_partition_id(), "text": F.make_valid_utf8("text")})
     added = f"shard_start long, n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"
     schema = StructType([*shards.drop("text").schema, *StructType.fromDDL(added)])
     encode = partial(_encode_shard, tokenizer=tokenizer, end_id=end_id, as_bytes=as_bytes)

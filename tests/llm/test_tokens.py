@@ -27,14 +27,14 @@ from tests.llm.support import (
 )
 from tests.support import plan_of, tuples
 
-FRAGMENTS = [*"aZé1 .,'s\n\t\r!  \u0085\x1c😀", "'ll", "  ", "<|endoftext|>", " the"]
+FRAGMENTS = [*"aZé1 .,'s\n\t\r!  \u0085\x1c😀", "'ll", *"#|-", "  ", "<|endoftext|>", " the"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
 ROWS = [(i * 7 % 41, prose(i, 30 * i, ("en", "de")[i % 2])) for i in range(41)] + odd_rows(100)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoder(request):
-    return tokens.Encoder(Path(tokenizer_file(request.param)).read_text()), request.param
+    return tokens.load_encoder(Path(tokenizer_file(request.param)).read_text()), request.param
 
 
 @pytest.fixture(scope="module")
