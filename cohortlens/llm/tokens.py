@@ -28,6 +28,7 @@ SLICE_BYTES = 2 << 20
 CACHED_PIECES = 600_000
 MAX_CACHED_PIECE_BYTES = 48
 PIECES_PER_CALL = 128
+BALLAST_BYTES = 4096
 
 
 def default_tokenizer() -> str:
@@ -164,6 +165,22 @@ def _encode_shard(
         position += len(ids)
 
 
+def _range_sorted(docs: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The documents in order, with their partition as ``shard``. Shards hold equally much text.
+
+    Spark makes ranges of equally many rows, so a long text takes empty rows along as ballast.
+    """
+    extra_rows = F.floor(F.zeroifnull(F.octet_length("text")) / BALLAST_BYTES)
+    weighted = (
+        docs.withColumn("digest", F.xxhash64("text"))
+        .withColumn("ballast", F.explode(F.sequence(F.lit(0), extra_rows)))
+        .withColumn("text", F.when(F.col("ballast") == 0, F.col("text")))
+    )
+    ranges = weighted.repartitionByRange(*order, "digest").sortWithinPartitions(*order, "digest")
+    shards = ranges.withColumn("shard", F.spark_partition_id())
+    return shards.where("ballast = 0").drop("digest", "ballast")
+
+
 def encode_in_order(
     docs: DataFrame,
     order: Sequence[Column | str],
@@ -180,9 +197,7 @@ def encode_in_order(
     """
     definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    order = [*order, F.xxhash64("text")]
-    shards = docs.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = shards.withColumns({"shard": F.spark_partition_id(), "text": F.make_valid_utf8("text")})
+    shards = _range_sorted(docs, order).withColumn("text", F.make_valid_utf8("text"))
     added = f"shard_start long, n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"
     schema = StructType([*shards.drop("text").schema, *StructType.fromDDL(added)])
     encode = partial(_encode_shard, tokenizer=tokenizer, end_id=end_id, as_bytes=as_bytes)
