@@ -54,7 +54,9 @@ def test_exported_and_reloaded_trees_score_like_spark_ml(
     fits, export = [], training._exported_trees
 
     def remember(spark, fitted, *rest):
-        fits.append(fitted)
+        # A fresh fit holds the session, which is not serializable once it has observed metrics.
+        fitted.save(f"{folder}/fitted")
+        fits.append(fitted.load(f"{folder}/fitted"))
         return export(spark, fitted, *rest)
 
     monkeypatch.setattr(training, "_exported_trees", remember)
