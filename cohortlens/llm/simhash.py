@@ -200,6 +200,8 @@ def drop_near_duplicates(
     first = F.min("identity").alias("identity")
     per_fingerprint = signed.groupBy("fingerprint").agg(first)
     rooted = _with_root(per_fingerprint, _roots(signed, **search))
-    keepers = rooted.groupBy("root").agg(first)
-    rows = corpus.stow(docs, identity=identity).dropDuplicates(["identity"])
-    return corpus.unstow(rows.join(keepers, "identity", "left_semi"))
+    keepers = rooted.groupBy("root").agg(first).select("identity.*")
+    key = {"id_hash": F.xxhash64("doc_id"), "digest": F.xxhash64("text")}
+    keepers = keepers.select(key["id_hash"].alias("id_hash"), "digest")
+    rows = corpus.stow(docs, **key).dropDuplicates(list(key))
+    return corpus.unstow(rows.join(keepers, list(key), "left_semi"))

@@ -1,6 +1,7 @@
 """Fingerprints, the multi-index search and the groups, against comparisons of all pairs."""
 
 import random
+import re
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from cohortlens.llm import queries, simhash
 from cohortlens.llm.components import connected_components
 from tests.llm.support import documents, in_order, odd_rows, prose, split, with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, setting, tuples
 
 ALL_BITS = (1 << 64) - 1
 
@@ -61,7 +62,9 @@ def test_groups_match_a_comparison_of_all_pairs(spark, folder, rows, expected):
 
 def test_one_row_of_each_group_stays(spark, rows, expected):
     docs = with_clashing_columns(documents(spark, rows), "identity", "fingerprint")
-    kept = simhash.drop_near_duplicates(docs)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        kept = simhash.drop_near_duplicates(docs)
+        assert len(re.findall(r"\) Exchange\nInput .*(?:row|first)#", plan_of(kept))) == 1
     assert kept.dtypes == docs.dtypes
     group = plain_groups({int(value, 16) for _, value, _ in expected})
     first = {min(group[int(value, 16)]): name for _, value, name in expected}
