@@ -16,7 +16,6 @@ from cohortlens.errors import TooLargeError
 from cohortlens.execution import collect_bounded
 from cohortlens.llm import batches, corpus
 from cohortlens.operators.joins import join_lookup
-from cohortlens.operators.ordering import top_rows_per_group
 from cohortlens.sources import storage
 
 UNDETERMINED = "und"
@@ -95,6 +94,19 @@ def _compile(excerpts: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([automaton])
 
 
+def _drawn(labelled: DataFrame, per_language: int) -> DataFrame:
+    """So many distinct values of ``draw`` for each language, or all that it has.
+
+    About twice as many pass a filter first, so no task has to rank a whole language.
+    """
+    draws = storage.materialize(labelled.select("lang", "draw").distinct())
+    sizes = storage.materialize(draws.groupBy("lang").count())
+    likely = F.pmod("draw", "count") < 2 * per_language + 50
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    ranked = join_lookup(draws, sizes, "lang").where(likely).withColumn("rank", rank)
+    return storage.materialize(ranked.where(F.col("rank") <= per_language).select("draw"))
+
+
 def train(
     docs: DataFrame,
     documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
@@ -112,9 +124,7 @@ def train(
         .where(F.col("lang").isNotNull() & _has_letter("text"))
         .withColumn("draw", F.xxhash64("lang", "text"))
     )
-    draws = labelled.select("lang", "draw").distinct()
-    drawn = top_rows_per_group(draws, ["lang"], ["draw"], documents_per_language, "rank")
-    sample = join_lookup(labelled, storage.materialize(drawn.select("draw")), "draw")
+    sample = join_lookup(labelled, _drawn(labelled, documents_per_language), "draw")
 
     cut = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{EXCERPT_CHARACTERS}}}"), 0)
     excerpts = sample.select("lang", F.explode(cut).alias("excerpt")).distinct()
