@@ -2,7 +2,7 @@
 
 Links are rewired towards the smallest node of their component in alternating large-star and
 small-star steps (Kiveris et al., 2014), which takes a number of steps logarithmic in the longest
-chain. A hub is only ever the key of a pre-aggregated minimum or of a join that Spark splits.
+chain. A hub is only ever the key of a pre-aggregated minimum or of a join that scatters its links.
 """
 
 from collections.abc import Iterator
@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.hot_keys import join_totals
 from cohortlens.sources import storage
 
 LINKS = "node long, parent long"
@@ -42,8 +43,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame, roles: DataFrame) -> DataFrame:
-    onward = roles.select(F.col("node").alias("parent"), "least_parent")
-    lifted = links.join(onward, "parent", "left")
+    onward = roles.withColumnRenamed("node", "parent")
+    lifted = join_totals(links, onward, "parent", "least_parent", ["node"])
     return lifted.select("node", F.coalesce("least_parent", "parent").alias("parent"))
 
 
@@ -53,8 +54,8 @@ def _unsettled(links: DataFrame) -> DataFrame:
     return storage.materialize(
         links.union(as_parent)
         .groupBy("node")
-        .agg(F.min("parent").alias("least_parent"), F.count("*").alias("links"))
-        .where(F.col("least_parent").isNotNull() & (F.col("links") > 1))
+        .agg(F.min("parent").alias("least_parent"), F.count("*").alias("rows"))
+        .where(F.col("least_parent").isNotNull() & (F.col("rows") > 1))
     )
 
 

@@ -10,8 +10,8 @@ a document falls into *spans* of some twenty windows with one anchor. Then:
    compared window by window.
 
 So every recurring window is found, short of a collision of 64-bit hashes. Rows are only ever
-aggregated, with partial aggregation, or joined with one row per key; Spark splits such joins where
-one passage is in a great many documents.
+aggregated, with partial aggregation, or joined with one row per key; those of a passage that is in
+a great many documents are scattered for that join.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.execution import task_slots
 from cohortlens.llm import batches
+from cohortlens.llm.hot_keys import join_totals
 from cohortlens.llm.word_arrays import Words
 from cohortlens.sources import storage
 
@@ -34,6 +35,7 @@ MAX_WINDOWS = 256
 
 _RUNS = "doc_id long, version int, start int, windows int, digest long"
 _PASSAGES = "doc_id long, origin_id long, wording binary"
+_PLACE = ["doc_id", "start"]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -106,23 +108,22 @@ def _wordings(rows: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
 
 def _sharing_an_anchor(spans: DataFrame) -> DataFrame:
     several = (F.min("doc_id") < F.max("doc_id")).alias("several")
-    shared = spans.groupBy("anchor").agg(several).where("several").select("anchor")
-    return storage.materialize(spans.join(storage.materialize(shared), "anchor", "left_semi"))
+    totals = spans.groupBy("anchor").agg(several, F.count("*").alias("rows"))
+    shared = storage.materialize(totals.where("several"))
+    marked = join_totals(spans, shared, "anchor", "several", _PLACE)
+    return storage.materialize(marked.where("several").drop("several"))
 
 
 def _origins(runs: DataFrame) -> DataFrame:
-    """Where each digest that several documents have occurs first."""
-    first = F.min(F.struct("doc_id", "start")).alias("origin")
-    totals = runs.groupBy("digest").agg(first, F.max("doc_id").alias("last"))
-    return totals.where("origin.doc_id < last").drop("last")
+    """Where each digest that several documents have occurs first, and in how many ``rows``."""
+    first = F.min(F.struct(*_PLACE)).alias("origin")
+    last, rows = F.max("doc_id").alias("last"), F.count("*").alias("rows")
+    return runs.groupBy("digest").agg(first, last, rows).where("rows > 1 and origin.doc_id < last")
 
 
-def _with_origin(runs: DataFrame, how: str) -> DataFrame:
-    # Spark only splits a hot key where both sides come straight from a shuffle. Joining on the
-    # complement of the digest keeps the aggregate out of the join's stage.
-    origins = _origins(runs).select(F.bitwise_not("digest").alias("complement"), "origin")
-    keyed = runs.withColumn("complement", F.bitwise_not("digest"))
-    return keyed.join(origins, "complement", how).drop("complement")
+def _with_origin(runs: DataFrame) -> DataFrame:
+    """The runs with their ``origin`` in place of the digest; null if no other document has it."""
+    return join_totals(runs, _origins(runs), "digest", "origin", _PLACE).drop("digest")
 
 
 def _joined_up(repeats: DataFrame) -> DataFrame:
@@ -156,19 +157,19 @@ def passages_of_earlier_documents(texts: DataFrame, window: int) -> DataFrame:
     named = texts.where("doc_id is not null").select("doc_id", "version", "text")
     spans = named.mapInArrow(partial(_spans, window=window), f"{_RUNS}, anchor long")
     spans = _sharing_an_anchor(storage.materialize(spans))
-    spans = storage.materialize(_with_origin(spans, "left"))
+    spans = storage.materialize(_with_origin(spans))
     recurs = F.coalesce(F.col("origin.doc_id") < F.col("doc_id"), F.lit(False))
 
     # A text's distinct runs are no more than its words.
     edges = _sharing_an_anchor(spans.where(~recurs)).groupBy(F.col("doc_id").alias("key"))
     edges = texts.join(edges.agg(F.collect_set(F.struct("start", "windows")).alias("runs")), "key")
     windows = edges.mapInArrow(partial(_single_windows, window=window), _RUNS)
-    repeats = spans.drop("anchor").unionByName(_with_origin(windows, "inner")).where(recurs)
+    repeats = spans.drop("anchor").unionByName(_with_origin(windows)).where(recurs)
 
     # The documents that want passages of one origin are dealt into a list per task slot.
     share = F.pmod(F.xxhash64("doc_id"), task_slots(texts.sparkSession))
     wanted = (
-        _joined_up(repeats.drop("digest"))
+        _joined_up(repeats)
         .groupBy(F.col("origin_id").alias("key"), share)
         .agg(F.collect_set(F.struct("doc_id", "start", "windows")).alias("runs"))
     )
