@@ -5,8 +5,9 @@ within the distance are within a much smaller radius in some segment (Norouzi, P
 2012). So each bucket looks up the small Hamming ball around its value, and the complete distances
 to what it finds are verified. No link is missed.
 
-Copies share a fingerprint and are searched once. A crowded bucket is split into blocks of bounded
-size, and tasks reduce the links they verify to one per fingerprint before anything is shuffled.
+Copies share a fingerprint and are searched once. A crowded bucket is held in blocks of bounded
+size, and where two such buckets meet they are indexed further by their other bits. Tasks reduce the
+links they verify to one per fingerprint before anything is shuffled.
 """
 
 from collections.abc import Iterator
@@ -20,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.execution import task_slots
-from cohortlens.llm import batches, corpus
+from cohortlens.llm import batches, corpus, crowded_buckets
 from cohortlens.llm.components import LINKS, connected_components, stars
 from cohortlens.llm.word_arrays import Words
+from cohortlens.operators.joins import join_lookup
 from cohortlens.sources import storage
 
 BITS = 64
@@ -93,15 +95,55 @@ def _tables(fingerprints: DataFrame, balls: list, block_size: int) -> DataFrame:
     ]
     entries = fingerprints.select("fingerprint", F.posexplode(F.array(*values)).alias(*_BUCKET))
     sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = storage.materialize(sizes.where("blocks > 1"))
+    bucket = F.struct(*_BUCKET).alias("bucket")
+    crowded = storage.materialize(sizes.where("blocks > 1").select(bucket, "blocks"))
     return storage.materialize(
-        entries.join(crowded, _BUCKET, "left")
+        join_lookup(entries.select("*", bucket), crowded, "bucket", "left")
         .fillna({"blocks": 1})
         .groupBy(*_BUCKET, "blocks", F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
 
 
+def _probes(tables: DataFrame, balls: list) -> DataFrame:
+    """Each block as ``probes`` of the buckets in its ball, with the ``blocks`` that these have."""
+    masks = F.from_json(F.lit(str([masks for _, _, masks in balls])), "array<array<long>>")
+    neighbour = F.col("value").bitwiseXOR(F.col("mask"))
+    crowded = (F.col("blocks") > 1).alias("crowded")
+    # Nearness is mutual, so of two buckets only the one with the greater value looks.
+    probes = (
+        tables.withColumn("mask", F.explode(masks[F.col("segment")]))
+        .where(neighbour <= F.col("value"))
+        .select("segment", neighbour.alias("value"), F.col("members").alias("probes"), crowded)
+    )
+    return probes.join(tables.select(*_BUCKET, "blocks").distinct(), _BUCKET)
+
+
+def _cell_rows(blocks: DataFrame, role: str) -> DataFrame:
+    cell, is_probe = F.array(*_BUCKET).alias("cell"), F.lit(role == "probes").alias("is_probe")
+    return blocks.select(cell, F.explode(role).alias("fingerprint"), is_probe)
+
+
+def table_matches(
+    fingerprints: DataFrame, max_distance: int, segments: int, block_size: int
+) -> DataFrame:
+    """Bounded lists of ``probes`` and ``members`` in which every near pair meets."""
+    balls = hamming_balls(max_distance, segments)
+    tables = _tables(fingerprints.select("fingerprint").distinct(), balls, block_size)
+    matches = (
+        _probes(tables, balls)
+        .where("blocks = 1 or not crowded")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .join(tables, [*_BUCKET, "block"])
+        .select("probes", "members")
+    )
+    crowded = tables.where("blocks > 1")
+    if crowded.isEmpty():
+        return matches
+    cells = _cell_rows(_probes(crowded, balls), "probes").union(_cell_rows(crowded, "members"))
+    return matches.union(crowded_buckets.matches(cells, max_distance, block_size))
+
+
 def _verify(matches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in matches:
         probes, probe_offsets = batches.list_values(batch["probes"])
@@ -126,23 +168,7 @@ def near_links(
     ``segments`` and ``block_size`` only shape the work. Three segments suit up to a few billion
     distinct fingerprints; beyond that two do, with larger balls but far emptier buckets.
     """
-    balls = hamming_balls(max_distance, segments)
-    tables = _tables(fingerprints.select("fingerprint").distinct(), balls, block_size)
-    masks = F.from_json(F.lit(str([masks for _, _, masks in balls])), "array<array<long>>")
-    neighbour = F.col("value").bitwiseXOR(F.col("mask"))
-    # Nearness is mutual, so of two buckets only the one with the greater value looks.
-    probes = (
-        tables.withColumn("mask", F.explode(masks[F.col("segment")]))
-        .where(neighbour <= F.col("value"))
-        .select("segment", neighbour.alias("value"), F.col("members").alias("probes"))
-    )
-    directory = tables.select(*_BUCKET, "blocks").distinct()
-    matches = (
-        probes.join(directory, _BUCKET)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .join(tables, [*_BUCKET, "block"])
-        .select("probes", "members")
-    )
+    matches = table_matches(fingerprints, max_distance, segments, block_size)
     # Which links a task keeps depends on its batches, so they are written before any shuffle.
     verify = partial(_verify, max_distance=max_distance)
     return storage.materialize(matches.mapInArrow(verify, LINKS))

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cohortlens.llm import queries, simhash
 from cohortlens.llm.components import connected_components
@@ -85,6 +86,23 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, segments):
     assert tuples(roots) == sorted(pair for pair in least.items() if pair[0] != pair[1])
 
 
+def test_a_bucket_with_all_rows_is_not_compared_pair_by_pair(spark):
+    n = 20_000
+    first = F.shiftleft(F.xxhash64("id"), 22)
+    flips = F.expr(" | ".join(f"shiftleft(1L, 22 + pmod(hash(id, {i}), 42))" for i in range(4)))
+    pairs = spark.range(n).select(F.sort_array(F.array(first, first.bitwiseXOR(flips))).alias("p"))
+    table = pairs.select(F.explode("p").alias("fingerprint"))
+    matches = simhash.table_matches(table, max_distance=4, segments=3, block_size=64).toArrow()
+    comparisons, near = 0, set()
+    for probes, members in zip(*(column.to_numpy() for column in matches.columns)):
+        distance = np.bitwise_count((probes[:, None] ^ members).view(np.uint64))
+        comparisons += distance.size
+        left, right = np.nonzero((distance > 0) & (distance <= 4))
+        near |= set(map(frozenset, zip(probes[left].tolist(), members[right].tolist())))
+    assert {frozenset(row.p) for row in pairs.collect()} <= near
+    assert comparisons < (2 * n) ** 2 / 200
+
+
 @given(st.sets(st.integers(0, 63), max_size=6), st.integers(3, 9))
 def test_some_ball_holds_every_difference_within_the_distance(bits, segments):
     difference = sum(1 << bit for bit in bits)
