@@ -3,9 +3,10 @@
 Every node starts with random neighbours. In each step Spark joins the graph with itself to find the
 neighbours of neighbours, and every node keeps the nearest of them, until few links change.
 
-Vectors are dealt by hash into shards of bounded size, and links stay within a shard. So the joins
-carry small integers instead of vectors, no hub or dense region can crowd a task, and a search
-keeps the same recall however large the table grows. Copies of a vector are one node.
+Vectors are grouped into regions by direction, a region is dealt by hash into shards of bounded
+size, and links stay within a shard. So the joins carry small integers instead of vectors, no hub or
+dense cluster can crowd a task, and a walk keeps the same recall however large the table grows.
+Copies of a vector are one node.
 """
 
 from functools import partial
@@ -13,10 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm import batches
+from cohortlens.llm.neighbour_regions import fit_centres, nearest_regions, unit_rows
 from cohortlens.operators.joins import join_lookup
 from cohortlens.sources import storage
 
@@ -26,17 +29,18 @@ MAX_STEPS = 10
 SETTLED_SHARE = 0.1
 NUMBERS_AT_ONCE = 1 << 20
 
-SHARD = ["length", "shard"]
-_GRAPH = "length int, shard int, node int, nearest array<int>, links array<int>, changed long"
+SHARD = ["region", "shard"]
+_GRAPH = "region long, shard int, node int, nearest array<int>, links array<int>, changed long"
 
 
 class NeighbourGraph(NamedTuple):
-    """The tables of an index, all in the shared folder.
+    """An index: the ``centres`` of its regions, and its tables in the shared folder.
 
-    ``shards`` has the number of shards per vector length, ``nodes`` every distinct vector,
-    ``members`` every id with the digest of its vector, and ``links`` each node's neighbours.
+    ``shards`` has the number of shards per region, ``nodes`` every distinct vector, ``members``
+    every id with the digest of its vector, and ``links`` each node's neighbours.
     """
 
+    centres: Broadcast
     shards: DataFrame
     nodes: DataFrame
     members: DataFrame
@@ -56,10 +60,10 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return items.withColumn("length", F.size("vector"))
 
 
-def parts_per_length(vectors: DataFrame, rows_per_part: int) -> DataFrame:
-    """Into how many ``parts`` the vectors of each ``length`` must be dealt."""
+def parts_per_region(vectors: DataFrame, rows_per_part: int) -> DataFrame:
+    """Into how many ``parts`` the vectors of each ``region`` must be dealt."""
     parts = F.ceil(F.count("*") / rows_per_part).cast("int").alias("parts")
-    return storage.materialize(vectors.groupBy("length").agg(parts))
+    return storage.materialize(vectors.groupBy("region").agg(parts))
 
 
 def part_of(key: str) -> Column:
@@ -67,13 +71,6 @@ def part_of(key: str) -> Column:
     return F.pmod(F.hash(key), "parts")
 
 
-def unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
-    """Vectors as a matrix with rows of length 1; neither huge nor tiny components overflow."""
-    rows = batches.as_matrix(vectors)
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
 def similarities(own: np.ndarray, others: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """The product of each row of ``own`` with the rows of ``others`` that it has as candidates."""
     work = np.full(len(own), candidates.shape[1] * own.shape[1])
@@ -146,8 +143,11 @@ def build_graph(
         raise ValueError("degree, shard size and steps must be at least 1")
     vectors = usable_vectors(embeddings).withColumn("digest", F.xxhash64("vector"))
     vectors = storage.materialize(vectors)
-    shards = parts_per_length(vectors.select("length", "digest").distinct(), shard_nodes)
-    dealt = join_lookup(vectors, shards, "length").withColumn("shard", part_of("vector"))
+    centres = fit_centres(vectors, shard_nodes)
+    region = nearest_regions("vector", centres, 1)[0]
+    vectors = storage.materialize(vectors.withColumn("region", region))
+    shards = parts_per_region(vectors.select("region", "digest").distinct(), shard_nodes)
+    dealt = join_lookup(vectors, shards, "region").withColumn("shard", part_of("vector"))
     shard = Window.partitionBy(*SHARD)
     numbering = {
         "node": F.row_number().over(shard.orderBy("digest")) - 1,
@@ -168,4 +168,4 @@ def build_graph(
         if progress.get["changed"] <= SETTLED_SHARE:
             break
     members, links = dealt.select(*SHARD, "digest", "vec_id"), graph.select(*SHARD, "node", "links")
-    return NeighbourGraph(shards, nodes.drop("size"), members, links)
+    return NeighbourGraph(centres, shards, nodes.drop("size"), members, links)

@@ -1,6 +1,8 @@
 """Greedy search of a neighbour graph, and its recall against an exhaustive search.
 
-Queries go to each shard in blocks of bounded size, and the shards' answers are merged.
+A query visits the shards of its nearest regions, in a block of bounded size, and their answers are
+merged. How many regions it takes is measured, by searching a few of the queries exhaustively:
+clustered vectors need few, and vectors without any structure nearly all.
 """
 
 from collections.abc import Callable
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortlens.llm import batches, neighbour_graph
-from cohortlens.llm.neighbour_graph import SHARD, NeighbourGraph, similarities, unit_rows
+from cohortlens.llm.neighbour_graph import SHARD, NeighbourGraph, similarities
+from cohortlens.llm.neighbour_regions import most_regions, nearest_regions, unit_rows
 from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.ordering import top_rows_per_group
 from cohortlens.sources import storage
@@ -23,8 +26,17 @@ BEAM_WIDTH = 128
 EXPANSIONS_PER_STEP = 4
 QUERY_BLOCK = 8192
 QUERIES_AT_ONCE = 256
-
-_ANSWERS = pa.schema({"query_id": pa.int64(), "ids": pa.list_(pa.int64()), "score": pa.float64()})
+TRIAL_QUERIES = 512
+COVERAGE = 0.99
+
+_ANSWERS = pa.schema(
+    {
+        "query_id": pa.int64(),
+        "visit": pa.int32(),
+        "ids": pa.list_(pa.int64()),
+        "score": pa.float64(),
+    }
+)
 
 # From the unit vectors of some queries and of a shard, and the shard's links, to candidate nodes.
 Finder = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -73,28 +85,38 @@ def _answer(nodes: pa.Table, queries: pa.Table, find: Finder, wanted: int) -> pa
         best = np.lexsort((ids[offsets[found]], -score))[:, :wanted]
         row = batches.owners(np.full(len(part), best.shape[1]))
         chosen = row, best.ravel()
-        columns = [part["query_id"].take(row), nodes["ids"].take(found[chosen]), score[chosen]]
+        asking = part.select(["query_id", "visit"]).take(row)
+        columns = [*asking.columns, nodes["ids"].take(found[chosen]), score[chosen]]
         answers.append(pa.table(columns, schema=_ANSWERS))
     return pa.concat_tables(answers)
 
 
-def _nearest(graph: NeighbourGraph, queries: DataFrame, k: int, find: Finder) -> DataFrame:
-    if k < 1:
-        raise ValueError("ask for at least one neighbour")
-    asked = neighbour_graph.usable_vectors(queries).withColumnRenamed("vec_id", "query_id")
-    asked = storage.materialize(asked.withColumn("query_id", F.col("query_id").cast("long")))
-    blocks = neighbour_graph.parts_per_length(asked, QUERY_BLOCK)
+def _usable(queries: DataFrame) -> DataFrame:
+    vectors = neighbour_graph.usable_vectors(queries)
+    query_id = F.col("vec_id").cast("long").alias("query_id")
+    return storage.materialize(vectors.select(query_id, "vector"))
+
+
+def _nearest(
+    graph: NeighbourGraph, asked: DataFrame, k: int, regions: int, find: Finder
+) -> DataFrame:
+    """The ranked answers from each query's nearest regions, with the ``visit`` that found them."""
+    if min(k, regions) < 1:
+        raise ValueError("ask for at least one neighbour, from at least one region")
+    visits = F.posexplode(nearest_regions("vector", graph.centres, regions))
+    asked = storage.materialize(asked.select("*", visits.alias("visit", "region")))
+    blocks = neighbour_graph.parts_per_region(asked, QUERY_BLOCK)
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    asked = join_lookup(asked, blocks, "length")
+    asked = join_lookup(asked, blocks, "region")
     asked = asked.withColumn("block", neighbour_graph.part_of("query_id")).drop("parts")
-    asked = join_lookup(asked, graph.shards, "length").withColumn("shard", every_part)
+    asked = join_lookup(asked, graph.shards, "region").withColumn("shard", every_part)
 
     # Ties go to smaller ids, so of a vector's copies only the first k and the query can matter.
     node = [*SHARD, "digest"]
     first = top_rows_per_group(graph.members, node, ["vec_id"], k + 1, "place").groupBy(*node)
     ids = first.agg(F.sort_array(F.collect_list(F.col("vec_id").cast("long"))).alias("ids"))
     nodes = graph.nodes.join(ids, node).join(graph.links, [*SHARD, "node"])
-    nodes = join_lookup(nodes, blocks, "length").withColumn("block", every_part)
+    nodes = join_lookup(nodes, blocks, "region").withColumn("block", every_part)
 
     cell = [*SHARD, "block"]
     answers = nodes.groupBy(*cell).cogroup(asked.groupBy(*cell)).applyInArrow(
@@ -104,27 +126,63 @@ def _nearest(graph: NeighbourGraph, queries: DataFrame, k: int, find: Finder) ->
     return (
         answers.withColumn("vec_id", F.explode("ids"))
         .where("vec_id != query_id")
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
+        .select("query_id", rank.alias("rank"), "vec_id", "score", "visit")
         .where(F.col("rank") <= k)
     )
 
 
+def _exact(graph: NeighbourGraph, asked: DataFrame, k: int) -> DataFrame:
+    scan = partial(_scan, width=max(BEAM_WIDTH, k + 1))
+    return _nearest(graph, asked, k, most_regions(graph.centres), scan)
+
+
+def regions_needed(
+    graph: NeighbourGraph, queries: DataFrame, k: int = NEAREST, coverage: float = COVERAGE
+) -> int:
+    """How many of a query's nearest regions hold the share ``coverage`` of the true neighbours.
+
+    It is measured on ``TRIAL_QUERIES`` of the queries, drawn by hash, against all indexed vectors.
+    """
+    if most_regions(graph.centres) == 1:
+        return 1
+    trial = _usable(queries).orderBy(F.xxhash64("query_id"), "query_id").limit(TRIAL_QUERIES)
+    last_visit = F.ceil(F.percentile("visit", coverage))
+    return 1 + (_exact(graph, trial, k).agg(last_visit).first()[0] or 0)
+
+
 def search(
-    graph: NeighbourGraph, queries: DataFrame, k: int = NEAREST, beam_width: int = BEAM_WIDTH
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = NEAREST,
+    beam_width: int = BEAM_WIDTH,
+    regions: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``queries`` has ``vec_id`` and ``embedding``; only its ``usable_vectors`` get rows, and none
-    finds its own id. A search follows the links of the nearest nodes so far until the best
-    ``beam_width`` have none left, so a wider beam buys recall with time. The score is the exact
-    cosine, and ties go to the smaller id. With fewer than ``k`` candidates all are returned.
+    finds its own id. A query visits its nearest ``regions``, by default the ``regions_needed``.
+    There it follows the links of the nearest nodes so far until the best ``beam_width`` have none
+    left, so a wider beam buys recall with time. The score is the exact cosine, and ties go to the
+    smaller id. With fewer than ``k`` candidates all are returned.
     """
-    return _nearest(graph, queries, k, partial(_walk, width=max(beam_width, k + 1)))
+    if regions is None:
+        regions = regions_needed(graph, queries, k)
+    asked, walk = _usable(queries), partial(_walk, width=max(beam_width, k + 1))
+    found = _nearest(graph, asked, k, regions, walk).drop("visit")
+    if regions >= most_regions(graph.centres):
+        return found
+
+    # A query whose regions hold too few vectors visits all the others too.
+    found = storage.materialize(found)
+    answered = found.where(F.col("rank") == k).select("query_id")
+    short = asked.join(answered, "query_id", "left_anti")
+    everywhere = _nearest(graph, short, k, most_regions(graph.centres), walk).drop("visit")
+    return found.join(answered, "query_id", "left_semi").union(everywhere)
 
 
 def exhaustive_search(graph: NeighbourGraph, queries: DataFrame, k: int = NEAREST) -> DataFrame:
     """What ``search`` would give at full recall, from blocked products with all indexed vectors."""
-    return _nearest(graph, queries, k, partial(_scan, width=max(BEAM_WIDTH, k + 1)))
+    return _exact(graph, _usable(queries), k).drop("visit")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cohortlens.llm import neighbour_search, queries
-from cohortlens.llm.neighbour_graph import build_graph
+from cohortlens.llm.neighbour_graph import SHARD, build_graph
 from tests.llm.support import with_clashing_columns
 from tests.support import tuples
 
@@ -43,13 +43,29 @@ def test_recall_where_a_third_of_the_vectors_are_nearly_one(spark):
     found = neighbour_search.search(graph, asked, beam_width=48)
     assert neighbour_search.recall(found, exact) > 0.95
 
-    shard = graph.nodes.join(graph.links, ["length", "shard", "node"]).where("shard = 0")
-    shard = shard.toPandas().sort_values("node")
+    shards = graph.nodes.join(graph.links, [*SHARD, "node"]).toPandas().groupby(SHARD)
+    shard = shards.get_group(shards.size().idxmax()).sort_values("node")
     unit = np.stack(shard.vector) / np.linalg.norm(np.stack(shard.vector), axis=1, keepdims=True)
     nearest = (unit @ unit.T - 2 * np.eye(len(unit))).argmax(axis=1)
     assert np.mean([node in links for node, links in zip(nearest, shard.links)]) > 0.8
 
 
+def test_clustered_vectors_are_found_in_a_few_of_their_regions(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(150, 16))[rng.integers(150, size=6000)]
+    vectors += 0.2 * rng.normal(size=vectors.shape)
+    table = embeddings(spark, [*enumerate(vectors), (6000, [1.0, 2.0]), (6001, [2.0, 1.0])])
+    graph, asked = build_graph(table, shard_nodes=200), table.where("vec_id % 50 = 0")
+    assert neighbour_search.regions_needed(graph, asked) <= graph.shards.count() / 8
+
+    found = set(tuples(neighbour_search.search(graph, asked), "query_id", "vec_id"))
+    exact = {(query, i) for query, _, i, _ in brute_force(dict(enumerate(vectors)))}
+    assert len(found & exact) > 0.95 * len(exact) and (6000, 6001) in found
+
+    more_than_a_region = neighbour_search.search(graph, asked.where("vec_id = 0"), 1500, regions=1)
+    assert len(set(tuples(more_than_a_region, "vec_id"))) == 1500
+
+
 def test_copies_ties_and_vectors_without_a_direction(spark, folder):
     rng = np.random.default_rng(1)
     usable = {i: [1.0, 2.0, 3.0] if i % 2 == 0 else rng.normal(size=3) for i in range(-50, 101)}
