@@ -3,6 +3,9 @@
 Each document's hashed word counts are projected at random to a few dimensions. The documents are
 range-sorted by the place of that point on a Hilbert curve, and their token ids, laid end to end
 along the curve, are cut into sequences. Only the very last sequence needs padding.
+
+Copies of a row, such as a mix of sources makes, have one place on the curve. Side by side they
+would only teach a model to repeat its context, so each further copy waits for another lap.
 """
 
 from functools import partial
@@ -20,6 +23,7 @@ from cohortlens.sources import storage
 SEQUENCE_TOKENS = 1024
 DIMENSIONS = 4
 KEY_BITS = 62
+LAPS = 8
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -66,24 +70,26 @@ def pack(
     sequence_tokens: int = SEQUENCE_TOKENS,
     end_id: int = tokens.END_ID,
     dimensions: int = DIMENSIONS,
+    laps: int = LAPS,
 ) -> DataFrame:
     """One row per piece of a document in a sequence.
 
     A piece has ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens``,
     ``sequence_id`` (from 0 along the curve), ``offset`` (in the sequence), ``curve_key`` and its
     ``ids`` as little-endian 32-bit integers. A document ends in ``end_id``, which is all that a
-    null or empty text has. Every row is packed, also repeated ones and those with a null id. Ties
-    on the curve go by id, so the result does not depend on partitioning. Other columns are dropped.
+    null or empty text has. Every row is packed, also those with a null id. Rows that agree in id
+    and text are told apart by ``copy``, from 0, and go to the ``laps`` in turn. Ties on the curve
+    go by id, so the result does not depend on partitioning. Other columns are dropped.
     """
-    if sequence_tokens < 1:
-        raise ValueError("a sequence needs room for at least one token")
+    if min(sequence_tokens, laps) < 1:
+        raise ValueError("packing needs a lap, and room for at least one token in a sequence")
     texts = docs.select("doc_id", F.col("text").cast("string"))
     keyed = texts.withColumn("curve_key", curve_key("text", dimensions))
     order = ["curve_key", "doc_id"]
     encoded = storage.materialize(
-        tokens.encode_in_order(keyed, order, tokenizer_file, end_id, as_bytes=True),
+        tokens.encode_in_order(keyed, order, tokenizer_file, end_id, as_bytes=True, laps=laps),
         compression="zstd",
-    )
+    ).withColumn("shard", F.struct("lap", "shard"))
     shards = storage.materialize(tokens.shard_offsets(encoded))
 
     begin = F.col("tokens_before") + F.col("shard_start")
@@ -104,6 +110,7 @@ def pack(
             F.col("n_tokens").alias("doc_tokens"),
             "sequence_id",
             (piece_begin - sequence_begin).alias("offset"),
+            "copy",
             "curve_key",
             F.substring("ids", skipped_bytes + 1, own_bytes).alias("ids"),
         )

@@ -50,7 +50,7 @@ def write_tokens(
     }
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     order = [F.col("doc_id").asc_nulls_last()]
-    encoded = tokens.encode_in_order(texts, order, tokenizer_file, end_id)
+    encoded = tokens.encode_in_order(texts, order, tokenizer_file, end_id).drop("copy", "lap")
     encoded.write.options(**layout).orc(storage.join(folder, DOCUMENTS))
     shards = tokens.shard_offsets(_documents(docs.sparkSession, folder))
     shards.write.orc(storage.join(folder, SHARDS))

@@ -142,27 +142,41 @@ def load_encoder(definition: str) -> Encoder:
     return (WordEncoder if _is_plain_byte_level(json.loads(definition)) else Encoder)(definition)
 
 
+class _Layout:
+    """Lays the documents of a shard end to end, each further copy of one in the next lap."""
+
+    def __init__(self, laps: int):
+        self._ends, self._digest, self._copy = [0] * laps, None, 0
+
+    def place(self, digest: int, n_tokens: int) -> tuple[int, int, int]:
+        """Which copy the next document is, its lap, and the ids before it in that lap."""
+        self._digest, self._copy = digest, self._copy + 1 if digest == self._digest else 0
+        lap = self._copy % len(self._ends)
+        self._ends[lap] += n_tokens
+        return self._copy, lap, self._ends[lap] - n_tokens
+
+
 def _encode_shard(
-    rows: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, as_bytes: bool
+    rows: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, as_bytes: bool, laps: int
 ) -> Iterator[pa.RecordBatch]:
     # Spark runs one task per core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
     if "encoder" not in tokenizer.value:
         tokenizer.value["encoder"] = load_encoder(tokenizer.value["definition"])
-    position = 0
+    layout = _Layout(laps)
     for batch in batches.sliced(rows, SLICE_BYTES):
         ids, offsets = tokenizer.value["encoder"].encode(batch["text"], end_id)
         if as_bytes:
             column = batches.binary_array(ids, offsets * ID_TYPE.itemsize).cast(pa.binary())
         else:
             column = pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
-        kept = batch.drop_columns("text")
+        sizes, kept = np.diff(offsets), batch.drop_columns(["text", "digest"])
+        places = zip(*map(layout.place, batch["digest"].to_pylist(), sizes.tolist()))
         yield pa.record_batch(
-            [*kept.columns, position + offsets[:-1], np.diff(offsets), column],
-            [*kept.column_names, "shard_start", "n_tokens", "ids"],
+            [*kept.columns, *map(pa.array, places), sizes, column],
+            [*kept.column_names, "copy", "lap", "shard_start", "n_tokens", "ids"],
         )
-        position += len(ids)
 
 
 def _range_sorted(docs: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -172,13 +186,13 @@ def _range_sorted(docs: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """
     extra_rows = F.floor(F.zeroifnull(F.octet_length("text")) / BALLAST_BYTES)
     weighted = (
-        docs.withColumn("digest", F.xxhash64("text"))
+        docs.withColumn("digest", F.xxhash64("doc_id", "text"))
         .withColumn("ballast", F.explode(F.sequence(F.lit(0), extra_rows)))
         .withColumn("text", F.when(F.col("ballast") == 0, F.col("text")))
     )
     ranges = weighted.repartitionByRange(*order, "digest").sortWithinPartitions(*order, "digest")
     shards = ranges.withColumn("shard", F.spark_partition_id())
-    return shards.where("ballast = 0").drop("digest", "ballast")
+    return shards.where("ballast = 0").drop("ballast")
 
 
 def encode_in_order(
@@ -187,10 +201,12 @@ def encode_in_order(
     tokenizer_file: str | None = None,
     end_id: int = END_ID,
     as_bytes: bool = False,
+    laps: int = 1,
 ) -> DataFrame:
     """Range-sort documents into shards, one per partition, and replace ``text`` by its ``ids``.
 
-    Adds ``shard``, ``shard_start`` (the ids before the document in its shard) and ``n_tokens``.
+    Adds ``shard``, ``copy`` (from 0 among rows with one ``doc_id`` and text), ``lap`` (the copy
+    modulo ``laps``), ``shard_start`` (the ids before it in its shard and lap) and ``n_tokens``.
     The ids end in ``end_id``, which is all that a null or empty text has. They are an array, or
     with ``as_bytes`` little-endian 32-bit integers. A hash of the text breaks ties in ``order``.
     Shards differ from run to run, so write the result before reading it more than once.
@@ -198,9 +214,12 @@ def encode_in_order(
     definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     shards = _range_sorted(docs, order).withColumn("text", F.make_valid_utf8("text"))
-    added = f"shard_start long, n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"
-    schema = StructType([*shards.drop("text").schema, *StructType.fromDDL(added)])
-    encode = partial(_encode_shard, tokenizer=tokenizer, end_id=end_id, as_bytes=as_bytes)
+    ids_type = "binary" if as_bytes else "array<int>"
+    added = f"copy long, lap long, shard_start long, n_tokens long, ids {ids_type}"
+    schema = StructType([*shards.drop("text", "digest").schema, *StructType.fromDDL(added)])
+    encode = partial(
+        _encode_shard, tokenizer=tokenizer, end_id=end_id, as_bytes=as_bytes, laps=laps
+    )
     return shards.mapInArrow(encode, schema)
 
 

@@ -125,7 +125,8 @@ def test_pieces_fill_the_sequences_along_the_curve(spark, many_small_tasks):
         for so_far in (stream, rebuilt[-1][2]):
             so_far += np.frombuffer(piece.ids, "<u4").tolist()
     assert in_order(rebuilt) == in_order((r[0], len(ids := plain_ids(r[1])), ids) for r in ROWS)
-    assert [piece.curve_key for piece in pieces] == sorted(piece.curve_key for piece in pieces)
+    places = [(piece.copy, piece.curve_key) for piece in pieces]
+    assert places == sorted(places)
 
     padded = b"".join(row.ids for row in sorted(packing.sequences(packed, 100, 7).collect()))
     assert np.frombuffer(padded, "<u4").tolist() == stream + [7] * (-len(stream) % 100)
@@ -146,6 +147,20 @@ def test_documents_on_one_topic_share_sequences(spark):
     assert np.mean([len(own) == 1 for own in topics.values()]) > 0.7
 
 
+def test_copies_of_a_row_are_numbered_and_share_no_sequence(spark, many_small_tasks):
+    rows = [(i, prose(i, 20)) for i in range(40) for _ in range(1 + i % 5)]
+    pieces = packing.pack(documents(spark, rows), sequence_tokens=100).collect()
+    assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == len(pieces)
+    opened = sorted((piece.doc_id, piece.copy) for piece in pieces if piece.start == 0)
+    assert opened == [(i, copy) for i in range(40) for copy in range(1 + i % 5)]
+
+
+def test_more_copies_than_laps_are_all_packed(spark, many_small_tasks):
+    pieces = packing.pack(documents(spark, [(1, "a b c")] * 20), sequence_tokens=8, laps=3)
+    assert tuples(pieces, "sequence_id", "offset") == list(product(range(10), (0, 4)))
+    assert tuples(pieces, "copy") == [(copy,) for copy in range(20)]
+
+
 def test_a_sequence_of_a_power_of_two_is_not_padded(spark):
     pieces = packing.pack(documents(spark, [(1, "a b c")]))
     assert [(row.length, len(row.ids)) for row in packing.sequences(pieces).collect()] == [(4, 16)]
