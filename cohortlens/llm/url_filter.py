@@ -1,8 +1,9 @@
 """Allowing and blocking URLs by a list of any size.
 
-A URL's canonical form is its lower-cased host followed by its path. Every entry that could list a
-URL is tried in a blocked Bloom filter (Putze, Sanders and Singler, 2007), where the page lies. Only
-the distinct possible hits go on to an exact hash join with the list, which removes false positives.
+The list holds rules for hosts and paths, and single URLs in canonical form. Every entry that could
+list a URL is tried in a blocked Bloom filter (Putze, Sanders and Singler, 2007), where the page
+lies. Only the distinct possible hits go on to an exact hash join with the list, which removes false
+positives.
 """
 
 from collections.abc import Callable
@@ -33,6 +34,13 @@ _WHOLE_URL = "#"
 
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_QUERY = r"://[^?#]*\??([^#]*)"
+# What does not change the server meant: a user name, a closing dot and the web's default ports.
+_HOST_TRIMMINGS = r"(?s)^.*@|\.?(:(80|443)?)?\z"
+# Empty and "." steps of a path.
+_IDLE_STEPS = r"/\.?(?=/)|(?<=/)\.\z"
+# Query parameters that only tell where a visitor came from.
+_TRACKING = r"^(utm_\w+|fbclid|gclid|msclkid)(=|\z)"
 
 
 def _ascii_lower(text: Column | str) -> Column:
@@ -45,6 +53,20 @@ def host_and_path(url: str) -> tuple[Column, Column]:
     return _ascii_lower(host), path
 
 
+def canonical_url(url: str) -> Column:
+    """One spelling for the URLs of a page: host, path and any query. Null if there is no host.
+
+    Scheme, user name, default port, closing dot, fragment, empty and ``.`` steps of the path, and
+    tracking parameters are dropped. The other parameters are sorted.
+    """
+    host, path = host_and_path(url)
+    host = F.nullif(F.regexp_replace(host, _HOST_TRIMMINGS, ""), F.lit(""))
+    path = F.regexp_replace(F.concat(F.lit("/"), path), _IDLE_STEPS, "")
+    parameters = F.array_remove(F.split(F.regexp_extract(url, _QUERY, 1), "&"), "")
+    query = F.array_join(F.sort_array(F.filter(parameters, lambda p: ~p.rlike(_TRACKING))), "&")
+    return F.concat(host, F.concat_ws("?", path, F.nullif(query, F.lit(""))))
+
+
 def build_filter(entries: DataFrame, bits_per_entry: float, max_bytes: int) -> np.ndarray:
     """The blocks of a Bloom filter of the column ``entry``, never more than ``max_bytes``.
 
@@ -85,8 +107,8 @@ def _sieve(entries: DataFrame, bits_per_entry: float, max_bytes: int) -> Callabl
     return possible_hits
 
 
-def _candidates(rules: DataFrame) -> Column:
-    """Every entry that would fit ``host`` and ``path``, cut to the lengths that rules have."""
+def _rule_candidates(rules: DataFrame) -> Column:
+    """Every rule that would fit ``host`` and ``path``, cut to the lengths that rules have."""
     shape = F.array(F.size(F.split("host", r"\.")), F.length("path"))
     shapes = collect_bounded(rules.select(shape).distinct(), MAX_RULE_SHAPES, "rule shapes")
     host, path = F.col("host"), F.col("path")
@@ -97,7 +119,13 @@ def _candidates(rules: DataFrame) -> Column:
 
     listed = F.from_json(F.lit(str(sorted(row[0] for row in shapes))), "array<array<int>>")
     prefixes = F.transform(F.filter(listed, lambda lengths: lengths[1] <= F.length(path)), cut_to)
-    return F.array_append(F.array_distinct(prefixes), F.concat(host, path, F.lit(_WHOLE_URL)))
+    return F.array_distinct(prefixes)
+
+
+def _url_candidates(canonical: str) -> Column:
+    """The entries that would list a URL singly: with its query, and without any."""
+    forms = F.array_compact(F.array(canonical, F.substring_index(canonical, "?", 1)))
+    return F.transform(forms, lambda form: F.concat(form, F.lit(_WHOLE_URL)))
 
 
 def _entries(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
@@ -114,8 +142,8 @@ def _entries(rules: DataFrame, blocked_urls: DataFrame | None) -> DataFrame:
     checked = F.when(verdict.isin(ALLOW, BLOCK), verdict).otherwise(unknown)
     entries = entries_of(rules, rule, rule, checked)
     if blocked_urls is not None:
-        whole = F.concat(*host_and_path("url"), F.lit(_WHOLE_URL))
-        urls = blocked_urls.where(whole != _WHOLE_URL)
+        whole = F.concat(canonical_url("url"), F.lit(_WHOLE_URL))
+        urls = blocked_urls.where(whole.isNotNull())
         entries = entries.union(entries_of(urls, whole, F.lit(None).cast("string"), F.lit(BLOCK)))
     return storage.materialize(entries.groupBy("entry").agg(F.max("decision").alias("decision")))
 
@@ -133,8 +161,9 @@ def judge_urls(
     subdomains if the URL's path starts with the rule's; a null path fits every path, and a rule
     without a host fits nothing. The longest rule decides, and blocking wins among equally long
     ones. Where no rule fits, ``rule`` is null and the page is allowed, unless ``blocked_urls`` has
-    a ``url`` of the same canonical form. A null URL or one without ``://`` is allowed, with empty
-    host and path. Repeated rows are each judged. The filter's size never changes a result.
+    a ``url`` with the same ``canonical_url``; one listed without a query stands for all queries. A
+    null URL or one without ``://`` is allowed, with empty host and path. Repeated rows are each
+    judged. The filter's size never changes a result.
     """
     rules = rules.select(
         _ascii_lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
@@ -143,7 +172,11 @@ def judge_urls(
     possible_hits = _sieve(entries, bits_per_entry, max_filter_bytes)
 
     host, path = host_and_path("url")
-    rows = corpus.stow(pages, host=host, path=path).withColumn("candidates", _candidates(rules))
+    rows, candidates = corpus.stow(pages, host=host, path=path), _rule_candidates(rules)
+    if blocked_urls is not None:
+        rows = rows.withColumn("canonical", canonical_url("row.url"))
+        candidates = F.array_union(candidates, _url_candidates("canonical"))
+    rows = rows.withColumn("candidates", candidates)
     rows = rows.withColumn("hits", possible_hits(F.col("candidates"))).drop("candidates")
     decisions = storage.materialize(
         rows.select("hits")

@@ -62,6 +62,27 @@ def test_listed_urls_and_odd_rules(spark):
     ]
 
 
+def test_spellings_of_one_page_have_one_canonical_form(spark):
+    # The addresses and the login are made up for the test.
+    spellings = {
+        "a.test/": ["http://a.test", "HTTPS://user:word@A.Test.:443//./?&#x", "//x://a.test:/."],
+        "a.test:8080/X/.y/": ["http://a.test:8080/X//./.y/?utm_source=mail&gclid"],
+        "a.test/p?a=1&b=?": ["http://a.test:80/p?b=?&fbclid=7&a=1#c=3"],
+        "a.test/p": ["http://a.test/p#http://b.test/?q"],
+        None: [None, "", "a.test/p", "file:///p"],
+    }
+    rows = [(url, form) for form, urls in spellings.items() for url in urls]
+    urls = frame(spark, {"url": "string", "form": "string"}, rows)
+    assert dict(urls.select("url", url_filter.canonical_url("url")).collect()) == dict(rows)
+
+
+def test_a_listed_query_blocks_only_its_own_page(spark):
+    tails = ["?v=1&t=2", "?utm_medium=x&t=2&v=1", "?v=2&t=2", "?v=1", ""]
+    pages = frame(spark, PAGES, enumerate(f"http://a.test/watch{tail}" for tail in tails))
+    judged = url_filter.judge_urls(pages, frame(spark, RULES, []), pages.where("page_id = 0"))
+    assert tuples(judged.where("verdict = 'block'"), "page_id") == [(0,), (1,)]
+
+
 def test_an_unknown_verdict_is_an_error(spark):
     with pytest.raises(SparkRuntimeException, match="must be allow or block"):
         url_filter.judge_urls(frame(spark, PAGES, ROWS), frame(spark, RULES, [("ban", "com", "/")]))
