@@ -118,7 +118,9 @@ def _origins(runs: DataFrame) -> DataFrame:
     """Where each digest that several documents have occurs first, and in how many ``rows``."""
     first = F.min(F.struct(*_PLACE)).alias("origin")
     last, rows = F.max("doc_id").alias("last"), F.count("*").alias("rows")
-    return runs.groupBy("digest").agg(first, last, rows).where("rows > 1 and origin.doc_id < last")
+    # With these filters both readers of the totals need the same partial ones, and share a shuffle.
+    totals = runs.where("digest is not null").groupBy("digest").agg(first, last, rows)
+    return totals.where("rows > 1 and origin.doc_id < last")
 
 
 def _with_origin(runs: DataFrame) -> DataFrame:
