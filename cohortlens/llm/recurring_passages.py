@@ -11,7 +11,8 @@ a document falls into *spans* of some twenty windows with one anchor. Then:
 
 So every recurring window is found, short of a collision of 64-bit hashes. Rows are only ever
 aggregated, with partial aggregation, or joined with one row per key; those of a passage that is in
-a great many documents are scattered for that join.
+a great many documents are scattered for that join. The wording of such a passage is handed on from
+each of its documents to the next, so the first of them is no busier than the others.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.execution import task_slots
@@ -35,7 +36,7 @@ MAX_WINDOWS = 256
 
 _RUNS = "doc_id long, version int, start int, windows int, digest long"
 _PASSAGES = "doc_id long, origin_id long, wording binary"
-_PLACE = ["doc_id", "start"]
+_PLACE = ["doc_id", "version", "start"]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -131,20 +132,41 @@ def _with_origin(runs: DataFrame) -> DataFrame:
 def _joined_up(repeats: DataFrame) -> DataFrame:
     """Merge runs that follow each other both in a document and in their origin."""
     start, origin_start = F.col("start"), F.col("origin.start")
-    line = ["doc_id", "version", "origin_id", "shift", "stretch"]
+    line = ["doc_id", "version", "origin_text", "shift", "stretch"]
     placed = repeats.repartition("doc_id").distinct().withColumns(
         {
-            "origin_id": F.col("origin.doc_id"),
+            "origin_text": F.col("origin").dropFields("start"),
             "shift": start - origin_start,
             "stretch": F.floor(origin_start / MAX_WINDOWS),
         }
     )
     covered = F.sum("windows").over(Window.partitionBy(*line).orderBy("start"))
+    origin = F.col("origin_text").withField("start", start - F.col("shift"))
     return (
         placed.withColumn("skipped", start + F.col("windows") - covered)
         .groupBy(*line, "skipped")
-        .agg(F.min(origin_start).alias("start"), F.sum("windows").cast("int").alias("windows"))
-        .select("doc_id", "origin_id", "start", "windows")
+        .agg(F.min(start).alias("start"), F.sum("windows").cast("int").alias("windows"))
+        .select(*_PLACE, "windows", origin.alias("origin"))
+    )
+
+
+def _with_lender(passages: DataFrame) -> DataFrame:
+    """Give each passage a ``lender``: its place in an earlier document, to cut the wording from.
+
+    The occurrences of a passage are dealt into one chain per task slot, in which each lends to the
+    next. The heads of these chains form one more, which begins at the origin. So no occurrence
+    lends more than twice, however many there are.
+    """
+
+    def previous(chain: Column) -> Column:
+        in_order = Window.partitionBy("origin", "windows", chain).orderBy(*_PLACE)
+        return F.lag(F.struct(*_PLACE)).over(in_order)
+
+    slot = F.pmod(F.xxhash64("doc_id"), task_slots(passages.sparkSession))
+    return (
+        passages.withColumn("lender", previous(slot))
+        .withColumn("lender", F.coalesce("lender", previous(F.col("lender")), "origin"))
+        .where("lender.doc_id < doc_id")
     )
 
 
@@ -153,8 +175,9 @@ def passages_of_earlier_documents(texts: DataFrame, window: int) -> DataFrame:
 
     ``texts`` has ``doc_id``, ``text``, the text's hash ``version`` and a non-null ``key`` that
     equals the id where there is one. Every window of a document that a smaller id has too lies in
-    one of its passages. The wording is cut from the origin's text. All joins with ``texts`` take
-    all its columns on ``key``, so within one query Spark shuffles the texts once.
+    one of its passages. The wording is cut from the text of ``origin_id``, which is smaller but
+    need not be the first to have it. All joins with ``texts`` take all its columns on ``key``, so
+    within one query Spark shuffles the texts once.
     """
     named = texts.where("doc_id is not null").select("doc_id", "version", "text")
     spans = named.mapInArrow(partial(_spans, window=window), f"{_RUNS}, anchor long")
@@ -168,12 +191,9 @@ def passages_of_earlier_documents(texts: DataFrame, window: int) -> DataFrame:
     windows = edges.mapInArrow(partial(_single_windows, window=window), _RUNS)
     repeats = spans.drop("anchor").unionByName(_with_origin(windows)).where(recurs)
 
-    # The documents that want passages of one origin are dealt into a list per task slot.
-    share = F.pmod(F.xxhash64("doc_id"), task_slots(texts.sparkSession))
     wanted = (
-        _joined_up(repeats)
-        .groupBy(F.col("origin_id").alias("key"), share)
-        .agg(F.collect_set(F.struct("doc_id", "start", "windows")).alias("runs"))
+        _with_lender(_joined_up(repeats))
+        .groupBy(F.col("lender.doc_id").alias("key"))
+        .agg(F.collect_set(F.struct("doc_id", "lender.start", "windows")).alias("runs"))
     )
-    origins = texts.join(wanted.select("key", "runs"), "key")
-    return origins.mapInArrow(partial(_wordings, window=window), _PASSAGES)
+    return texts.join(wanted, "key").mapInArrow(partial(_wordings, window=window), _PASSAGES)

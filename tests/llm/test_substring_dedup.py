@@ -1,10 +1,13 @@
 """Repeated passages are cut exactly where a comparison of all windows says."""
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.llm import corpus, definitions, queries
+from cohortlens.llm.recurring_passages import passages_of_earlier_documents
 from cohortlens.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import (
     by_definition,
@@ -56,9 +59,23 @@ def test_copies_edits_and_shared_passages(spark):
     rows += [(60, " ".join(split(passage)[:49])), (61, f"{prose(3, 60)} {prose(3, 60)}")]
     rows += [(None, passage), (-(2**63), "same " * 50), (2**63 - 1, prose(9003, 30_000))]
     rows += [(70, " ".join(base[:120])), (70, " ".join(["other"] * 71 + base[71:200]))]
+    # Two texts with one id each hold half of a later document, at the same word positions.
+    whole = split(prose(4, 200))
+    rows += [(80, " ".join(whole[:120])), (80, " ".join(["else"] * 71 + whole[71:]))]
+    rows += [(81, " ".join(whole))]
     assert_matches_brute_force(spark, rows + odd_rows(100), 50)
 
 
+def test_no_document_lends_a_common_passage_more_than_twice(spark):
+    passage = prose(5, 60)
+    rows = [(i, f"before{i} {passage} after{i}") for i in range(1500)]
+    texts = documents(spark, rows).withColumns({"key": F.col("doc_id"), "version": F.hash("text")})
+    found = passages_of_earlier_documents(texts, 50).collect()
+    assert sorted(row.doc_id for row in found) == list(range(1, 1500))
+    assert all(row.origin_id < row.doc_id and row.wording == passage.encode() for row in found)
+    assert max(Counter(row.origin_id for row in found).values()) <= 2
+
+
 @pytest.mark.parametrize("window", [3, 12])
 def test_texts_of_two_words_in_which_everything_overlaps(spark, window):
     rng = random.Random(window)
