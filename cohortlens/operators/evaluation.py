@@ -122,6 +122,10 @@ def compare_models(scored: DataFrame) -> DataFrame:
     return evaluate(scored, ["model_name"]).withColumn("model_rank", rank)
 
 
+def _group_sizes() -> list[Column]:
+    return [F.sum(F.col("pos") + F.col("neg")).alias("n"), F.sum("pos").alias("n_at_risk")]
+
+
 def _binned_areas(scored: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     """Both areas as if all scores in a bin were tied, and the most by which either can be off."""
     pos, neg, tp, fp = map(F.col, ("pos", "neg", "pos_so_far", "neg_so_far"))
@@ -139,12 +143,7 @@ def _binned_areas(scored: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
         .agg(*outcome_counts(), (F.min(RISK) < F.max(RISK)).alias("mixed"))
         .withColumns({f"{c}_so_far": F.sum(c).over(from_the_top) for c in ("pos", "neg")})
         .groupBy(*by)
-        .agg(
-            F.sum(pos + neg).alias("n"),
-            F.sum(pos).alias("n_at_risk"),
-            *_areas(),
-            error_bound.alias("error_bound"),
-        )
+        .agg(*_group_sizes(), *_areas(), error_bound.alias("error_bound"))
     )
 
 
@@ -154,16 +153,21 @@ def approximate_auc(
     """ROC-AUC and average precision within ``tolerance``, from a histogram of the scores.
 
     The shuffle is bounded by the number of bins, not of rows. A group whose scores crowd into so
-    few bins that the tolerance cannot be guaranteed is evaluated exactly instead.
+    few bins that the tolerance cannot be guaranteed is evaluated exactly instead, and only the
+    scores of such groups are shuffled for that. Null in ``by`` is a value like any other.
     """
     estimates = storage.checkpoint(_binned_areas(scored, by, bins))
     too_coarse = F.col("error_bound") > tolerance
     trusted = estimates.where(~too_coarse).drop("error_bound")
-    doubtful = estimates.where(too_coarse).select(*by, "n", "n_at_risk")
+    doubtful = estimates.where(too_coarse)
     if doubtful.isEmpty():
         return trusted
-    exact = _score_steps(scored, by).groupBy(*by).agg(*_areas())
-    return trusted.unionByName(doubtful.join(exact, list(by)))
+    if by:
+        group = F.struct(*by).alias("_group")
+        wanted = storage.materialize(doubtful.select(group))
+        scored = join_lookup(scored.select(group, *by, LABEL, RISK), wanted, "_group")
+    exact = _score_steps(scored, by).groupBy(*by).agg(*_group_sizes(), *_areas())
+    return trusted.unionByName(exact)
 
 
 def confusion_matrix(

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cohortlens.operators.evaluation import approximate_auc
 from cohortlens.plans import evaluation, explanations, exploration, inputs
 from tests.support import average_precision, roc_auc
 
@@ -53,6 +54,16 @@ def test_binned_areas_are_close_for_every_model_and_presentation(spark, odd_dir)
         assert row.pr_auc == pytest.approx(average_precision(labels, risks), abs=0.005)
 
 
+def test_crowded_scores_are_evaluated_exactly_also_in_a_null_group(spark):
+    labels = [0, 1, 0, 1]
+    steps = {None: 1e-9, "crowded": -1e-9, "spread": 0.1}
+    rows = [(name, y, 0.3 + i * step) for name, step in steps.items() for i, y in enumerate(labels)]
+    scored = spark.createDataFrame(rows, "name string, at_risk int, risk_probability double")
+    found = approximate_auc(scored, ["name"]).collect()
+    assert [(row.n, row.n_at_risk) for row in found] == [(4, 2)] * 3
+    assert {row.name: row.roc_auc for row in found} == {None: 0.75, "crowded": 0.25, "spread": 0.75}
+
+
 def test_sampled_importance_is_the_exact_importance_of_the_sample(spark, small_dir):
     sample = exploration.seeded_sample(spark, small_dir).toPandas()
     explained = explanations.shap_values(spark, small_dir).toArrow().to_pandas().merge(sample)
