@@ -99,7 +99,8 @@ def _links(nearest: np.ndarray, similarity: np.ndarray) -> np.ndarray:
 def _keep_nearest(nodes: pa.Table, hops: pa.Table, degree: int) -> pa.Table:
     nodes = nodes.sort_by("node")
     vectors = unit_rows(nodes["vector"]).astype(np.float32)
-    hops_of = np.argsort(hops["node"].to_numpy()).reshape(-1, degree)
+    askers, offsets = batches.list_values(hops["askers"].combine_chunks())
+    hops_of = batches.owners(np.diff(offsets))[np.argsort(askers)].reshape(-1, degree)
     before, onward = hops["via"].to_numpy()[hops_of], batches.as_matrix(hops["links"])
     nearest, nearness = np.empty_like(before), np.empty(before.shape, np.float32)
     for rows in batches.slices(np.full(len(vectors), degree * onward.shape[1]), NUMBERS_AT_ONCE):
@@ -120,8 +121,10 @@ def _keep_nearest(nodes: pa.Table, hops: pa.Table, degree: int) -> pa.Table:
 
 
 def _descend(nodes: DataFrame, graph: DataFrame, degree: int) -> DataFrame:
+    """One step. A node's links travel once, with the nodes of its shard that hop via it."""
     onward = graph.select(*SHARD, F.col("node").alias("via"), "links")
-    hops = graph.select(*SHARD, "node", F.explode("nearest").alias("via"))
+    edges = graph.select(*SHARD, "node", F.explode("nearest").alias("via"))
+    hops = edges.groupBy(*SHARD, "via").agg(F.collect_list("node").alias("askers"))
     hops = hops.join(onward.hint("shuffle_hash"), [*SHARD, "via"])
     vectors = nodes.select(*SHARD, "node", "vector")
     shards = vectors.groupBy(*SHARD).cogroup(hops.groupBy(*SHARD))
