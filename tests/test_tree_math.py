@@ -75,3 +75,26 @@ def test_a_row_is_explained_alike_in_any_batch():
     tree_math.add_shapley_values(tree, columns, together)
     tree_math.add_shapley_values(tree, columns[:, -1:], alone)
     assert np.allclose(together[:, -1:], alone, 0, 1e-12)
+
+
+def test_many_distinct_rows_share_work_and_keep_their_values(monkeypatch):
+    random = np.random.default_rng(2)
+    tree = max((random_tree(random, 12) for _ in range(5)), key=lambda tree: len(tree.left))
+    columns = random.uniform(-1, 3, (N_FEATURES, 5000))
+    shared, apart = np.zeros_like(columns), np.zeros_like(columns)
+    sizes, exp = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda values: sizes.append(values.size) or exp(values))
+    tree_math.add_shapley_values(tree, columns, shared)
+    shared_work = sum(sizes)
+    for own, totals in zip(np.hsplit(columns, 25), np.hsplit(apart, 25)):
+        tree_math.add_shapley_values(tree, own, totals)
+    assert np.allclose(shared, apart, 0, 1e-12)
+    assert shared_work < (sum(sizes) - shared_work) / 5
+
+
+def test_merged_batches_keep_every_row_in_order(monkeypatch):
+    monkeypatch.setattr(tree_math, "BATCH_NUMBERS", 10)
+    columns = np.arange(28.0).reshape(2, 14)
+    batches = list(tree_math.merged(np.hsplit(columns, 7)))
+    assert [batch.shape[1] for batch in batches] == [6, 6, 2]
+    assert np.array_equal(np.hstack(batches), columns)
