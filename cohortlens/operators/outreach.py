@@ -87,13 +87,15 @@ def with_risk_and_drivers(
     model: RiskModel,
     n_drivers: int = explanations.DRIVERS_PER_ENROLLMENT,
     scoring_model: RiskModel | None = None,
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Add each enrollment's risk, tier and array of strongest ``drivers``, null without trees.
 
     A ``scoring_model``, such as the calibrated form of ``model``, replaces it for the risk alone.
     """
     if isinstance(model, TreeModel):
-        rows = explanations.with_drivers(explanations.explain(features, model), model, n_drivers)
+        explained = explanations.explain(features, model, expected_rows)
+        rows = explanations.with_drivers(explained, model, n_drivers)
     else:
         rows = features.withColumn("drivers", F.lit(None).cast(explanations.DRIVERS))
     return (scoring_model or model).transform(rows).withColumn("risk_tier", shown_tier(F.col(RISK)))
@@ -109,7 +111,7 @@ def look_up(
     """One row per request, matched enrollment and driver; and the requests that match nothing."""
 
     def answer(matches: DataFrame) -> DataFrame:
-        return with_risk_and_drivers(matches, model, n_drivers, scoring_model)
+        return with_risk_and_drivers(matches, model, n_drivers, scoring_model, requests.count())
 
     keep = ["request_id", *LISTED_COLUMNS]
     answers = answer_requests(requests, features, answer).select(*keep, "drivers")
