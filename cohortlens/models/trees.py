@@ -7,7 +7,7 @@ Nested ``CASE`` expressions would keep scoring in the JVM, but a few thousand no
 the size limit of generated code, and they could not give Shapley values.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from cohortlens.errors import SchemaError, TooLargeError
 from cohortlens.functions.numeric import sigmoid
-from cohortlens.models import tree_math
+from cohortlens.models import sweep_math, tree_math
 from cohortlens.models.base import RiskModel
 from cohortlens.models.encoding import Encoding
+from cohortlens.models.sweep_math import best_changes
 from cohortlens.models.tree_math import Tree, add_shapley_values, as_columns, merged, predict
 
+cloudpickle.register_pickle_by_value(sweep_math)
 cloudpickle.register_pickle_by_value(tree_math)
 
 # About 220 MB as arrays. A forest of 200 trees of depth 12 has at most 1.64 million nodes.
@@ -59,9 +61,12 @@ class TreeModel(RiskModel):
         """The model's ``output`` when nothing is known about an enrollment."""
         return sum(map(tree_math.expected_value, self.trees)) / self._divisor
 
+    def _inputs_from(self, column: str) -> list[int]:
+        return [no for no, own in enumerate(self.encoding.inputs) if own.source_column == column]
+
     def thresholds(self, column: str) -> np.ndarray:
         """The distinct values at which the trees split a numeric feature column."""
-        inputs = [no for no, own in enumerate(self.encoding.inputs) if own.source_column == column]
+        inputs = self._inputs_from(column)
         splits = [t.threshold[(t.left != t.right) & np.isin(t.feature, inputs)] for t in self.trees]
         return np.unique(np.concatenate(splits))
 
@@ -76,8 +81,35 @@ class TreeModel(RiskModel):
 
         return tree_output(self.encoding.values())
 
+    def _as_risk(self, output: Column) -> Column:
+        return sigmoid(output) if self.boosted else output
+
     def risk(self) -> Column:
-        return sigmoid(self.output()) if self.boosted else self.output()
+        return self._as_risk(self.output())
+
+    def best_changes(self, stretches: Mapping[str, np.ndarray], risk_limit: float) -> Column:
+        """For each column in turn, what changing it alone can do, as an array of structs.
+
+        They hold the nearest ``value`` with a ``risk`` below the limit, if there is one, and the
+        ``lowest`` risk. A column's ``stretches`` are the first and last value allowed between each
+        two of its ``thresholds``.
+        """
+        trees, divisor = self._shared_trees, self._divisor
+        limit = np.log(risk_limit / (1 - risk_limit)) if self.boosted else risk_limit
+        moves = [(self._inputs_from(column), own) for column, own in stretches.items()]
+
+        @F.arrow_udf("array<array<double>>")
+        def tree_best_changes(rows: pa.Array) -> pa.Array:
+            columns, own = as_columns(rows), [Tree(*tree) for tree in trees.value]
+            found = np.hstack([best_changes(own, divisor, columns, *move, limit) for move in moves])
+            triples = pa.ListArray.from_arrays(np.arange(0, found.size + 1, 3), found.ravel())
+            return pa.ListArray.from_arrays(np.arange(0, len(triples) + 1, len(moves)), triples)
+
+        def named(found: Column) -> Column:
+            risk, lowest = self._as_risk(found[1]), self._as_risk(found[2])
+            return F.struct(found[0].alias("value"), risk.alias("risk"), lowest.alias("lowest"))
+
+        return F.transform(tree_best_changes(self.encoding.values()), named)
 
     def shapley_values(self) -> Column:
         """One contribution per encoded input. With ``base_value`` they add up to the ``output``."""

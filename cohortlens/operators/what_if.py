@@ -1,11 +1,10 @@
 """How risk would change if an intervention moved the features that an advisor can influence."""
 
-import json
 from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.execution import collect_bounded, spread_if_small, task_slots
@@ -180,13 +179,13 @@ def drivers_after(
     return explanations.driver_rows(matched, keep, "display_order")
 
 
-def _level_stretches(model: TreeModel, feature: str, limits: Limits) -> list[list[float]]:
+def _level_stretches(model: TreeModel, feature: str, limits: Limits) -> np.ndarray:
     """The first and last step of a feature's range between each two thresholds of the trees."""
     low, high, step, _ = limits
     last = round((high - low) / step)
     ends = np.floor((model.thresholds(feature) - low) / step)
     ends = np.union1d(ends[(ends >= 0) & (ends < last)], [last])
-    return (low + step * np.column_stack([np.append(0, ends[:-1] + 1), ends])).tolist()
+    return low + step * np.column_stack([np.append(0, ends[:-1] + 1), ends])
 
 
 def smallest_changes(features: DataFrame, model: TreeModel) -> DataFrame:
@@ -195,29 +194,34 @@ def smallest_changes(features: DataFrame, model: TreeModel) -> DataFrame:
     Changes start from the ``baseline`` and move one feature along the steps of its range.
     ``new_value`` is the nearest that works, ties going to the lower risk and then the lower value,
     or null; ``lowest_risk`` is the best that the feature can do. The risk only changes at the
-    trees' thresholds, so of the steps between two of them just the nearest is scored.
+    trees' thresholds, so one pass over a tree covers all steps, and only the best becomes a row.
     """
     if not isinstance(model, TreeModel):
         raise ValueError(f"only trees can be searched for changes, not a {type(model).__name__}")
     features = storage.materialize(features)
     limits = cohort_limits(features, model.trained_on.cutoff)
     stretches = {name: _level_stretches(model, name, own) for name, own in limits.items()}
-    per_feature = F.from_json(F.lit(json.dumps(stretches)), "map<string, array<array<double>>>")
-
-    feature, current, value, risk = map(F.col, ("feature", "current_value", "value", "risk"))
-    nearest = F.transform("stretches", lambda ends: clamp(current, ends[0], ends[1]))
     high_tier = features.withColumn("old_risk", model.risk()).where(F.col("old_risk") >= HIGH_RISK)
+    per_feature = F.arrays_zip(
+        string_array(limits).alias("feature"),
+        F.array(*limits).alias("current_value"),
+        model.best_changes(stretches, HIGH_RISK).alias("change"),
+    )
     tried = (
         baseline(high_tier.repartition(task_slots(features.sparkSession), *KEY), limits)
-        .select("*", F.explode(per_feature).alias("feature", "stretches"))
-        .withColumn("current_value", F.coalesce(*(F.when(feature == n, F.col(n)) for n in limits)))
-        .withColumn("value", F.explode_outer(F.array_union(nearest, F.array(current))))
-        .withColumns({n: F.when(feature == n, value).otherwise(F.col(n)) for n in limits})
-        .withColumn("risk", model.risk())
+        .select(*KEY, "old_risk", model.risk().alias("unchanged"), per_feature.alias("changes"))
+        .select(*KEY, "old_risk", "unchanged", F.inline_outer("changes"))
     )
-    best = F.min(F.when(risk < HIGH_RISK, F.struct(F.abs(value - current), risk, value)))
+    current, unchanged, change = map(F.col, ("current_value", "unchanged", "change"))
+
+    def if_it_works(value: Column, risk: Column) -> Column:
+        distance = F.abs(value - current).alias("distance")
+        ranked = F.struct(distance, risk.alias("risk"), value.alias("value"))
+        return F.when(risk < HIGH_RISK, ranked)
+
+    best = F.min(F.least(if_it_works(current, unchanged), if_it_works(change.value, change.risk)))
     return tried.groupBy(*KEY, "feature", "old_risk", "current_value").agg(
         best["value"].alias("new_value"),
         best["risk"].alias("new_risk"),
-        F.min(risk).alias("lowest_risk"),
+        F.min(F.least(unchanged, change.lowest)).alias("lowest_risk"),
     )
