@@ -53,3 +53,35 @@ def test_a_forest_from_blocks_is_repeatable_and_ranks_like_spark_ml(small_featur
     assert np.abs(found - expected).mean() < 0.03
     assert len(blocks.trees) == 100 and max(tree.depth.max() for tree in blocks.trees) == 5
     assert np.mean([tree.cover[0] for tree in blocks.trees]) == pytest.approx(train.count(), 0.01)
+
+
+@pytest.mark.parametrize("n_flags, others", [(45, [32, 9, 1]), (70, [5] * 10), (3, [])])
+def test_bitmaps_give_the_direct_counts_at_every_depth(n_flags, others, monkeypatch):
+    monkeypatch.setattr(split_math, "ROWS_AT_ONCE", 700)
+    random, n_rows = np.random.default_rng(1), 5003
+    n_bins = random.permutation([2] * n_flags + others)
+    bins = random.integers(n_bins[:, None], size=(len(n_bins), n_rows)).astype(np.uint8)
+    labels = random.integers(2, size=n_rows, dtype=np.uint8)
+    draws = split_math.bootstrap([0], n_rows)
+    blocks = [(split_math.Bitmaps.of(bins, n_bins), labels, draws)]
+    nodes, n_new, at, depth = split_math.leaves(0, 1), 1, np.zeros(n_rows, int), 0
+    while n_new and depth < 11:
+        features = split_math.candidates([depth], n_new, len(n_bins))
+        counts = split_math.class_counts(nodes, depth, features, n_bins, blocks)
+        for label in (0, 1):
+            expected = []
+            for node, own in enumerate(features, len(nodes) - n_new):
+                rows = np.flatnonzero((at == node) & (labels == label))
+                expected += [np.bincount(bins[f, rows], draws[rows], n_bins[f]) for f in own]
+            assert np.array_equal(counts[label], np.concatenate(expected))
+        grown = split_math.split_newest(nodes, features, n_bins, counts, [1.0, 1.0], 1.0)
+        at = grown["left"][at] + (bins[grown["feature"][at], np.arange(n_rows)] > grown["bin"][at])
+        nodes, n_new, depth = grown, len(grown) - len(nodes), depth + 1
+
+
+@pytest.mark.parametrize("n_rows", [0, 3, 1_000_001])
+def test_the_bootstrap_gives_each_lot_of_the_seed_its_poisson_count(n_rows):
+    lots = np.random.default_rng((42, 7)).integers(1 << 16, size=n_rows, dtype=np.uint16)
+    odds = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 16)]))
+    expected = np.searchsorted(odds, (lots + 0.5) / (1 << 16))
+    assert np.array_equal(split_math.bootstrap((42, 7), n_rows), expected)
