@@ -15,7 +15,14 @@ from cohortlens.models.base import ConstantModel
 from cohortlens.models.calibrated import CalibratedModel, map_fitter, member_fits
 from cohortlens.models.encoding import ClassSizes
 from cohortlens.models.store import DEPLOYED, load_model
-from cohortlens.models.training import FOREST, TRAINERS, Trainer, fit_side_by_side, random_forest
+from cohortlens.models.training import (
+    FOREST,
+    TRAINERS,
+    Trainer,
+    fit_side_by_side,
+    random_forest,
+    shared_by_trainers,
+)
 from cohortlens.operators import calibration, evaluation, explanations, scoring, thresholds
 from cohortlens.operators.features import earlier_presentations
 from cohortlens.operators.joins import join_lookup
@@ -62,7 +69,8 @@ def train_model(
 def _compare(workspace: Workspace, trainers: Mapping[str, Trainer]) -> DataFrame:
     """Do the work of ``select_model``. The scores that are returned include the baseline's."""
     rows = _split_features(workspace)
-    fits = [partial(trainer, _side(rows, "train")) for trainer in trainers.values()]
+    train = shared_by_trainers(_side(rows, "train"))
+    fits = [partial(trainer, train) for trainer in trainers.values()]
     models = dict(zip(trainers, fit_side_by_side(workspace.spark, fits)))
     scores = scoring.score_with_each(rows, {**models, BASELINE: ConstantModel()})
     shown = ("model_name", *KEY, "final_result", LABEL, "split", RISK)
