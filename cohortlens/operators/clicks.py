@@ -8,12 +8,12 @@ words and no set is ever held in memory.
 
 The steps are ``activity_words`` (rows to words), ``click_totals`` (words to enrollments) and
 ``click_features`` (totals to features). In between, a column such as ``clicks_by14`` holds a
-measure up to one cutoff.
+measure up to one cutoff. Words that are not kept for later can be ``packed`` into far fewer.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.execution import collect_bounded
@@ -26,9 +26,13 @@ MAX_ACTIVITY_TYPES = 16_384
 
 WORD_KEY = (*KEY, "of_days", "word")
 
+# Resources are renumbered within ranges of this many ids, so no task sorts the whole catalog.
+IDS_PER_RANGE = 1 << 16
+
 # How the measures of a word combine, by the first part of their column name.
 _COMBINE: dict[str, Callable[[str], Column]] = {
     "bits": F.bit_or,
+    "recent": F.bit_or,
     "types": F.bit_or,
     "clicks": F.sum,
     "first": F.min,
@@ -110,37 +114,75 @@ def term_and_early_totals(clicks: DataFrame, vle: DataFrame, cutoff: int) -> Dat
     )
 
 
+def _plain_marks(early: DataFrame, type_words: DataFrame) -> DataFrame:
+    """Two marks per click row: its day, and the id of its resource."""
+    both = F.stack(F.lit(2), F.lit(True), "days_back", F.lit(False), "id_site")
+    marks = join_lookup(early, type_words, "id_site", "left")
+    return marks.select("*", both.alias("of_days", "mark")).withColumns(
+        {"word": word_of(F.col("mark")), "clicks": F.when(F.col("of_days"), F.col("sum_click"))}
+    )
+
+
+def _packed_marks(early: DataFrame, type_words: DataFrame) -> DataFrame:
+    """One mark per click row for its resource, which also carries the day if that is ``recent``.
+
+    Only a day beyond the first word needs a mark of its own. Listed resources are renumbered
+    without gaps and fill the even words; the others keep their ids, in the odd words.
+    """
+    site, days_back, of_days = F.col("id_site"), F.col("days_back"), F.col("of_days")
+    range_start = site.bitwiseAND(-IDS_PER_RANGE)
+    in_range = F.row_number().over(Window.partitionBy(range_start).orderBy(site)) - 1
+    catalog = type_words.withColumn("number", range_start + in_range)
+    is_recent, is_unlisted = days_back < WORD_BITS, ~of_days & F.col("number").isNull()
+    kinds = F.when(is_recent, F.lit([False])).otherwise(F.lit([False, True]))
+    return (
+        join_lookup(early, catalog, "id_site", "left")
+        .withColumn("of_days", F.explode(kinds))
+        .withColumn("mark", F.when(of_days, days_back).otherwise(F.coalesce("number", site)))
+        .withColumns(
+            {
+                "word": 2 * word_of(F.col("mark")) + is_unlisted.cast("int"),
+                "clicks": F.when(~of_days, F.col("sum_click")),
+                "recent": F.when(is_recent, bit_of(days_back)).otherwise(0),
+            }
+        )
+    )
+
+
 def activity_words(
-    clicks: DataFrame, vle: DataFrame, cutoffs: Sequence[int], types: Sequence[str] | None = None
+    clicks: DataFrame,
+    vle: DataFrame,
+    cutoffs: Sequence[int],
+    types: Sequence[str] | None = None,
+    *,
+    packed: bool = False,
 ) -> DataFrame:
     """Reduce the click rows up to each cutoff to one row per ``WORD_KEY``.
 
     The result is additive: words made from different parts of the log, with the same cutoffs and
     order of ``types``, give the words of the whole log when they are put through ``merge_words``.
+    ``packed`` words give the same totals from fewer rows, but only add up under the same catalog.
     """
     day, last_day = F.col("date"), max(cutoffs)
     type_words = _resource_type_words(vle, activity_types(vle) if types is None else types)
-    early = clicks.where(day <= last_day).select(*KEY, "id_site", "date", "sum_click")
     # Counting back from the cutoff puts a window of up to 64 days into a single word.
-    days_back = last_day - day.cast("long")
-    marks = join_lookup(early, type_words, "id_site", "left").select(
-        "*",
-        F.stack(F.lit(2), F.lit(True), days_back, F.lit(False), "id_site").alias("of_days", "mark"),
-    )
+    days_back = (last_day - day.cast("long")).alias("days_back")
+    early = clicks.where(day <= last_day).select(*KEY, "id_site", "date", "sum_click", days_back)
+    marks = (_packed_marks if packed else _plain_marks)(early, type_words)
     measures = {
         "bits": bit_of(F.col("mark")),
-        "clicks": F.when(F.col("of_days"), F.col("sum_click")),
+        "clicks": F.col("clicks"),
         "first": day,
         "last": day,
         **{name: F.col(name) for name in type_words.columns[1:]},
+        **({"recent": F.col("recent")} if packed else {}),
     }
     up_to_cutoffs = (
         F.when(day <= cutoff, measure).alias(f"{name}_by{cutoff}")
         for cutoff in cutoffs
         for name, measure in measures.items()
     )
-    word = word_of(F.col("mark")).alias("word")
-    return merge_words(marks.select(*KEY, "of_days", word, *up_to_cutoffs))
+    return merge_words(marks.select(*WORD_KEY, *up_to_cutoffs))
 
 
 def merge_words(words: DataFrame) -> DataFrame:
@@ -158,12 +200,15 @@ def click_totals(words: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     for cutoff in cutoffs:
         by = f"_by{cutoff}"
         marked = F.bit_count(f"bits{by}")
+        days = F.sum(F.when(of_days, marked))
+        if f"recent{by}" in words.columns:
+            days = F.zeroifnull(days) + F.bit_count(F.bit_or(f"recent{by}"))
         type_words = [c for c in words.columns if c.startswith("types_") and c.endswith(by)]
         totals += [
             F.sum(f"clicks{by}").alias(f"clicks{by}"),
             F.min(f"first{by}").alias(f"first{by}"),
             F.max(f"last{by}").alias(f"last{by}"),
-            F.sum(F.when(of_days, marked)).alias(f"days{by}"),
+            days.alias(f"days{by}"),
             F.sum(F.when(~of_days, marked)).alias(f"resources{by}"),
             sum(F.zeroifnull(F.bit_count(F.bit_or(c))) for c in type_words).alias(f"types{by}"),
         ]

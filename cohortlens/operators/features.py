@@ -62,7 +62,7 @@ def activity_features(cutoff: int, leak_free: bool = False) -> list[Column]:
 
 
 def _with_early_totals(raw: RawTables, cutoffs: Sequence[int], leak_free: bool) -> DataFrame:
-    words = clicks.activity_words(raw.student_vle, raw.vle, cutoffs)
+    words = clicks.activity_words(raw.student_vle, raw.vle, cutoffs, packed=True)
     handed_in = submissions.with_due_dates(raw.student_assessment, raw.assessments)
     return with_activity(
         raw.student_info,
