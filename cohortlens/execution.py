Size the search for repeated clicks by the log in raw_integrity_report

Symptom: Tasks of raw_integrity_report held large hash tables, whose size followed the session's partition count and not the log, so large logs spill.
Evidence: On 18.8 million clicks, scan tasks held 134 MB to combine them into 16.4 million rows, and 12 tasks then held up to 257 MB each.
Fix: Shuffle the rows uncombined, by enrollment and day, into one partition per 2 MiB of the stored log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1138 -> 845 s, shuffle 4.64 -> 3.51 GB, spill 2.07 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 639 -> 738 MB; at 6 GB of input CPU 7955 -> 4632 s, shuffle 29.76 -> 23.78 GB, spill 32.19 -> 0.00 GB, read 4.72 -> 4.72 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 1343 -> 772 MB; with hot keys, at 1 GB of input CPU 1236 -> 964 s, shuffle 4.13 -> 3.30 GB, spill 1.89 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 672 -> 738 MB.

@@ -1,5 +1,6 @@
 """How work reaches the cluster: bounded collects, overlapping actions and parallelism."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -16,6 +17,9 @@ MAX_CONCURRENT_ACTIONS = 8
 # Below this size a Parquet table may well be one row group, which only a single task can read.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# The optimizer puts a table whose size it does not know far above this.
+UNKNOWN_BYTES = 1 << 50
+
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect a table of parameters, failing instead of truncating if it exceeds ``max_rows``."""
@@ -49,6 +53,13 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def partitions_for(df: DataFrame, bytes_per_task: int) -> int:
+    """Enough partitions to give each about that much of the table, and one per slot at least."""
+    size = estimated_bytes(df)
+    needed = math.ceil(size / bytes_per_task) if size < UNKNOWN_BYTES else 0
+    return max(needed, task_slots(df.sparkSession))
+
+
 def spread_if_small(df: DataFrame, *key: str) -> DataFrame:
     """Let all task slots share costly work on a small table. A large one is left where it is."""
     if estimated_bytes(df) > ROW_GROUP_BYTES:

@@ -6,11 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.execution import partitions_for
 from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.ordering import rank_summary
 from cohortlens.sources.tables import RawTables
 from cohortlens.spec import KEY, KNOWN_RESULTS
 
+# A click row takes a few bytes in Parquet, but over a hundred while a task looks for its repeats.
+LOG_BYTES_PER_TASK = 2 * 1024 * 1024
+
 
 def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -93,9 +97,19 @@ def _rows_where(condition: Column) -> Column:
     return F.when(condition, F.col("n"))
 
 
+def _distinct_clicks(log: DataFrame) -> DataFrame:
+    """Each distinct click row with its count ``n``.
+
+    Most rows are distinct, so they are shuffled as they are, to as many tasks as the log needs. An
+    enrollment's day stays together, to be summed up in place; a busy login is spread by its days.
+    """
+    by_day = log.repartition(partitions_for(log, LOG_BYTES_PER_TASK), *KEY, "date")
+    return by_day.groupBy(log.columns).agg(F.count("*").alias("n"))
+
+
 def _click_checks(raw: RawTables, enrolled: DataFrame) -> DataFrame:
     sites = raw.vle.select("id_site", F.lit(True).alias("listed")).distinct()
-    distinct_rows = raw.student_vle.groupBy(raw.student_vle.columns).agg(F.count("*").alias("n"))
+    distinct_rows = _distinct_clicks(raw.student_vle)
     arrived_late = F.col("load_day") > F.col("date").cast("long") + 1
     per_enrollment = (
         join_lookup(distinct_rows, sites, "id_site", "left")
