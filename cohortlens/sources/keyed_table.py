@@ -56,6 +56,10 @@ class KeyedTable:
     def _without(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
         return rows.join(replaced, list(self.key), "left_anti")
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
     def versions(self) -> list[int]:
         """The versions that have been committed, oldest first."""
         return [version for version, _ in self._commits_after(None)]
@@ -77,18 +81,24 @@ class KeyedTable:
         """The rows that a committed version upserted, and all the others if it is a snapshot."""
         return self._rows([version]).select(*self.schema)
 
-    def read(self) -> DataFrame:
-        """The table as of its latest committed version."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of its latest committed version, or only its rows that match ``keys``.
+
+        ``keys`` has some or all of the key's columns. Rows are matched before their versions are
+        compared, which takes one scan and at most one shuffle of the table.
+        """
         live = self._live_versions()
         if not live:
             return schemas.empty_table(self.spark, self.schema)
+        if keys is not None:
+            rows = self._rows(live).join(keys, keys.columns, "left_semi")
+            return (rows if len(live) == 1 else self._newest(rows)).select(*self.schema)
         snapshot = self._rows(live[:1])
         if len(live) == 1:
             return snapshot.select(*self.schema)
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
         changes = self._rows(live[1:])
-        newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return newest.unionByName(self._without(snapshot, changes)).select(*self.schema)
+        unchanged = self._without(snapshot, changes)
+        return self._newest(changes).unionByName(unchanged).select(*self.schema)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert the rows or replace those with their keys. A committed version never changes."""

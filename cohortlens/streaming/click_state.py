@@ -42,8 +42,10 @@ class ClickState:
         return cls(table, vle, cutoff, types)
 
     def _words_of(self, enrollments: DataFrame) -> DataFrame:
-        running = self.table.read().where(in_presentations_of(enrollments))
-        return running.join(enrollments.select(*KEY).distinct(), list(KEY), "left_semi")
+        words = self.table.read(enrollments.select(*KEY).distinct())
+        if self.table.latest() is None:
+            return words
+        return words.where(in_presentations_of(enrollments))
 
     def totals_of(self, enrollments: DataFrame) -> DataFrame:
         """The ``click_totals`` of those of the enrollments that have clicked."""
@@ -52,9 +54,11 @@ class ClickState:
     def add(self, batch: DataFrame, version: int) -> DataFrame:
         """Merge in a batch, unless that was done before, and return the totals that it changed."""
         words = clicks.activity_words(batch, self.vle, [self.cutoff], self.types)
-        if self.table.latest() is not None:
-            before = self._words_of(batch.where(F.col("date") <= self.cutoff))
-            words = clicks.merge_words(words.unionByName(before))
+        latest = self.table.latest()
+        if latest is not None and latest < version:
+            # The words also tell who has clicked, so the much larger batch is read only once.
+            words = storage.materialize(words)
+            words = clicks.merge_words(words.unionByName(self._words_of(words)))
         # The word of rows without a resource says nothing that their word of days does not.
         words = words.where(F.isnotnull("word")).sortWithinPartitions("code_presentation")
         self.table.upsert(words, version)
