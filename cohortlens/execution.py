@@ -5,13 +5,18 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortlens.errors import TooLargeError
 
 T = TypeVar("T")
 
+# Something that runs one Spark action over all rows of a table, such as writing it.
+Action = Callable[[DataFrame], object]
+
 MAX_CONCURRENT_ACTIONS = 8
 
 # Below this size a Parquet table may well be one row group, which only a single task can read.
@@ -42,6 +47,14 @@ def concurrently(
         return [future.result() for future in futures]
 
 
+def aggregate_during(action: Action, df: DataFrame, *measures: Column) -> DataFrame:
+    """Run the action and return ``df.agg(*measures)``, measured as the rows pass through it."""
+    observation, schema = Observation(), df.agg(*measures).schema
+    action(df.observe(observation, *measures))
+    summary = pa.Table.from_pylist([observation.get], to_arrow_schema(schema))
+    return df.sparkSession.createDataFrame(summary, schema)
+
+
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks over which CPU-heavy or hot work should be spread."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,6 @@
 """Loading the learning platform's CSV exports into typed Parquet tables."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +39,13 @@ def load_raw_tables(
         table = read_csv(spark, export_path(spark, raw_dir, name), schema, multiline=multiline)
         return table.withColumn("load_day", F.lit(load_day)) if stamped else table
 
+    def load(name: str, table: DataFrame) -> DataFrame:
+        return column_profile({name: table}, lambda rows: write_table(rows, output_dir, name))
+
     names = schemas.RAW_TABLES
     exports = concurrently(spark, [partial(read, name) for name in names])
-    writes = [partial(write_table, table, output_dir, name) for name, table in zip(names, exports)]
-    return column_profile(dict(zip(names, concurrently(spark, writes))))
+    loads = [partial(load, name, table) for name, table in zip(names, exports)]
+    return reduce(DataFrame.unionByName, concurrently(spark, loads))
 
 
 def load_feedback(

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.execution import partitions_for
+from cohortlens.execution import Action, aggregate_during, partitions_for
 from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.ordering import rank_summary
 from cohortlens.sources.tables import RawTables
@@ -20,10 +20,21 @@ def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _as_rows(df: DataFrame, table_name: str, findings: Iterable[Column]) -> DataFrame:
-    """Compute structs of aggregates in one pass over a table and return one row for each."""
-    summary = df.agg(F.array(*findings).alias("findings"))
-    return summary.select(F.lit(table_name).alias("table_name"), F.inline("findings"))
+def _as_rows(
+    df: DataFrame,
+    table_name: str,
+    findings: Iterable[Column],
+    *shared: Column,
+    during: Action | None = None,
+) -> DataFrame:
+    """Compute structs of aggregates in one pass over a table and return one row for each.
+
+    The ``shared`` aggregates are computed once and stand in every row.
+    """
+    measures = *shared, F.array(*findings).alias("findings")
+    summary = aggregate_during(during, df, *measures) if during else df.agg(*measures)
+    rows = summary.select(F.lit(table_name).alias("table_name"), "*", F.inline("findings"))
+    return rows.drop("findings")
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -43,25 +54,30 @@ def _control_total(name: str, data_type: str) -> Column:
     return F.sum(name)
 
 
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+def column_profile(tables: Mapping[str, DataFrame], during: Action | None = None) -> DataFrame:
     """Per column: its type, the table's rows, its nulls and a total to reconcile a load with.
 
-    The total adds up numbers, the lengths of texts, and identifiers modulo 1,000.
+    The total adds up numbers, the lengths of texts, and identifiers modulo 1,000. Given an action
+    ``during`` which to measure, this runs it on each table and needs no scan of its own.
     """
 
     def describe(name: str, data_type: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(data_type).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(name)).alias("n_null"),
+            F.count(name).alias("n_values"),
             _control_total(name, data_type).cast("double").alias("control_total"),
         )
 
-    return _stacked(
-        _as_rows(df, table_name, (describe(*column) for column in df.dtypes))
+    n_rows = F.count("*").alias("n_rows")
+    columns = _stacked(
+        _as_rows(df, table_name, (describe(*column) for column in df.dtypes), n_rows, during=during)
         for table_name, df in tables.items()
     )
+    n_null = (F.col("n_rows") - F.col("n_values")).alias("n_null")
+    return columns.select(
+        "table_name", "column_name", "data_type", "n_rows", n_null, "control_total"
+    )
 
 
 def missing_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

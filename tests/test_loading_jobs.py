@@ -8,6 +8,7 @@ from cohortlens.jobs import raw_load
 from cohortlens.jobs.click_ingest import ClickInbox
 from cohortlens.jobs.late_rows import FeatureStore, merge_arrivals
 from cohortlens.operators.features import early_features
+from cohortlens.operators.quality import column_profile
 from cohortlens.sources import storage
 from cohortlens.sources.tables import read_raw_tables, read_table
 from tests.comparison import assert_matches_definition
@@ -62,6 +63,36 @@ def test_exports_replace_the_typed_tables(spark, tmp_path, folder):
     assert (row.region, row.imd_band, row.final_result) == ("East, North", None, "Fail ")
 
 
+@pytest.fixture
+def odd_profile(spark, tmp_path, folder):
+    """The profile of made-up exports with repeats, empty fields, a line break and no rows."""
+    odd = {
+        "studentVle.csv": EXPORTS["studentVle.csv"] + "A,2023A,-1,,,2147483647\n" * 2 + ",,,,,\n",
+        "vle.csv": 'id_site,activity_type\n5,"line\nbreak \U0001f393"\n5,\n',
+        "studentAssessment.csv": "id_assessment,id_student,date_submitted,score\n",
+    }
+    for name, content in (EXPORTS | odd).items():
+        (tmp_path / name).write_text(content, encoding="utf-8")
+    return raw_load.load_raw_tables(spark, folder, f"{folder}/tables", load_day=3)
+
+
+def test_the_profile_does_not_read_the_loaded_tables_again(odd_profile):
+    assert odd_profile.inputFiles() == []
+
+
+def test_the_profile_is_that_of_the_tables_as_written(spark, folder, odd_profile):
+    written = column_profile(read_raw_tables(spark, f"{folder}/tables")._asdict())
+    assert odd_profile.schema == written.schema
+    assert tuples(odd_profile) == tuples(written)
+    assert {
+        ("student_vle", "id_student", "bigint", 5, 1, 2000.0),
+        ("student_vle", "sum_click", "int", 5, 1, 2.0**32 + 4),
+        ("vle", "activity_type", "string", 2, 1, 12.0),
+        ("assessments", "date", "int", 1, 1, None),
+        ("student_assessment", "score", "double", 0, 0, None),
+    } <= set(tuples(odd_profile))
+
+
 def test_no_click_file_is_loaded_twice(spark, folder, stop_before_commit):
     files = [(no, f"{HEADER}\nA,B,{no},2,3,4\nbad line {no}") for no in range(3)]
     first, everything = frame(spark, "vle_exports", files[:1]), frame(spark, "vle_exports", files)
